@@ -107,6 +107,12 @@ def breadth(stocks: DataFrame, windows: Sequence[int], prefix: str = "ma_") -> D
     return out.withColumn("share", safe_ratio(F.col("above"), F.col("eligible")))
 
 
+def stocks_breadth_from(stocks_data: DataFrame, first_day: DataFrame, cfg: MarketConfig = DEFAULT) -> DataFrame:
+    """Breadth rows for dates on or after the one-row ``first_day`` (column ``_from``)."""
+    rows = stocks_data.join(F.broadcast(first_day), F.col("date") >= F.col("_from"), "left_semi")
+    return breadth(rows, cfg.breadth_windows)
+
+
 def top_movers(stocks: DataFrame, k: int = DEFAULT.top_movers_k) -> DataFrame:
     """Per date, the k largest percentage gains and the k largest losses.
 

@@ -453,3 +453,21 @@ def upsert_index_returns(spark: SparkSession, root: str, cutoff: dt.datetime | s
         return idx.returns_wide(idx.index_daily_returns(prices.index_bars(lines)))
 
     return update.upsert_index_returns(wide(before), wide(after))
+
+
+def incremental_moving_averages(spark: SparkSession, root: str,
+                                cutoff: dt.datetime | str = DEFAULT_CUTOFF) -> DataFrame:
+    """Stock-panel averages after applying the later lines month by month.
+
+    The stored panel (lines landed before ``cutoff``) is published in monthly
+    parts; the later lines rewrite only the months whose averages changed.
+    """
+    from closingbell.plans.incremental import apply_incrementally
+
+    feeds, before, after = _split(spark, root, cutoff)
+    wh = Warehouse(spark, f"{work_dir(spark, 'incremental')}/tables")
+    inputs = build.Inputs.from_feeds(feeds, day_prices=before)
+    build.publish(wh, {"stocks_data": build.build_stocks(inputs)}, month_parts=["stocks_data"])
+    snap = build.Inputs.from_feeds(feeds)
+    apply_incrementally(wh, prices.stock_bars(after), snap.pe, snap.mcap)
+    return wh.read("stocks_data").select("date", "symbol", "ma_20", "ma_50", "ma_100", "ma_200")
