@@ -11,22 +11,36 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from closingbell.functions.text import strip_ws
+from closingbell.functions.text import col_of
 
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+# A signed plain or exponent-notation number, optionally padded with white space.
+DECIMAL_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
+
+
+def parse_double_raw(c: Column | str) -> Column:
+    """Decimal text (padding allowed) as a double, else null; may be infinite.
+
+    One pattern test per value; the cast itself ignores the padding.
+    """
+    t = col_of(c)
+    return F.when(t.rlike(DECIMAL_TEXT), t.try_cast("double"))
+
+
+def finite(c: Column | str) -> Column:
+    """Null out infinities (a number too large for a double)."""
+    v = col_of(c)
+    return F.when(F.abs(v) != F.lit(float("inf")), v)
 
 
 def parse_double(c: Column | str) -> Column:
-    """Trimmed decimal text as a double, else null."""
-    t = strip_ws(c)
-    v = t.try_cast("double")
-    return F.when(t.rlike(DECIMAL_TEXT) & ~F.isnan(v) & (F.abs(v) < float("inf")), v)
+    """Decimal text as a finite double, else null (single-expression form)."""
+    return finite(parse_double_raw(c))
 
 
 def parse_long(c: Column | str) -> Column:
-    """Trimmed integer text as a long, else null."""
-    t = strip_ws(c)
+    """Integer text (padding allowed) as a long, else null."""
+    t = col_of(c)
     return F.when(t.rlike(INTEGER_TEXT), t.try_cast("bigint"))
 
 

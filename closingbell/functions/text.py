@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing white space, tabs included (``trim`` only removes spaces).
-_EDGE_SPACE = r"^\s+|\s+$"
+# White space removed from both ends of keys: space, tab, newline, carriage
+# return, form feed and vertical tab (``trim`` alone only removes spaces).
+WHITE_SPACE = " \t\n\r\f\u000b"
 
 
 def col_of(c: Column | str) -> Column:
@@ -15,7 +16,7 @@ def col_of(c: Column | str) -> Column:
 
 def strip_ws(c: Column | str) -> Column:
     """Remove leading and trailing white space (spaces, tabs, newlines)."""
-    return F.regexp_replace(col_of(c), _EDGE_SPACE, "")
+    return F.btrim(col_of(c), F.lit(WHITE_SPACE))
 
 
 def clean_key(c: Column | str) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from closingbell.config import DEFAULT, MarketConfig
 from closingbell.functions.dates import price_file_date, price_file_year_digits
-from closingbell.functions.numbers import parse_double, parse_long
+from closingbell.functions.numbers import finite, parse_double_raw, parse_long
 from closingbell.functions.text import clean_key
 
 PRICE_COLUMNS: tuple[str, ...] = ("prev_cl_pr", "open_price", "high_price", "low_price", "close_price")
@@ -66,21 +66,42 @@ INDEX_BAR_COLUMNS: tuple[str, ...] = (
 )
 
 
-def parse_lines(raw: DataFrame) -> DataFrame:
-    """Parsed lines plus ``year_digits`` of the file name (2, 4 or null)."""
-    cols: list[Column] = [
-        F.col("file_name"),
-        F.col("landed_at"),
+def file_dates(raw: DataFrame) -> DataFrame:
+    """Session date and year digits of each distinct price file name."""
+    names = raw.select("file_name").distinct()
+    return names.select(
+        "file_name",
         price_file_date("file_name").alias("session_date"),
         price_file_year_digits("file_name").alias("year_digits"),
+    )
+
+
+def parse_lines(raw: DataFrame) -> DataFrame:
+    """Parsed lines plus ``year_digits`` of the file name (2, 4 or null).
+
+    The file-name date is resolved once per distinct name and broadcast: the
+    names form a small calendar-bounded set (one per delivered file), so the
+    per-line work is a hash lookup.  Numbers are parsed in one projection and
+    checked for overflow in the next, so each pattern test runs once per value.
+    """
+    typed = raw.select(
+        "file_name",
+        "landed_at",
         clean_key("series").alias("series"),
         clean_key("symbol").alias("symbol"),
         clean_key("security").alias("security"),
         clean_key("ind_sec").alias("ind_sec"),
-    ]
-    cols += [parse_double(c).alias(c) for c in VALUE_COLUMNS]
-    cols.append(parse_long("net_trdqty").alias("net_trdqty"))
-    return raw.select(*cols)
+        *[parse_double_raw(c).alias(c) for c in VALUE_COLUMNS],
+        parse_long("net_trdqty").alias("net_trdqty"),
+    )
+    checked = typed.select(
+        *[finite(c).alias(c) if c in VALUE_COLUMNS else F.col(c) for c in typed.columns]
+    )
+    dated = checked.join(F.broadcast(file_dates(raw)), "file_name", "left")
+    return dated.select(
+        "file_name", "landed_at", "session_date", "year_digits", "series", "symbol", "security", "ind_sec",
+        *VALUE_COLUMNS, "net_trdqty",
+    )
 
 
 def parse_price_fields(raw: DataFrame) -> DataFrame:
@@ -125,6 +146,64 @@ def index_lines(parsed: DataFrame, cfg: MarketConfig = DEFAULT) -> DataFrame:
     return parsed.filter(is_index_line(cfg))
 
 
+BAR_COLUMNS: tuple[str, ...] = (
+    "kind",
+    "date",
+    "key",
+    "security",
+    "prev_cl_pr",
+    "open_price",
+    "high_price",
+    "low_price",
+    "close_price",
+    "net_trdval",
+    "net_trdqty",
+    "hi_52_wk",
+    "lo_52_wk",
+)
+
+
+def keyed_lines(parsed: DataFrame, cfg: MarketConfig = DEFAULT) -> DataFrame:
+    """Stock and tracked-index lines tagged with ``kind`` and their ``key``.
+
+    A line can be both (an 'EQ' line flagged as an index of a tracked name
+    would need a blank series, so in practice it is one or the other); it
+    then counts as a stock line.
+    """
+    kind = F.when(is_stock_line(cfg), F.lit("stock")).when(is_index_line(cfg), F.lit("index"))
+    tagged = parsed.withColumn("kind", kind).filter(F.col("kind").isNotNull())
+    key = F.when(F.col("kind") == "stock", F.col("symbol")).otherwise(F.col("security"))
+    return tagged.withColumn("key", key).withColumnRenamed("session_date", "date")
+
+
+def price_bars_from_parsed(parsed: DataFrame, cfg: MarketConfig = DEFAULT) -> DataFrame:
+    """One bar per (kind, key, date) in a single pass over the parsed lines.
+
+    Index bars carry no traded value or quantity.
+    """
+    lines = keyed_lines(parsed, cfg)
+    is_index = F.col("kind") == "index"
+    lines = lines.withColumn("net_trdval", F.when(~is_index, F.col("net_trdval"))).withColumn(
+        "net_trdqty", F.when(~is_index, F.col("net_trdqty"))
+    )
+    content = [c for c in BAR_COLUMNS if c not in ("kind", "date", "key")]
+    return resolve_latest(lines, ["kind", "key", "date"], content).select(*BAR_COLUMNS)
+
+
+def stock_bars_of(bars: DataFrame) -> DataFrame:
+    """Stock bars from a combined bar table."""
+    return bars.filter(F.col("kind") == "stock").select(
+        "date", F.col("key").alias("symbol"), *[c for c in STOCK_BAR_COLUMNS if c not in ("date", "symbol")]
+    )
+
+
+def index_bars_of(bars: DataFrame) -> DataFrame:
+    """Index bars from a combined bar table."""
+    return bars.filter(F.col("kind") == "index").select(
+        "date", F.col("key").alias("security"), *[c for c in INDEX_BAR_COLUMNS if c not in ("date", "security")]
+    )
+
+
 def stock_bars_from_parsed(parsed: DataFrame, cfg: MarketConfig = DEFAULT) -> DataFrame:
     lines = stock_lines(parsed, cfg).withColumnRenamed("session_date", "date")
     content = [c for c in STOCK_BAR_COLUMNS if c not in ("date", "symbol")]
@@ -149,40 +228,7 @@ def index_bars(raw: DataFrame, cfg: MarketConfig = DEFAULT) -> DataFrame:
 
 def price_bars(raw: DataFrame, cfg: MarketConfig = DEFAULT) -> DataFrame:
     """Stock and index bars in one typed table, keyed by (kind, date, key)."""
-    parsed = parse_lines(raw)
-    stocks = stock_bars_from_parsed(parsed, cfg).select(
-        F.lit("stock").alias("kind"),
-        "date",
-        F.col("symbol").alias("key"),
-        *STOCK_BAR_COLUMNS[2:],
-    )
-    indices = index_bars_from_parsed(parsed, cfg).select(
-        F.lit("index").alias("kind"),
-        "date",
-        F.col("security").alias("key"),
-        "security",
-        *PRICE_COLUMNS,
-        F.lit(None).cast("double").alias("net_trdval"),
-        F.lit(None).cast("bigint").alias("net_trdqty"),
-        "hi_52_wk",
-        "lo_52_wk",
-    )
-    order = [
-        "kind",
-        "date",
-        "key",
-        "security",
-        "prev_cl_pr",
-        "open_price",
-        "high_price",
-        "low_price",
-        "close_price",
-        "net_trdval",
-        "net_trdqty",
-        "hi_52_wk",
-        "lo_52_wk",
-    ]
-    return stocks.select(*order).unionByName(indices.select(*order))
+    return price_bars_from_parsed(parse_lines(raw), cfg)
 
 
 def quarantined_lines(raw: DataFrame, cfg: MarketConfig = DEFAULT) -> DataFrame:

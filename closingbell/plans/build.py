@@ -51,6 +51,7 @@ class Inputs:
     """Cleaned inputs of a build, each a lazy DataFrame."""
 
     parsed: DataFrame
+    bars: DataFrame
     stock_bars: DataFrame
     index_bars: DataFrame
     mcap: DataFrame
@@ -69,10 +70,12 @@ class Inputs:
         cfg: MarketConfig = DEFAULT,
     ) -> Inputs:
         parsed = prices.parse_lines(day_prices)
+        bars = prices.price_bars_from_parsed(parsed, cfg)
         return cls(
             parsed=parsed,
-            stock_bars=prices.stock_bars_from_parsed(parsed, cfg),
-            index_bars=prices.index_bars_from_parsed(parsed, cfg),
+            bars=bars,
+            stock_bars=prices.stock_bars_of(bars),
+            index_bars=prices.index_bars_of(bars),
             mcap=snapshots.mcap_lookup(snapshots.mcap_snapshots(mcap_report), cfg),
             pe=snapshots.pe_lookup(snapshots.pe_snapshots(pe_report)),
             movers=snapshots.movers_reports(movers_report),
@@ -99,34 +102,37 @@ def build_stocks(inputs: Inputs, cfg: MarketConfig = DEFAULT) -> DataFrame:
     return stocks.stocks_table(inputs.stock_bars, universe(inputs, cfg), inputs.pe, cfg)
 
 
-def derived_tables(stocks_data: DataFrame, index_bars: DataFrame, inputs: Inputs,
-                   cfg: MarketConfig = DEFAULT) -> dict[str, TableSpec]:
-    """The six tables that follow from the stock panel and the index bars."""
-    wide = idx.returns_wide(idx.index_daily_returns(index_bars), cfg)
+def derived_tables(inputs: Inputs, cfg: MarketConfig = DEFAULT) -> dict[str, TableSpec]:
+    """The published tables, each derived from the cleaned bars written first.
+
+    The price lines are parsed once into ``price_bars`` (stock and index
+    bars in one pass), which is written first; every later table reads it
+    back from storage.
+    """
+    uni = universe(inputs, cfg)
 
     def report(fn, source):
         return lambda written: fn(source, stocks.distinct_securities(written["stocks_data"]))
 
     return {
-        "indices": idx.index_table(index_bars, cfg),
-        "index_pct": wide,
-        "index_latest": lambda written: idx.latest_labels(written["index_pct"], cfg),
-        "volatility": idx.volatility_extremes(index_bars, cfg),
+        "price_bars": inputs.bars,
+        "stocks_data": lambda w: stocks.stocks_table(prices.stock_bars_of(w["price_bars"]), uni, inputs.pe, cfg),
+        "indices": lambda w: idx.index_table(prices.index_bars_of(w["price_bars"]), cfg),
+        "index_pct": lambda w: idx.returns_wide(idx.index_daily_returns(prices.index_bars_of(w["price_bars"])), cfg),
+        "index_latest": lambda w: idx.latest_labels(w["index_pct"], cfg),
+        "volatility": lambda w: idx.volatility_extremes(prices.index_bars_of(w["price_bars"]), cfg),
         "gainers_losers": report(reports.gainers_losers, inputs.movers),
         "new_highs": report(reports.new_highs, inputs.breakouts),
     }
 
 
 def full_build_tables(inputs: Inputs, cfg: MarketConfig = DEFAULT) -> dict[str, TableSpec]:
-    tables: dict[str, TableSpec] = {"stocks_data": build_stocks(inputs, cfg)}
-    tables.update(derived_tables(tables["stocks_data"], inputs.index_bars, inputs, cfg))
-    return tables
+    return derived_tables(inputs, cfg)
 
 
 def stage_counts(inputs: Inputs, day_prices: DataFrame, cfg: MarketConfig = DEFAULT) -> DataFrame:
     """Row count at each stage of the build, for monitoring."""
-    tables = full_build_tables(inputs, cfg)
-    stocks_data = tables["stocks_data"]
+    stocks_data = build_stocks(inputs, cfg)
     secs = stocks.distinct_securities(stocks_data)
     return row_counts(
         {
@@ -149,12 +155,11 @@ def publish(warehouse: Warehouse, tables: Mapping[str, TableSpec], **kw) -> str:
 
     version = kw.pop("version", None) or new_version()
     written: dict[str, DataFrame] = {}
-    staged = Warehouse(warehouse.spark, f"{warehouse.root}/staging/{version}")
+    staged = Warehouse(warehouse.spark, f"{warehouse.root}/staging/{version}", private=True)
     for name, spec in tables.items():
         df = spec(written) if callable(spec) else spec
         staged.publish({name: df}, version=version, **kw)
         written[name] = staged.read(name)
-    # Publishing the final manifest makes all tables visible together.
-    records = staged.manifest().select("version", "table", "path", "format", "part")
-    records.coalesce(1).write.mode("append").json(warehouse.manifest_path)
+    # Recording all parts at once makes every table of the version visible together.
+    warehouse.record(staged.own_records(version))
     return version

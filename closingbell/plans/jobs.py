@@ -228,8 +228,8 @@ def full_build(spark: SparkSession, root: str, out: str | None = None, cfg: Mark
 
 def export_tables(wh: Warehouse, out: str) -> str:
     """Export every published table as CSV with header in its export order."""
-    names = wh.manifest().select("table").distinct().collect()
-    tables = {r["table"]: wh.read(r["table"]) for r in names}
+    names = {r["table"] for r in wh.manifest().select("table").distinct().collect()}
+    tables = {name: wh.read(name) for name in build.PUBLISHED_TABLES if name in names}
     csv = Warehouse(wh.spark, out)
     return build.publish(csv, tables, fmt="csv", orders=build.export_orders())
 

@@ -78,14 +78,18 @@ def apply_days(
 
     ``stored`` holds the current tables; ``snapshot_inputs`` supplies the
     cleaned P/E, market-cap and report feeds.  Besides the seven tables the
-    result has ``missing_sessions``: weekdays without data between the stored
-    table's last date and the newest incoming date.
+    result has ``incoming_bars`` (the applied lines as bars) and
+    ``missing_sessions``: weekdays without data between the stored table's
+    last date and the newest incoming date.
     """
     parsed = prices.parse_lines(incoming_lines)
-    new_stock_bars = prices.stock_bars_from_parsed(parsed, cfg)
-    new_index_bars = prices.index_bars_from_parsed(parsed, cfg)
-    stocks_data = upsert_stocks(stored["stocks_data"], new_stock_bars, snapshot_inputs.pe, snapshot_inputs.mcap, cfg)
-    indices = upsert_indices(stored["indices"], new_index_bars, cfg)
+
+    def stocks_data(written):
+        new_bars = prices.stock_bars_of(written["incoming_bars"])
+        return upsert_stocks(stored["stocks_data"], new_bars, snapshot_inputs.pe, snapshot_inputs.mcap, cfg)
+
+    def indices(written):
+        return upsert_indices(stored["indices"], prices.index_bars_of(written["incoming_bars"]), cfg)
 
     def index_pct(written):
         return idx.returns_wide(idx.index_daily_returns(written["indices"]), cfg)
@@ -95,7 +99,7 @@ def apply_days(
 
     def gaps(written):
         days = written["stocks_data"].select("date").union(written["indices"].select("date")).distinct()
-        incoming_days = parsed.select(F.col("session_date").alias("date")).filter(F.col("date").isNotNull())
+        incoming_days = written["incoming_bars"].select("date")
         all_days = days.union(incoming_days).distinct()
         start = stored["stocks_data"].agg(F.max("date")).first()[0]
         end = incoming_days.agg(F.max("date")).first()[0]
@@ -103,7 +107,9 @@ def apply_days(
             return all_days.limit(0)
         return missing_sessions(all_days, F.lit(start), F.lit(end))
 
+    # The incoming lines are parsed once into bars, written first.
     return {
+        "incoming_bars": prices.price_bars_from_parsed(parsed, cfg),
         "stocks_data": stocks_data,
         "indices": indices,
         "index_pct": index_pct,

@@ -56,6 +56,16 @@ RAW_PRICE_SCHEMA = T.StructType(
 PE_SCHEMA = _strings("file_name", "symbol", "series", "security", "symbol_pe", "adjusted_pe")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer input splits than the cluster has cores.
+
+    A large landing is read in many splits and is returned as is; a small
+    file written as one block would otherwise be parsed by a single task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 class FeedTables:
     """The raw feeds of one landing area, stored as ``<root>/<feed>.parquet``."""
 
@@ -67,7 +77,7 @@ class FeedTables:
         return f"{self.root}/{name}.parquet"
 
     def _read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        return spread(self.spark.read.parquet(self.path(name)))
 
     @cached_property
     def day_prices(self) -> DataFrame:

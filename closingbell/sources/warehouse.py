@@ -37,9 +37,17 @@ def new_version() -> str:
 
 
 class Warehouse:
-    def __init__(self, spark: SparkSession, root: str):
+    """Published tables under ``root``.
+
+    With ``private=True`` the store is used by one writer only: the parts it
+    wrote are remembered in memory and read back without a manifest, and the
+    caller records them in a shared store when everything is written.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, private: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._own: dict[str, list[tuple[str, str, str]]] | None = {} if private else None
 
     @property
     def manifest_path(self) -> str:
@@ -56,6 +64,8 @@ class Warehouse:
         return None if row is None else row["v"]
 
     def _parts(self, table: str, version: str | None = None) -> list[tuple[str, str, str]]:
+        if version is None and self._own is not None and table in self._own:
+            return self._own[table]
         m = self.manifest().filter(F.col("table") == table)
         if version is None:
             version = m.agg(F.max("version")).first()[0]
@@ -109,9 +119,12 @@ class Warehouse:
             else:
                 self._write(df, base, fmt)
                 records.append((version, name, base, fmt, ""))
-        self.spark.createDataFrame(records, MANIFEST_SCHEMA).coalesce(1).write.mode("append").json(
-            self.manifest_path
-        )
+        if self._own is None:
+            self.record(records)
+        else:
+            for v, name, path, fmt_, part in records:
+                self._own.setdefault(name, [])
+                self._own[name] = [r for r in self._own[name] if r[2] != part] + [(path, fmt_, part)]
         return version
 
     def _written_months(self, base: str) -> dict[str, str]:
@@ -123,6 +136,17 @@ class Warehouse:
         months = sorted(str(r[0]) for r in rows if r[0] is not None)
         return {m: f"{base}/month={m}" for m in months}
 
+    def record(self, records: Sequence[tuple[str, str, str, str, str]]) -> None:
+        """Append manifest records; the tables they name become the current version."""
+        self.spark.createDataFrame(list(records), MANIFEST_SCHEMA).coalesce(1).write.mode("append").json(
+            self.manifest_path
+        )
+
+    def own_records(self, version: str) -> list[tuple[str, str, str, str, str]]:
+        """Records of the parts a private store wrote (it keeps no manifest of its own)."""
+        return [(version, name, path, fmt, part) for name, parts in (self._own or {}).items()
+                for path, fmt, part in parts]
+
     @staticmethod
     def _write(df: DataFrame, path: str, fmt: str) -> None:
         w = df.write.mode("errorifexists")
