@@ -132,8 +132,19 @@ def delivery_order(content: Sequence[str]) -> list[Column]:
     return keys + [F.col(c).desc_nulls_last() for c in content]
 
 
-def resolve_latest(lines: DataFrame, keys: Sequence[str], content: Sequence[str]) -> DataFrame:
-    """One line per key: the one the newest delivery supplies."""
+def resolve_latest(lines: DataFrame, keys: Sequence[str], content: Sequence[str], cluster: str | None = None
+                   ) -> DataFrame:
+    """One line per key: the one the newest delivery supplies.
+
+    With ``cluster`` the lines are hash-partitioned on that single instrument
+    column first; the per-key window then needs no shuffle of its own, and
+    the per-instrument windows that usually follow (averages, returns) reuse
+    the same partitioning instead of shuffling the bars again.  An
+    instrument's lines are bounded by sessions times deliveries, so one key
+    never outgrows a task.
+    """
+    if cluster is not None:
+        lines = lines.repartition(cluster)
     w = Window.partitionBy(*keys).orderBy(*delivery_order(content))
     return lines.withColumn("_pick", F.row_number().over(w)).filter(F.col("_pick") == 1).drop("_pick")
 
@@ -187,7 +198,7 @@ def price_bars_from_parsed(parsed: DataFrame, cfg: MarketConfig = DEFAULT) -> Da
         "net_trdqty", F.when(~is_index, F.col("net_trdqty"))
     )
     content = [c for c in BAR_COLUMNS if c not in ("kind", "date", "key")]
-    return resolve_latest(lines, ["kind", "key", "date"], content).select(*BAR_COLUMNS)
+    return resolve_latest(lines, ["kind", "key", "date"], content, cluster="key").select(*BAR_COLUMNS)
 
 
 def stock_bars_of(bars: DataFrame) -> DataFrame:
@@ -207,13 +218,13 @@ def index_bars_of(bars: DataFrame) -> DataFrame:
 def stock_bars_from_parsed(parsed: DataFrame, cfg: MarketConfig = DEFAULT) -> DataFrame:
     lines = stock_lines(parsed, cfg).withColumnRenamed("session_date", "date")
     content = [c for c in STOCK_BAR_COLUMNS if c not in ("date", "symbol")]
-    return resolve_latest(lines, ["symbol", "date"], content).select(*STOCK_BAR_COLUMNS)
+    return resolve_latest(lines, ["symbol", "date"], content, cluster="symbol").select(*STOCK_BAR_COLUMNS)
 
 
 def index_bars_from_parsed(parsed: DataFrame, cfg: MarketConfig = DEFAULT) -> DataFrame:
     lines = index_lines(parsed, cfg).withColumnRenamed("session_date", "date")
     content = [c for c in INDEX_BAR_COLUMNS if c not in ("date", "security")]
-    return resolve_latest(lines, ["security", "date"], content).select(*INDEX_BAR_COLUMNS)
+    return resolve_latest(lines, ["security", "date"], content, cluster="security").select(*INDEX_BAR_COLUMNS)
 
 
 def stock_bars(raw: DataFrame, cfg: MarketConfig = DEFAULT) -> DataFrame:
