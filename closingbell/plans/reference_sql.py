@@ -527,3 +527,141 @@ FROM (SELECT *, CASE lower(substr(member_name, 1, 2)) WHEN 'pd' THEN 'prices' WH
                      WHEN 'hl' THEN 'breakouts' WHEN 'mc' THEN 'mcap' END AS kind,
              upper(substr(member_name, 1, 1)) || lower(substr(member_name, 2)) AS cased
       FROM archive_members)"""
+
+# --- updates: stored tables from lines landed before the cutoff, then the rest applied ----------
+
+CUTOFF = "TIMESTAMP '2026-01-01 00:00:00'"
+
+FROZEN_CTE = f"""frozen AS (
+  SELECT DISTINCT symbol FROM parsed
+  WHERE landed_at < {CUTOFF} AND session_date IS NOT NULL AND symbol IS NOT NULL AND series = 'EQ'
+    AND symbol IN (SELECT symbol FROM universe)
+)"""
+
+# Law of the daily update: the stock table over all lines, limited to the stored symbols.
+UPDATED_STOCKS = _with("SELECT * FROM stocks WHERE symbol IN (SELECT symbol FROM frozen)", (FROZEN_CTE,))
+
+UPDATED_MOVING_AVERAGES = _with(
+    "SELECT date, symbol, ma_20, ma_50, ma_100, ma_200 FROM stocks WHERE symbol IN (SELECT symbol FROM frozen)",
+    (FROZEN_CTE,),
+)
+
+UPDATED_BREADTH = _with(
+    """SELECT date, CAST(w AS INTEGER) AS window,
+  count(*) FILTER (WHERE close_price IS NOT NULL AND ma IS NOT NULL) AS eligible,
+  count(*) FILTER (WHERE close_price > ma) AS above,
+  CAST(count(*) FILTER (WHERE close_price > ma) AS DOUBLE)
+    / NULLIF(count(*) FILTER (WHERE close_price IS NOT NULL AND ma IS NOT NULL), 0) AS share
+FROM (
+  SELECT date, close_price, 20 AS w, ma_20 AS ma FROM kept
+  UNION ALL SELECT date, close_price, 50, ma_50 FROM kept
+  UNION ALL SELECT date, close_price, 200, ma_200 FROM kept
+) GROUP BY date, w""",
+    (FROZEN_CTE, "kept AS (SELECT * FROM stocks WHERE symbol IN (SELECT symbol FROM frozen))"),
+)
+
+UPSERTED_INDICES = _with(
+    "SELECT date, security, close_price, ma_20, ma_50, ma_100, ma_200 FROM index_table", (INDEX_TABLE_CTE,)
+)
+
+
+def _wide_over(condition: str, name: str) -> str:
+    bars = INDEX_BARS_CTE.replace("index_bars AS (", f"{name}_bars AS (", 1).replace(
+        "FROM parsed WHERE", f"FROM parsed WHERE {condition} AND", 1
+    )
+    cols = ",\n    ".join(f"avg(CASE WHEN security = '{n}' THEN pct END) AS {index_column(n)}" for n in _TRACKED)
+    wide = f"""{name} AS (
+  SELECT date,
+    {cols}
+  FROM (SELECT date, security, (close_price - prev_cl_pr) / NULLIF(prev_cl_pr, 0) AS pct FROM {name}_bars)
+  WHERE pct IS NOT NULL GROUP BY date
+)"""
+    return bars + ",\n" + wide
+
+
+UPSERTED_INDEX_RETURNS = _with(
+    """SELECT * FROM stored_wide WHERE date NOT IN (SELECT date FROM incoming_wide)
+UNION ALL SELECT * FROM incoming_wide""",
+    (_wide_over(f"landed_at < {CUTOFF}", "stored_wide"), _wide_over(f"landed_at >= {CUTOFF}", "incoming_wide")),
+)
+
+PRICE_BARS = _with(
+    """SELECT 'stock' AS kind, date, symbol AS key, security, prev_cl_pr, open_price, high_price, low_price,
+  close_price, net_trdval, net_trdqty, hi_52_wk, lo_52_wk FROM stock_bars
+UNION ALL
+SELECT 'index', date, security, security, prev_cl_pr, open_price, high_price, low_price, close_price,
+  CAST(NULL AS DOUBLE), CAST(NULL AS BIGINT), hi_52_wk, lo_52_wk FROM index_bars"""
+)
+
+ONE_DAY_LINES = _with(
+    """SELECT l.file_name, l.landed_at, l.session_date, l.series, l.symbol, l.security, l.ind_sec, l.prev_cl_pr,
+  l.open_price, l.high_price, l.low_price, l.close_price, l.net_trdval, l.hi_52_wk, l.lo_52_wk, l.net_trdqty
+FROM day_lines l JOIN chosen c ON l.file_name = c.file_name AND l.landed_at = c.latest""",
+    (
+        "day_lines AS (SELECT * FROM parsed WHERE session_date = (SELECT max(session_date) FROM parsed))",
+        """chosen AS (SELECT file_name, max(landed_at) AS latest FROM day_lines
+  WHERE year_digits = (SELECT max(year_digits) FROM day_lines) GROUP BY file_name)""",
+    ),
+)
+
+STAGE_ROW_COUNTS = _with(
+    """SELECT 'price_lines' AS stage, (SELECT count(*) FROM day_prices) AS rows
+UNION ALL SELECT 'stock_bars', (SELECT count(*) FROM stock_bars)
+UNION ALL SELECT 'index_bars', (SELECT count(*) FROM index_bars)
+UNION ALL SELECT 'mcap_lookup', (SELECT count(*) FROM mcap_lookup)
+UNION ALL SELECT 'pe_lookup', (SELECT count(*) FROM pe_lookup)
+UNION ALL SELECT 'universe', (SELECT count(*) FROM universe)
+UNION ALL SELECT 'stocks', (SELECT count(*) FROM stocks)
+UNION ALL SELECT 'movers', (SELECT count(*) FROM movers WHERE report_date = (SELECT max(report_date) FROM movers)
+  AND security IN (SELECT security FROM securities))
+UNION ALL SELECT 'breakouts', (SELECT count(*) FROM breakouts
+  WHERE report_date = (SELECT max(report_date) FROM breakouts) AND security IN (SELECT security FROM securities))""",
+    (SECURITIES_CTE, MOVERS_CTE, BREAKOUTS_CTE),
+)
+
+_VALUES = "prev_cl_pr, open_price, high_price, low_price, close_price, net_trdval, hi_52_wk, lo_52_wk"
+
+REDELIVERY_AUDIT = _with(
+    f"""SELECT session_date, kind, key, count(*) AS lines, count(DISTINCT (file_name, landed_at)) AS files,
+  max(CASE WHEN rn = 1 THEN file_name END) AS kept_file, max(CASE WHEN rn = 1 THEN landed_at END) AS kept_landed_at,
+  count(DISTINCT ({_VALUES})) > 1 AS changed
+FROM (
+  SELECT *, count(*) OVER (PARTITION BY session_date, kind, key) AS n,
+    row_number() OVER (PARTITION BY session_date, kind, key ORDER BY {_DELIVERY},
+      security DESC NULLS LAST, prev_cl_pr DESC NULLS LAST, open_price DESC NULLS LAST,
+      high_price DESC NULLS LAST, low_price DESC NULLS LAST, close_price DESC NULLS LAST,
+      net_trdval DESC NULLS LAST, hi_52_wk DESC NULLS LAST, lo_52_wk DESC NULLS LAST,
+      net_trdqty DESC NULLS LAST) AS rn
+  FROM (
+    SELECT 'stock' AS kind, symbol AS key, * FROM parsed
+    WHERE session_date IS NOT NULL AND symbol IS NOT NULL AND series = 'EQ'
+    UNION ALL BY NAME
+    SELECT 'index' AS kind, security AS key, * FROM parsed
+    WHERE session_date IS NOT NULL AND ind_sec = 'Y' AND series IS NULL AND security IN ({_list(_TRACKED)})
+  )
+) WHERE n > 1 GROUP BY session_date, kind, key"""
+)
+
+POINT_IN_TIME_STOCKS = _with(
+    """SELECT date, symbol, close_price, snapshot_date,
+  (SELECT max(s.mcap) FROM mcap_snapshots s WHERE s.snapshot_date = x.snapshot_date AND s.symbol = x.symbol
+     AND s.series = 'EQ' AND s.symbol <> '') AS mcap,
+  pe_date,
+  (SELECT max(p.adjusted_pe) FROM pe_snapshots p WHERE p.snapshot_date = x.pe_date AND p.symbol = x.symbol
+     AND p.symbol <> '') AS adjusted_pe
+FROM (
+  SELECT b.date, b.symbol, b.close_price,
+    (SELECT max(snapshot_date) FROM mcap_snapshots WHERE snapshot_date <= b.date) AS snapshot_date,
+    (SELECT max(snapshot_date) FROM pe_snapshots WHERE snapshot_date <= b.date) AS pe_date
+  FROM stock_bars b
+) x"""
+)
+
+REBALANCED_UNIVERSE = _with(
+    """SELECT symbol,
+  CASE WHEN f.symbol IS NOT NULL AND u.symbol IS NOT NULL THEN 'kept'
+       WHEN u.symbol IS NOT NULL THEN 'enters' ELSE 'leaves' END AS status,
+  u.rank AS fresh_rank, m.mcap
+FROM frozen f FULL OUTER JOIN universe u USING (symbol) LEFT JOIN mcap_lookup m USING (symbol)""",
+    (FROZEN_CTE,),
+)

@@ -63,6 +63,17 @@ CASES = [
     ("symbol_session_gaps", sql.SYMBOL_SESSION_GAPS),
     ("price_file_quality", sql.PRICE_FILE_QUALITY),
     ("unpack_archives", sql.ARCHIVE_ROUTES),
+    ("daily_update", sql.UPDATED_STOCKS),
+    ("incremental_moving_averages", sql.UPDATED_MOVING_AVERAGES),
+    ("upsert_indices", sql.UPSERTED_INDICES),
+    ("upsert_index_returns", sql.UPSERTED_INDEX_RETURNS),
+    ("full_build", sql.STOCKS_TABLE),
+    ("ingest_price_lines", sql.PRICE_BARS),
+    ("read_one_day", sql.ONE_DAY_LINES),
+    ("stage_row_counts", sql.STAGE_ROW_COUNTS),
+    ("resolve_redeliveries", sql.REDELIVERY_AUDIT),
+    ("stocks_point_in_time", sql.POINT_IN_TIME_STOCKS),
+    ("rebalance_universe", sql.REBALANCED_UNIVERSE),
 ]
 
 
