@@ -149,17 +149,50 @@ def stage_counts(inputs: Inputs, day_prices: DataFrame, cfg: MarketConfig = DEFA
     )
 
 
-def publish(warehouse: Warehouse, tables: Mapping[str, TableSpec], **kw) -> str:
-    """Write tables in order; callables get the already-written tables read back."""
+class _Missing(KeyError):
+    """A table spec asked for a table that is not written yet."""
+
+
+class _Written(dict):
+    def __missing__(self, key):
+        raise _Missing(key)
+
+
+def publish(warehouse: Warehouse, tables: Mapping[str, TableSpec], max_parallel: int = 4, **kw) -> str:
+    """Write tables as one version; callables get the already-written tables read back.
+
+    Tables are written in waves: every table whose inputs are written is
+    started at once (Spark runs jobs from several threads concurrently), so
+    independent small tables do not wait for each other.  The version becomes
+    visible only after every table is written.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     from closingbell.sources.warehouse import new_version
 
     version = kw.pop("version", None) or new_version()
-    written: dict[str, DataFrame] = {}
+    written = _Written()
     staged = Warehouse(warehouse.spark, f"{warehouse.root}/staging/{version}", private=True)
-    for name, spec in tables.items():
-        df = spec(written) if callable(spec) else spec
+    pending = dict(tables)
+
+    def write(name: str, df: DataFrame) -> None:
         staged.publish({name: df}, version=version, **kw)
-        written[name] = staged.read(name)
+
+    with ThreadPoolExecutor(max_workers=max_parallel) as pool:
+        while pending:
+            ready: dict[str, DataFrame] = {}
+            for name, spec in list(pending.items()):
+                try:
+                    ready[name] = spec(written) if callable(spec) else spec
+                except _Missing:
+                    continue
+            if not ready:
+                raise KeyError(f"tables {sorted(pending)} depend on tables that are never written")
+            for future in [pool.submit(write, name, df) for name, df in ready.items()]:
+                future.result()
+            for name in ready:
+                written[name] = staged.read(name)
+                del pending[name]
     # Recording all parts at once makes every table of the version visible together.
     warehouse.record(staged.own_records(version))
     return version

@@ -12,6 +12,7 @@ months that changed.
 
 from __future__ import annotations
 
+import threading
 import time
 import uuid
 from collections.abc import Mapping, Sequence
@@ -48,6 +49,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._own: dict[str, list[tuple[str, str, str]]] | None = {} if private else None
+        self._lock = threading.Lock()
 
     @property
     def manifest_path(self) -> str:
@@ -122,9 +124,10 @@ class Warehouse:
         if self._own is None:
             self.record(records)
         else:
-            for v, name, path, fmt_, part in records:
-                self._own.setdefault(name, [])
-                self._own[name] = [r for r in self._own[name] if r[2] != part] + [(path, fmt_, part)]
+            with self._lock:
+                for v, name, path, fmt_, part in records:
+                    self._own.setdefault(name, [])
+                    self._own[name] = [r for r in self._own[name] if r[2] != part] + [(path, fmt_, part)]
         return version
 
     def _written_months(self, base: str) -> dict[str, str]:
