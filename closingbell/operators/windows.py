@@ -20,12 +20,32 @@ from pyspark.sql import types as T
 _SCALE = 1_000_000
 
 
-def _ma_column(value: str, key: Sequence[str], order: str, n: int) -> Column:
-    w = Window.partitionBy(*key).orderBy(order).rowsBetween(1 - n, 0)
-    units = F.floor(F.col(value) * F.lit(float(_SCALE)) + F.lit(0.5))
-    total = F.sum(units).over(w)
-    full = F.count(F.col(value)).over(w) == n
-    return F.when(full, total.cast("double") / F.lit(float(n * _SCALE)))
+def _windowed_means(
+    df: DataFrame, key: Sequence[str], order: str, value: str, windows: Sequence[int], prefix: str, scale: float
+) -> DataFrame:
+    """Means over the last n rows from running integer sums: sum(i-n+1..i) = cum(i) - cum(i-n).
+
+    Values are summed as exact integers (after multiplying by ``scale``), so
+    the difference of running sums is exact and each row costs O(1) per
+    window instead of re-adding n values.  A mean is kept only when all n
+    rows exist and none is null.
+    """
+    ordered = Window.partitionBy(*key).orderBy(order)
+    running = ordered.rowsBetween(Window.unboundedPreceding, 0)
+    units = F.floor(F.col(value) * F.lit(scale) + F.lit(0.5)) if scale != 1.0 else F.col(value).cast("bigint")
+    staged = df.select(
+        "*",
+        F.sum(F.coalesce(units, F.lit(0))).over(running).alias("_cum"),
+        F.count(F.col(value)).over(running).alias("_cnt"),
+        F.row_number().over(ordered).alias("_rn"),
+    )
+    outs = []
+    for n in windows:
+        total = F.col("_cum") - F.coalesce(F.lag("_cum", n).over(ordered), F.lit(0))
+        present = F.col("_cnt") - F.coalesce(F.lag("_cnt", n).over(ordered), F.lit(0))
+        full = (F.col("_rn") >= n) & (present == n)
+        outs.append(F.when(full, total.cast("double") / F.lit(float(n) * scale)).alias(f"{prefix}{n}"))
+    return staged.select("*", *outs).drop("_cum", "_cnt", "_rn")
 
 
 def moving_averages(
@@ -39,20 +59,21 @@ def moving_averages(
     """Add ``ma_<n>``: the mean of ``value`` over this row and the n - 1 before it.
 
     Rows are counted, not days.  The mean is null unless all n rows exist and
-    none of their values is null.  All windows share one sort.
+    none of their values is null.  Prices are summed as integers of
+    millionths, exact for values with up to six decimals, so a flat window
+    averages to exactly its close.  All windows share one sort.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    return df.select("*", *[_ma_column(value, keys, order, n).alias(f"{prefix}{n}") for n in windows])
+    return _windowed_means(df, keys, order, value, windows, prefix, float(_SCALE))
 
 
 def rolling_mean_exact_count(
     df: DataFrame, key: str | Sequence[str], value: str, n: int, out: str, order: str = "date"
 ) -> DataFrame:
-    """Mean of an integer or double column over n rows, null unless all n are present."""
+    """Mean of an integer column over n rows, null unless all n are present."""
     keys = [key] if isinstance(key, str) else list(key)
-    w = Window.partitionBy(*keys).orderBy(order).rowsBetween(1 - n, 0)
-    full = F.count(F.col(value)).over(w) == n
-    return df.withColumn(out, F.when(full, F.sum(F.col(value).cast("double")).over(w) / F.lit(float(n))))
+    means = _windowed_means(df, keys, order, value, [n], "_mean_", 1.0)
+    return means.withColumnRenamed(f"_mean_{n}", out)
 
 
 def _ema_values(close: np.ndarray, span: int) -> np.ndarray:
