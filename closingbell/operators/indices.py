@@ -164,3 +164,18 @@ def sector_heatmap(index_bars: DataFrame, as_of: Column | None = None, cfg: Mark
     else:
         rows = rets.filter(F.col("date") == as_of)
     return rows.select("security", "date", "ret_1d", "ret_1w", "ret_1m", "ret_1y")
+
+
+def drawdowns(bars: DataFrame, key: str = "security") -> DataFrame:
+    """Close against its running peak: ``drawdown`` = close / highest close so far - 1.
+
+    The running maximum is an unbounded-preceding frame per instrument, so
+    each row costs O(1); null closes keep the peak and get a null drawdown.
+    """
+    w = Window.partitionBy(key).orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    peak = F.max("close_price").over(w)
+    out = bars.select("date", key, "close_price", peak.alias("peak_close"))
+    return out.withColumn(
+        "drawdown",
+        F.when(F.col("close_price").isNotNull(), safe_ratio(F.col("close_price"), F.col("peak_close")) - F.lit(1.0)),
+    )

@@ -72,3 +72,39 @@ def breakout_counts(breakouts: DataFrame) -> DataFrame:
     return breakouts.groupBy("report_date").agg(
         F.count_if(s == "H").alias("new_highs"), F.count_if(s == "L").alias("new_lows")
     )
+
+
+def computed_breakouts(bars: DataFrame, breakouts: DataFrame) -> DataFrame:
+    """New 52-week highs and lows recomputed from the bars, checked against the feed's list.
+
+    A bar is a new high when its high exceeds every high of the same symbol in
+    the 364 days before it, a new low when its low is below every earlier low
+    in that span; a symbol needs at least one earlier bar in the span.
+    ``reported`` tells whether the breakout list of that date names the
+    security with the same status, so gaps in the feed's list show up.
+    """
+    span = (
+        "PARTITION BY symbol ORDER BY date "
+        "RANGE BETWEEN INTERVAL 364 DAYS PRECEDING AND INTERVAL 1 DAYS PRECEDING"
+    )
+    prior = bars.select(
+        "date", "symbol", "security", "high_price", "low_price",
+        F.expr(f"max(high_price) OVER ({span})").alias("_prior_high"),
+        F.expr(f"min(low_price) OVER ({span})").alias("_prior_low"),
+    )
+    highs = prior.filter(F.col("high_price") > F.col("_prior_high")).select(
+        "date", "symbol", "security", F.lit("H").alias("new_status"), F.col("high_price").alias("new"),
+        F.col("_prior_high").alias("previous"),
+    )
+    lows = prior.filter(F.col("low_price") < F.col("_prior_low")).select(
+        "date", "symbol", "security", F.lit("L").alias("new_status"), F.col("low_price").alias("new"),
+        F.col("_prior_low").alias("previous"),
+    )
+    listed = breakouts.select(
+        F.col("report_date").alias("date"), "security", "new_status", F.lit(True).alias("reported")
+    ).distinct()
+    found = highs.unionByName(lows)
+    return found.join(listed, ["date", "security", "new_status"], "left").select(
+        "date", "symbol", "security", "new_status", "new", "previous",
+        F.coalesce("reported", F.lit(False)).alias("reported"),
+    )

@@ -471,3 +471,14 @@ def incremental_moving_averages(spark: SparkSession, root: str,
     snap = build.Inputs.from_feeds(feeds)
     apply_incrementally(wh, prices.stock_bars(after), snap.pe, snap.mcap)
     return wh.read("stocks_data").select("date", "symbol", "ma_20", "ma_50", "ma_100", "ma_200")
+
+
+def index_drawdown(spark: SparkSession, root: str) -> DataFrame:
+    """Each tracked index's close against its running peak, for the risk chart."""
+    return idx.drawdowns(_inputs(spark, root).index_bars)
+
+
+def computed_breakouts(spark: SparkSession, root: str) -> DataFrame:
+    """52-week highs and lows recomputed from the bars, flagged when the breakout list names them."""
+    inp = _inputs(spark, root)
+    return reports.computed_breakouts(inp.stock_bars, inp.breakouts)

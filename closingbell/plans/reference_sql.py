@@ -665,3 +665,28 @@ REBALANCED_UNIVERSE = _with(
 FROM frozen f FULL OUTER JOIN universe u USING (symbol) LEFT JOIN mcap_lookup m USING (symbol)""",
     (FROZEN_CTE,),
 )
+
+INDEX_DRAWDOWNS = _with(
+    """SELECT date, security, close_price, peak_close,
+  CASE WHEN close_price IS NOT NULL THEN close_price / NULLIF(peak_close, 0) - 1 END AS drawdown
+FROM (SELECT date, security, close_price, max(close_price) OVER (PARTITION BY security ORDER BY date
+      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS peak_close FROM index_bars)"""
+)
+
+RECOMPUTED_BREAKOUTS = _with(
+    """SELECT f.date, f.symbol, f.security, f.new_status, f.new, f.previous,
+  EXISTS (SELECT 1 FROM breakouts b WHERE b.report_date = f.date AND b.security = f.security
+          AND b.new_status = f.new_status) AS reported
+FROM (
+  SELECT date, symbol, security, 'H' AS new_status, high_price AS new, prior_high AS previous FROM prior
+  WHERE high_price > prior_high
+  UNION ALL
+  SELECT date, symbol, security, 'L', low_price, prior_low FROM prior WHERE low_price < prior_low
+) f""",
+    (
+        BREAKOUTS_CTE,
+        """prior AS (SELECT *,
+  max(high_price) OVER w AS prior_high, min(low_price) OVER w AS prior_low FROM stock_bars
+  WINDOW w AS (PARTITION BY symbol ORDER BY date RANGE BETWEEN INTERVAL 364 DAYS PRECEDING AND INTERVAL 1 DAYS PRECEDING))""",
+    ),
+)

@@ -74,6 +74,8 @@ CASES = [
     ("resolve_redeliveries", sql.REDELIVERY_AUDIT),
     ("stocks_point_in_time", sql.POINT_IN_TIME_STOCKS),
     ("rebalance_universe", sql.REBALANCED_UNIVERSE),
+    ("index_drawdown", sql.INDEX_DRAWDOWNS),
+    ("computed_breakouts", sql.RECOMPUTED_BREAKOUTS),
 ]
 
 
