@@ -23,12 +23,9 @@ def latest_session(session_days: DataFrame, as_of: Column | None = None, lookbac
         anchor = session_days.agg(F.max("date").alias("as_of"))
     else:
         anchor = session_days.sparkSession.range(1).select(as_of.cast("date").alias("as_of"))
-    window = session_days.filter(is_weekday("date")).join(
-        F.broadcast(anchor),
-        (F.col("date") <= F.col("as_of")) & (F.col("date") >= F.date_sub(F.col("as_of"), lookback_days - 1)),
-    )
-    best = window.agg(F.max("date").alias("session_date"))
-    return anchor.crossJoin(best).select("as_of", "session_date")
+    in_reach = (F.col("date") <= F.col("as_of")) & (F.col("date") >= F.date_sub(F.col("as_of"), lookback_days - 1))
+    candidates = anchor.join(session_days.filter(is_weekday("date")), in_reach, "left")
+    return candidates.groupBy("as_of").agg(F.max("date").alias("session_date"))
 
 
 def missing_sessions(session_days: DataFrame, start: Column | None = None, end: Column | None = None) -> DataFrame:

@@ -62,6 +62,5 @@ def apply_incrementally(wh: Warehouse, incoming_bars: DataFrame, pe: DataFrame,
         .join(changed_symbols, "symbol", "left_anti")
     )
     rewrite = fresh.select(*stocks.STOCK_TABLE_COLUMNS).unionByName(others.select(*stocks.STOCK_TABLE_COLUMNS))
-    months = {r["month"] for r in touched_months.collect()}
-    keep = {m: p for m, p in parts.items() if m not in months}
-    return wh.publish({"stocks_data": rewrite}, reuse={"stocks_data": keep}, month_parts=["stocks_data"])
+    # Every old month is offered for reuse; the months just rewritten replace theirs.
+    return wh.publish({"stocks_data": rewrite}, reuse={"stocks_data": parts}, month_parts=["stocks_data"])

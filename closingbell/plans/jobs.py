@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from closingbell.config import DEFAULT, MarketConfig
@@ -179,8 +179,8 @@ def stocks_point_in_time(spark: SparkSession, root: str) -> DataFrame:
     """Bars with the market cap and P/E of the latest snapshot on or before each date.
 
     Snapshot dates form a small calendar-bounded set: each distinct bar date
-    is mapped to its snapshot date (broadcast), then the values are joined on
-    (snapshot_date, symbol).
+    is mapped to its snapshot date by an as-of carry-forward (broadcast), then
+    the values are joined on (snapshot_date, symbol).
     """
     feeds = _feeds(spark, root)
     bars = prices.stock_bars(feeds.day_prices)
@@ -189,9 +189,14 @@ def stocks_point_in_time(spark: SparkSession, root: str) -> DataFrame:
     days = bars.select("date").distinct()
 
     def as_of(snap: DataFrame, out: str) -> DataFrame:
-        dates = snap.select(F.col("snapshot_date")).filter(F.col("snapshot_date").isNotNull()).distinct()
-        pairs = days.join(F.broadcast(dates), F.col("snapshot_date") <= F.col("date"))
-        return pairs.groupBy("date").agg(F.max("snapshot_date").alias(out))
+        # Bar days and snapshot days interleaved in date order; each bar day
+        # carries the last snapshot seen.  Both sets are calendar-bounded.
+        dates = snap.select(F.col("snapshot_date").alias("date")).filter(F.col("date").isNotNull()).distinct()
+        marks = dates.select("date", F.lit(0).alias("_is_day"), F.col("date").alias("_snap"))
+        both = days.select("date", F.lit(1).alias("_is_day"), F.lit(None).cast("date").alias("_snap")).unionByName(marks)
+        w = Window.orderBy("date", "_is_day").rowsBetween(Window.unboundedPreceding, 0)
+        carried = both.withColumn(out, F.last("_snap", ignorenulls=True).over(w))
+        return carried.filter(F.col("_is_day") == 1).select("date", out)
 
     out = bars.select("date", "symbol", "close_price")
     out = out.join(F.broadcast(as_of(mc_snap, "snapshot_date")), "date", "left")
