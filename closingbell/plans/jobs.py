@@ -54,10 +54,12 @@ def _ts(value: dt.datetime | str) -> Column:
 # --- ingest -----------------------------------------------------------------
 
 def parse_price_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Every raw price line with its session date, trimmed keys and typed numbers (bad text is null)."""
     return prices.parse_price_fields(_feeds(spark, root).day_prices)
 
 
 def session_date_from_file(spark: SparkSession, root: str) -> DataFrame:
+    """Session date and year-digit form of each distinct price file name."""
     from closingbell.functions.dates import price_file_date, price_file_year_digits
 
     names = _feeds(spark, root).day_prices.select("file_name").distinct()
@@ -66,14 +68,17 @@ def session_date_from_file(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_one_day(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
+    """Lines of one session (default the latest) from the file that should supply it."""
     return prices.one_day_lines(_feeds(spark, root).day_prices, _date(day))
 
 
 def stock_bars(spark: SparkSession, root: str) -> DataFrame:
+    """One clean bar per equity symbol and date, resent and repeated lines resolved."""
     return prices.stock_bars(_feeds(spark, root).day_prices)
 
 
 def index_bars(spark: SparkSession, root: str) -> DataFrame:
+    """One clean bar per tracked index and date."""
     return prices.index_bars(_feeds(spark, root).day_prices)
 
 
@@ -96,22 +101,27 @@ def ingest_price_lines(spark: SparkSession, root: str, out: str | None = None) -
 
 
 def ingest_mcap_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Every market-cap line typed and cleaned, with its snapshot date."""
     return snapshots.mcap_snapshots(_feeds(spark, root).mcap_report)
 
 
 def ingest_pe_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Every P/E line typed and cleaned, with its snapshot date."""
     return snapshots.pe_snapshots(_feeds(spark, root).pe_report)
 
 
 def ingest_movers_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Gainers and losers lines typed and cleaned, with their report date."""
     return snapshots.movers_reports(_feeds(spark, root).movers_report)
 
 
 def ingest_breakout_reports(spark: SparkSession, root: str) -> DataFrame:
+    """52-week high and low lines typed and cleaned, with their report date."""
     return snapshots.breakout_reports(_feeds(spark, root).breakout_report)
 
 
 def unpack_archives(spark: SparkSession, root: str) -> DataFrame:
+    """Feed kind and landing name of every member of the landed daily archives."""
     return route_members(_feeds(spark, root).archive_members)
 
 
@@ -122,27 +132,33 @@ def _sessions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_session(spark: SparkSession, root: str, as_of: str | None = None, lookback: int = 10) -> DataFrame:
+    """Newest weekday session within the look-back window up to ``as_of``."""
     return sessions.latest_session(_sessions(spark, root), _date(as_of), lookback)
 
 
 def missing_sessions(spark: SparkSession, root: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    """Weekdays in a date range with no price data: holidays or gaps."""
     return sessions.missing_sessions(_sessions(spark, root), _date(start), _date(end))
 
 
 def symbol_session_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions without a bar inside each symbol's trading life."""
     parsed = prices.parse_lines(_feeds(spark, root).day_prices)
     return sessions.symbol_session_gaps(prices.stock_bars_from_parsed(parsed), sessions.sessions(parsed))
 
 
 def price_file_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Per delivered price file: line counts, repeats and bad fields, and whether it is usable."""
     return quality.price_file_quality(_feeds(spark, root).day_prices)
 
 
 def resolve_redeliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Audit of keys with several lines: deliveries involved, the one kept, and whether values differ."""
     return quality.resolve_redeliveries(prices.parse_lines(_feeds(spark, root).day_prices))
 
 
 def stage_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Row counts at each stage of the full build, for monitoring."""
     feeds = _feeds(spark, root)
     return build.stage_counts(build.Inputs.from_feeds(feeds), feeds.day_prices)
 
@@ -150,18 +166,22 @@ def stage_row_counts(spark: SparkSession, root: str) -> DataFrame:
 # --- lookups and universe ---------------------------------------------------
 
 def mcap_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """One market cap per equity symbol from the newest snapshot."""
     return _inputs(spark, root).mcap
 
 
 def pe_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """One adjusted P/E per symbol from the newest snapshot."""
     return _inputs(spark, root).pe
 
 
 def top_by_mcap(spark: SparkSession, root: str, n: int = DEFAULT.universe_size) -> DataFrame:
+    """The universe: the ``n`` symbols with the largest market cap, ranked."""
     return universe.top_by_mcap(_inputs(spark, root).mcap, n)
 
 
 def universe_history(spark: SparkSession, root: str, n: int = DEFAULT.universe_size) -> DataFrame:
+    """Price history of the universe symbols only."""
     inp = _inputs(spark, root)
     uni = universe.top_by_mcap(inp.mcap, n).select("symbol")
     bars = universe.restrict_to(inp.stock_bars, uni, "symbol", n)
@@ -169,6 +189,7 @@ def universe_history(spark: SparkSession, root: str, n: int = DEFAULT.universe_s
 
 
 def stocks_enriched(spark: SparkSession, root: str) -> DataFrame:
+    """Every stock bar with its symbol's adjusted P/E and market cap (unmatched bars kept)."""
     inp = _inputs(spark, root)
     return stocks.enrich(inp.stock_bars, inp.pe, inp.mcap).select(
         "date", "symbol", "close_price", "adjusted_pe", "mcap"
@@ -193,7 +214,8 @@ def stocks_point_in_time(spark: SparkSession, root: str) -> DataFrame:
         # carries the last snapshot seen.  Both sets are calendar-bounded.
         dates = snap.select(F.col("snapshot_date").alias("date")).filter(F.col("date").isNotNull()).distinct()
         marks = dates.select("date", F.lit(0).alias("_is_day"), F.col("date").alias("_snap"))
-        both = days.select("date", F.lit(1).alias("_is_day"), F.lit(None).cast("date").alias("_snap")).unionByName(marks)
+        day_rows = days.select("date", F.lit(1).alias("_is_day"), F.lit(None).cast("date").alias("_snap"))
+        both = day_rows.unionByName(marks)
         w = Window.orderBy("date", "_is_day").rowsBetween(Window.unboundedPreceding, 0)
         carried = both.withColumn(out, F.last("_snap", ignorenulls=True).over(w))
         return carried.filter(F.col("_is_day") == 1).select("date", out)
@@ -208,11 +230,13 @@ def stocks_point_in_time(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cap_category(spark: SparkSession, root: str, large: int = 100, mid: int = 250) -> DataFrame:
+    """Large, mid or small class of every equity symbol by market-cap rank."""
     return universe.cap_category(_inputs(spark, root).mcap, large, mid)
 
 
 def rebalance_universe(spark: SparkSession, root: str, n: int = DEFAULT.universe_size,
                        cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """Frozen universe of the stored stock table against a fresh top-N selection."""
     feeds = _feeds(spark, root)
     before = feeds.day_prices.filter(F.col("landed_at") < _ts(cutoff))
     frozen = build.build_stocks(build.Inputs.from_feeds(feeds, day_prices=before)).select("symbol")
@@ -247,66 +271,80 @@ def export_published_csv(spark: SparkSession, root: str) -> DataFrame:
 
 
 def index_moving_averages(spark: SparkSession, root: str) -> DataFrame:
+    """The published index table: tracked index bars with 20/50/100/200-row averages."""
     return idx.index_table(_inputs(spark, root).index_bars)
 
 
 def index_daily_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Daily fractional change of each tracked index against the feed's previous close."""
     return idx.index_daily_returns(_inputs(spark, root).index_bars)
 
 
 def stock_daily_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Daily fractional and point change of each stock against the feed's previous close."""
     return stocks.daily_returns(_inputs(spark, root).stock_bars)
 
 
 def index_returns_wide(spark: SparkSession, root: str) -> DataFrame:
+    """The published date-by-index matrix of daily returns."""
     return idx.returns_wide(idx.index_daily_returns(_inputs(spark, root).index_bars))
 
 
 def index_latest(spark: SparkSession, root: str) -> DataFrame:
+    """Newest row of the return matrix as arrow labels plus values."""
     return idx.latest_labels(index_returns_wide(spark, root))
 
 
 def volatility_extremes(spark: SparkSession, root: str) -> DataFrame:
+    """Sector indices with the widest and narrowest range/close on the latest date."""
     return idx.volatility_extremes(_inputs(spark, root).index_bars)
 
 
 def universe_securities(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct trimmed security names of the stock table, used to filter the reports."""
     return stocks.distinct_securities(_stocks(spark, root))
 
 
 def gainers_losers(spark: SparkSession, root: str) -> DataFrame:
+    """Newest gainers/losers list restricted to universe securities."""
     inp = _inputs(spark, root)
     return reports.gainers_losers(inp.movers, stocks.distinct_securities(build.build_stocks(inp)))
 
 
 def gainers_losers_history(spark: SparkSession, root: str) -> DataFrame:
+    """Gainers/losers lists of every date restricted to universe securities."""
     inp = _inputs(spark, root)
     return reports.gainers_losers_history(inp.movers, stocks.distinct_securities(build.build_stocks(inp)))
 
 
 def new_highs(spark: SparkSession, root: str) -> DataFrame:
+    """Newest 52-week highs/lows list restricted to universe securities."""
     inp = _inputs(spark, root)
     return reports.new_highs(inp.breakouts, stocks.distinct_securities(build.build_stocks(inp)))
 
 
 def key_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Share of report lines whose security is in the stock table (join coverage check)."""
     feeds = _feeds(spark, root)
     secs = stocks.distinct_securities(_stocks(spark, root))
     return reports.key_coverage(feeds.movers_report, feeds.breakout_report, secs)
 
 
 def mover_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Gainers and losers per report date, overall and within the universe."""
     inp = _inputs(spark, root)
     return reports.mover_counts(inp.movers, stocks.distinct_securities(build.build_stocks(inp)))
 
 
 def breakout_counts(spark: SparkSession, root: str) -> DataFrame:
+    """New 52-week highs and lows reported per day."""
     return reports.breakout_counts(_inputs(spark, root).breakouts)
 
 
 # --- dashboard measures ------------------------------------------------------
 
 def stock_moving_averages(spark: SparkSession, root: str) -> DataFrame:
+    """20/50/100/200-row simple moving averages of every stock's close."""
     from closingbell.operators.windows import moving_averages
 
     bars = _inputs(spark, root).stock_bars.select("date", "symbol", "close_price")
@@ -314,6 +352,7 @@ def stock_moving_averages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def advance_decline(spark: SparkSession, root: str) -> DataFrame:
+    """Per day: universe stocks up, down and unchanged, and the advance/decline ratio."""
     return stocks.advance_decline(_stocks(spark, root))
 
 
@@ -323,14 +362,17 @@ def breadth_above_ma(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stock_ema(spark: SparkSession, root: str) -> DataFrame:
+    """20/50/200-span exponential moving averages of every stock's close."""
     return ema(_inputs(spark, root).stock_bars, "symbol", DEFAULT.ema_spans)
 
 
 def index_ema(spark: SparkSession, root: str) -> DataFrame:
+    """20/50/200-span exponential moving averages of every tracked index's close."""
     return ema(_inputs(spark, root).index_bars, "security", DEFAULT.ema_spans)
 
 
 def breadth_above_ema(spark: SparkSession, root: str, n: int = DEFAULT.universe_size) -> DataFrame:
+    """Per day and span, how many universe stocks closed above their exponential average."""
     inp = _inputs(spark, root)
     uni = universe.top_by_mcap(inp.mcap, n).select("symbol")
     bars = universe.restrict_to(inp.stock_bars, uni, "symbol", n)
@@ -338,42 +380,52 @@ def breadth_above_ema(spark: SparkSession, root: str, n: int = DEFAULT.universe_
 
 
 def benchmark_trend(spark: SparkSession, root: str, name: str = DEFAULT.benchmark) -> DataFrame:
+    """The benchmark index's close and moving averages over time."""
     return idx.benchmark_trend(index_moving_averages(spark, root), name)
 
 
 def top_movers(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """Per day, the k largest percentage gains and losses among universe stocks."""
     return stocks.top_movers(_stocks(spark, root), k)
 
 
 def sector_heatmap(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """Sector index returns over a day, week, month and year on ``as_of``."""
     return idx.sector_heatmap(_inputs(spark, root).index_bars, _date(as_of))
 
 
 def sector_trend_rebased(spark: SparkSession, root: str, start: str | None = None) -> DataFrame:
+    """Sector index closes from ``start``, also rebased to 100 at each first close."""
     return idx.sector_trend_rebased(_inputs(spark, root).index_bars, _date(start))
 
 
 def volatility_index_series(spark: SparkSession, root: str, name: str = DEFAULT.volatility_gauge) -> DataFrame:
+    """Level and daily change of the volatility gauge index."""
     return idx.volatility_index_series(_inputs(spark, root).index_bars, name)
 
 
 def volatility_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Sector indices ranked by range/close on every date."""
     return idx.volatility_ranking(_inputs(spark, root).index_bars)
 
 
 def index_cards(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """Dashboard cards: latest close, point and percentage change of each tracked index."""
     return idx.index_cards(_inputs(spark, root).index_bars, _date(as_of))
 
 
 def stock_profile(spark: SparkSession, root: str, symbols: Sequence[str] | None = None) -> DataFrame:
+    """Each universe stock's own latest price, change, P/E, market cap and 52-week range."""
     return stocks.stock_profile(_stocks(spark, root), symbols)
 
 
 def week52_position(spark: SparkSession, root: str) -> DataFrame:
+    """Where each close sits inside the feed's 52-week range."""
     return stocks.week52_position(_stocks(spark, root))
 
 
 def stock_trailing_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Each stock's 1-day, 1-week, 1-month, 6-month and 1-year returns against calendar dates."""
     from closingbell.functions.market import pct_change
 
     bars = _inputs(spark, root).stock_bars.select("date", "symbol", "close_price", "prev_cl_pr")
@@ -382,41 +434,50 @@ def stock_trailing_returns(spark: SparkSession, root: str) -> DataFrame:
 
 
 def index_trailing_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Each tracked index's 1-day to 1-year returns against calendar dates."""
     return idx.index_trailing_returns(_inputs(spark, root).index_bars)
 
 
 def price_history(spark: SparkSession, root: str, symbols: Sequence[str] | None = None, months: int = 12) -> DataFrame:
+    """Trailing ``months`` of closes and averages of chosen stocks."""
     return stocks.price_history(_stocks(spark, root), symbols, months)
 
 
 def latest_session_rows(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """Stock-table rows at the table-wide newest date."""
     rows = stocks.newest_rows(_stocks(spark, root), as_of=_date(as_of))
     return rows.select("date", "symbol", "security", "close_price", "prev_cl_pr", "adjusted_pe", "mcap")
 
 
 def market_turnover(spark: SparkSession, root: str) -> DataFrame:
+    """Total traded value of the universe stocks per day."""
     return stocks.market_turnover(_stocks(spark, root))
 
 
 def best_worst_sector(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, the sector index with the highest and the lowest return."""
     return idx.best_worst_sector(idx.index_daily_returns(_inputs(spark, root).index_bars))
 
 
 def sector_pe(spark: SparkSession, root: str) -> DataFrame:
+    """Market-cap-weighted P/E per sector on the newest date, positive P/Es only."""
     latest = stocks.newest_rows(_stocks(spark, root))
     return sectors.sector_pe(sectors.with_sector(latest, _feeds(spark, root).sector_map))
 
 
 def sector_breadth(spark: SparkSession, root: str) -> DataFrame:
+    """Per day and sector, share of universe stocks above their 50 and 200-row averages."""
     rows = _stocks(spark, root).select("date", "symbol", "close_price", "ma_50", "ma_200")
     return sectors.sector_breadth(sectors.with_sector(rows, _feeds(spark, root).sector_map))
 
 
 def volume_trend(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
+    """Each stock's traded quantity against its own ``n``-row average."""
     return stocks.volume_trend(_inputs(spark, root).stock_bars, n)
 
 
 def return_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, approximate quartiles and 95th percentile of stock returns."""
     return stocks.return_quantiles(stocks.daily_returns(_inputs(spark, root).stock_bars))
 
 
@@ -441,10 +502,12 @@ def build_then_update(spark: SparkSession, root: str, cutoff: dt.datetime | str
 
 
 def daily_update(spark: SparkSession, root: str, cutoff: dt.datetime | str = DEFAULT_CUTOFF) -> DataFrame:
+    """Stock table after applying the lines landed from ``cutoff`` on to a build of the earlier ones."""
     return build_then_update(spark, root, cutoff).read("stocks_data")
 
 
 def upsert_indices(spark: SparkSession, root: str, cutoff: dt.datetime | str = DEFAULT_CUTOFF) -> DataFrame:
+    """Index table after upserting the lines landed from ``cutoff`` on, averages recomputed."""
     _, before, after = _split(spark, root, cutoff)
     stored = idx.index_table(prices.index_bars(before))
     out = update.upsert_indices(stored, prices.index_bars(after))
@@ -452,6 +515,7 @@ def upsert_indices(spark: SparkSession, root: str, cutoff: dt.datetime | str = D
 
 
 def upsert_index_returns(spark: SparkSession, root: str, cutoff: dt.datetime | str = DEFAULT_CUTOFF) -> DataFrame:
+    """Return matrix after replacing each incoming date's whole row."""
     _, before, after = _split(spark, root, cutoff)
 
     def wide(lines: DataFrame) -> DataFrame:
