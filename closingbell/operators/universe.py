@@ -44,8 +44,14 @@ def global_rank(df: DataFrame, order: Sequence[Column], out: str = "rank") -> Da
 
     Rows are range-partitioned on the order, numbered inside each range, and
     offset by the sizes of the ranges before it (one small row per range).
+    The ranged rows are checkpointed first, which also cuts the lineage.
     """
-    ranged = df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
+    from closingbell.session import shared_root
+
+    # The range assignment comes from sampling, so both branches below must
+    # read one materialised copy: a reliable checkpoint in the shared folder.
+    shared_root(df.sparkSession)
+    ranged = df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()).checkpoint()
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
