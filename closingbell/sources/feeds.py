@@ -7,9 +7,9 @@ feed history), and the exchange's own CSV files in a landing folder.
 
 from __future__ import annotations
 
-import os
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -90,10 +90,10 @@ class FeedTables:
     @cached_property
     def pe_report(self) -> DataFrame:
         """P/E lines; an absent feed reads as empty, so every joined P/E is null."""
-        p = self.path("pe_report")
-        if p.startswith("/") and not os.path.exists(p):
+        try:
+            return self._read("pe_report")
+        except AnalysisException:
             return self.spark.createDataFrame([], PE_SCHEMA)
-        return self._read("pe_report")
 
     @cached_property
     def movers_report(self) -> DataFrame:

@@ -163,3 +163,12 @@ def test_export_csv_round_trip(spark, root):
 def test_breadth_above_never_exceeds_eligible(spark, root):
     out = stocks.breadth(jobs._stocks(spark, root), (20,))
     assert out.filter(F.col("above") > F.col("eligible")).count() == 0
+
+
+def test_missing_pe_feed_gives_null_pe(spark, root, tmp_path):
+    for name in ("day_prices", "mcap_report", "movers_report", "breakout_report"):
+        os.symlink(os.path.join(root, f"{name}.parquet"), tmp_path / f"{name}.parquet")
+    assert jobs.pe_lookup(spark, str(tmp_path)).count() == 0
+    stocks_data = jobs.full_build(spark, str(tmp_path))
+    assert stocks_data.count() > 0
+    assert stocks_data.filter("adjusted_pe is not null").count() == 0
