@@ -1,4 +1,7 @@
-"""Hand-computed cases for the operators, on small rows built here (odd rows included)."""
+"""Hand-computed cases for the operators, on small rows built here (odd rows included).
+
+All symbols, names, file names and prices below are made up for the tests.
+"""
 
 from __future__ import annotations
 
