@@ -65,6 +65,34 @@ def map_texts(
     return rows.mapInArrow(run, f"key {key_type}, {schema}").withColumnRenamed("key", key)
 
 
+def expand_texts(
+    documents: DataFrame,
+    find: Callable[[str | None], list[tuple]],
+    schema: str,
+    key: str = "doc_id",
+    text: str = "text",
+) -> DataFrame:
+    """One output row per tuple that `find` returns for a text: the document's key, then the tuple."""
+    rows = documents.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
+    key_type = rows.schema["key"].dataType.simpleString()
+    fields = [part.split() for part in schema.split(",")]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [(row, *item) for row, value in enumerate(batch.column(1)) for item in find(value.as_py())]
+            if found:
+                origin, *columns = zip(*found)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch.column(0).take(pa.array(origin, pa.int64())),
+                        *(pa.array(column, ARROW_TYPES[kind]) for column, (_, kind) in zip(columns, fields)),
+                    ],
+                    names=["key", *(name for name, _ in fields)],
+                )
+
+    return rows.mapInArrow(run, f"key {key_type}, {schema}").withColumnRenamed("key", key)
+
+
 ARROW_TYPES = {
     "long": pa.int64(),
     "int": pa.int32(),
@@ -73,3 +101,28 @@ ARROW_TYPES = {
     "boolean": pa.bool_(),
     "binary": pa.binary(),
 }
+
+
+def filter_texts(documents: DataFrame, keep: Callable[[str | None], bool], text: str = "text") -> DataFrame:
+    """The rows whose text passes `keep`, with all their columns."""
+    column = documents.columns.index(text)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([keep(value.as_py()) for value in batch.column(column)], pa.bool_()))
+
+    return documents.mapInArrow(run, documents.schema)
+
+
+def rewrite_texts(documents: DataFrame, change: Callable[[str], str], text: str = "text") -> DataFrame:
+    """All rows with `change` applied to their text; null texts and other columns stay."""
+    column = documents.columns.index(text)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = (value.as_py() for value in batch.column(column))
+            changed = pa.array([None if value is None else change(value) for value in values], pa.string())
+            columns = [changed if i == column else batch.column(i) for i in range(batch.num_columns)]
+            yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names)
+
+    return documents.mapInArrow(run, documents.schema)
