@@ -46,8 +46,8 @@ def map_texts(
     time within Arrow batches, so memory is bounded by a batch. Only the two
     named columns are read; any others may have any name.
     """
-    rows = documents.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
-    key_type = rows.schema["key"].dataType.simpleString()
+    rows = documents.select(F.col(key), F.col(text).cast("string").alias("text"))
+    key_type = rows.schema[key].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -56,13 +56,13 @@ def map_texts(
             columns = zip(*(measure(value.as_py()) for value in batch.column(1)))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), *(pa.array(column, kind) for column, kind in zip(columns, kinds))],
-                names=["key", *names],
+                names=[key, *names],
             )
 
     fields = [part.split() for part in schema.split(",")]
     names = [name for name, _ in fields]
     kinds = [ARROW_TYPES[kind] for _, kind in fields]
-    return rows.mapInArrow(run, f"key {key_type}, {schema}").withColumnRenamed("key", key)
+    return rows.mapInArrow(run, f"{key} {key_type}, {schema}")
 
 
 def expand_texts(
@@ -73,8 +73,8 @@ def expand_texts(
     text: str = "text",
 ) -> DataFrame:
     """One output row per tuple that `find` returns for a text: the document's key, then the tuple."""
-    rows = documents.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
-    key_type = rows.schema["key"].dataType.simpleString()
+    rows = documents.select(F.col(key), F.col(text).cast("string").alias("text"))
+    key_type = rows.schema[key].dataType.simpleString()
     fields = [part.split() for part in schema.split(",")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,10 +87,10 @@ def expand_texts(
                         batch.column(0).take(pa.array(origin, pa.int64())),
                         *(pa.array(column, ARROW_TYPES[kind]) for column, (_, kind) in zip(columns, fields)),
                     ],
-                    names=["key", *(name for name, _ in fields)],
+                    names=[key, *(name for name, _ in fields)],
                 )
 
-    return rows.mapInArrow(run, f"key {key_type}, {schema}").withColumnRenamed("key", key)
+    return rows.mapInArrow(run, f"{key} {key_type}, {schema}")
 
 
 ARROW_TYPES = {
