@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closingbell.llm.factorization import FactorisationMachine, slot, train
-from closingbell.llm.text import fold_remainder, lower_words, map_texts
+from closingbell.llm.text import filter_texts, fold_remainder, lower_words, map_texts
 
 #: Characters stripped from both ends of a word before it becomes a term.
 PUNCTUATION = b".,;:!?\"'()[]{}<>|*#$%&-_/\\"
@@ -72,6 +72,14 @@ def score_toxicity(
     )
 
 
+def drop_toxic(
+    documents: DataFrame, labels: DataFrame, threshold: float = 0.5, sample_rows: int = 12_000
+) -> DataFrame:
+    """The documents that score below `threshold`, with all their columns."""
+    score = scorer(train(documents, labels, "toxic", terms, sample_rows))
+    return filter_texts(documents, lambda text: score(text)[0] < threshold)
+
+
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Toxicity of every document of the corpus."""
     return score_toxicity(
