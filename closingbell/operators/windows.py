@@ -18,6 +18,8 @@ from pyspark.sql import types as T
 # Prices are summed as integers of millionths: exact for values with up to six
 # decimals, so a flat window averages to exactly its close.
 _SCALE = 1_000_000
+# Up to this many units a value is summed exactly; 2,000 such values fit 64 bits.
+_EXACT = 4e15
 
 
 def _windowed_means(
@@ -27,25 +29,30 @@ def _windowed_means(
 
     Values are summed as exact integers (after multiplying by ``scale``), so
     the difference of running sums is exact and each row costs O(1) per
-    window instead of re-adding n values.  A mean is kept only when all n
-    rows exist and none is null.
+    window instead of re-adding n values.  Values too large for exact integers
+    are summed apart, as doubles.  A mean is kept only when all n rows exist and
+    none is null.
     """
     ordered = Window.partitionBy(*key).orderBy(order)
     running = ordered.rowsBetween(Window.unboundedPreceding, 0)
-    units = F.floor(F.col(value) * F.lit(scale) + F.lit(0.5)) if scale != 1.0 else F.col(value).cast("bigint")
+    large = F.abs(F.col(value)) > F.lit(_EXACT / scale)
+    whole = F.when(~large, F.col(value))
+    units = F.floor(whole * F.lit(scale) + F.lit(0.5)) if scale != 1.0 else whole.cast("bigint")
     staged = df.select(
         "*",
         F.sum(F.coalesce(units, F.lit(0))).over(running).alias("_cum"),
+        F.sum(F.when(large, F.col(value).cast("double")).otherwise(0.0)).over(running).alias("_big"),
         F.count(F.col(value)).over(running).alias("_cnt"),
         F.row_number().over(ordered).alias("_rn"),
     )
     outs = []
     for n in windows:
         total = F.col("_cum") - F.coalesce(F.lag("_cum", n).over(ordered), F.lit(0))
+        big = F.col("_big") - F.coalesce(F.lag("_big", n).over(ordered), F.lit(0.0))
         present = F.col("_cnt") - F.coalesce(F.lag("_cnt", n).over(ordered), F.lit(0))
         full = (F.col("_rn") >= n) & (present == n)
-        outs.append(F.when(full, total.cast("double") / F.lit(float(n) * scale)).alias(f"{prefix}{n}"))
-    return staged.select("*", *outs).drop("_cum", "_cnt", "_rn")
+        outs.append(F.when(full, total.cast("double") / F.lit(float(n) * scale) + big / n).alias(f"{prefix}{n}"))
+    return staged.select("*", *outs).drop("_cum", "_big", "_cnt", "_rn")
 
 
 def moving_averages(

@@ -50,6 +50,12 @@ def apply_incrementally(wh: Warehouse, incoming_bars: DataFrame, pe: DataFrame,
     parts = wh.part_paths("stocks_data")
     recomputed = touched_rows(stored, incoming_bars, pe, mcap, cfg)
     month = F.date_format("date", "yyyy-MM")
+    if "" in parts:
+        # The table is stored as one part, so no month can be kept apart: write all of them anew.
+        untouched = stored.join(recomputed.select("symbol").distinct(), "symbol", "left_anti")
+        columns = stocks.STOCK_TABLE_COLUMNS
+        rewrite = recomputed.select(*columns).unionByName(untouched.select(*columns))
+        return wh.publish({"stocks_data": rewrite}, month_parts=["stocks_data"])
     touched_months = recomputed.filter("_touched").select(month.alias("month")).distinct()
     # Rows of the touched months: recomputed ones for symbols that changed, stored ones for the rest.
     fresh = recomputed.drop("_touched").withColumn("month", month).join(

@@ -46,9 +46,10 @@ def _date(value: str | dt.date | None) -> Column | None:
 
 
 def _ts(value: dt.datetime | str) -> Column:
-    if isinstance(value, dt.datetime):
-        value = value.astimezone(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
-    return F.to_timestamp(F.lit(str(value)))
+    """A point in time; values without a time zone are UTC, whatever the session's zone."""
+    if not isinstance(value, dt.datetime):
+        value = dt.datetime.fromisoformat(str(value))
+    return F.lit(value if value.tzinfo else value.replace(tzinfo=dt.timezone.utc))
 
 
 # --- ingest -----------------------------------------------------------------

@@ -92,7 +92,9 @@ class FeedTables:
         """P/E lines; an absent feed reads as empty, so every joined P/E is null."""
         try:
             return self._read("pe_report")
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], PE_SCHEMA)
 
     @cached_property

@@ -17,6 +17,7 @@ import time
 import uuid
 from collections.abc import Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -134,8 +135,10 @@ class Warehouse:
         """Month folders just written under ``base`` (reads directory metadata only)."""
         try:
             rows = self.spark.read.parquet(base).select("month").distinct().collect()
-        except Exception:  # nothing was written
-            return {}
+        except AnalysisException as error:
+            if error.getCondition() in ("UNABLE_TO_INFER_SCHEMA", "PATH_NOT_FOUND"):  # nothing was written
+                return {}
+            raise
         months = sorted(str(r[0]) for r in rows if r[0] is not None)
         return {m: f"{base}/month={m}" for m in months}
 

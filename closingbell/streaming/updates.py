@@ -28,13 +28,21 @@ def landed_lines(spark: SparkSession, landing: str, fmt: str = "parquet",
     """Raw price lines of files landing in ``landing``, oldest file first.
 
     ``parquet`` landings carry ``file_name`` and ``landed_at`` in the rows;
-    for ``csv`` landings they come from the file's name and modification time.
+    for ``csv`` landings they come from the file's name and modification time,
+    only price files are read, and a header in another order stops the stream.
+    Files are read whatever their age.
     """
-    reader = spark.readStream.option("maxFileAge", "3650d")
+    reader = spark.readStream.option("maxFileAge", "365000d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if fmt == "csv":
-        df = reader.schema(PRICE_CSV_SCHEMA).option("header", True).csv(landing)
+        df = (
+            reader.schema(PRICE_CSV_SCHEMA)
+            .option("header", True)
+            .option("enforceSchema", False)
+            .option("pathGlobFilter", "[Pp][Dd]*.csv")
+            .csv(landing)
+        )
         return df.select(
             F.col("_metadata.file_name").alias("file_name"),
             F.col("_metadata.file_modification_time").alias("landed_at"),

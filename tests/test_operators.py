@@ -38,6 +38,16 @@ def test_flat_window_average_equals_the_close(spark):
     assert stocks.breadth(moving_averages(df, "symbol", [20]), [20]).agg(F.sum("above")).first()[0] == 0
 
 
+def test_huge_closes_stay_apart_from_other_symbols(spark):
+    closes = {"A": [10.25] * 4, "B": [1e13, 2e13, 3.0, 3.0], "C": [1e300] * 2 + [5.0, 5.0]}
+    rows = [Row(symbol=s, date=dt.date(2025, 1, i + 1), close_price=c) for s, v in closes.items() for i, c in enumerate(v)]
+    out = moving_averages(spark.createDataFrame(rows), "symbol", [2]).orderBy("symbol", "date").collect()
+    means = {s: [row["ma_2"] for row in out if row["symbol"] == s] for s in closes}
+    assert means["A"] == [None, 10.25, 10.25, 10.25]
+    assert means["B"] == [None, 1.5e13, 1.00000000000015e13, 3.0]
+    assert means["C"] == [None, 1e300, 5e299, 5.0]
+
+
 def test_ema_recursion_skips_missing_closes(spark):
     rows = [(D(2026, 1, 1), "A", 1.0), (D(2026, 1, 2), "A", 2.0), (D(2026, 1, 3), "A", None),
             (D(2026, 1, 4), "A", 3.0), (D(2026, 1, 5), "A", 4.0), (D(2026, 1, 1), "B", 5.0)]
