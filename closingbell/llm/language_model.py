@@ -33,7 +33,7 @@ FEATURES = 4
 MIX = np.uint64(0x9E3779B97F4A7C15)
 #: Tokens scored or trained on at a time, and tokens that share one vocabulary table.
 BATCH = 16_384
-CHUNK = 1_000_000
+CHUNK = 2_500_000
 
 
 def read_tokens(text: str | None) -> tuple[np.ndarray, np.ndarray]:
@@ -77,6 +77,18 @@ def class_chances(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return scores
 
 
+def pack_ids(ids: np.ndarray) -> bytes:
+    """Word numbers as compressed planes of their low, middle and high bytes, after their count."""
+    planes = ids.astype("<u4").view(np.uint8).reshape(-1, 4).T
+    return len(ids).to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def unpack_ids(packed: bytes) -> np.ndarray:
+    count = int.from_bytes(packed[:8], "little")
+    planes = np.frombuffer(pa.decompress(packed[8:], 4 * count, "zstd", asbytes=True), np.uint8)
+    return planes.reshape(4, -1).T.copy().view("<u4").ravel()
+
+
 @dataclass
 class Vocabulary:
     """Corpus totals of the training texts: tokens, distinct words, and the same per class."""
@@ -105,16 +117,21 @@ def encode(documents: DataFrame) -> DataFrame:
         endings = np.concatenate([endings for *_, (_, endings) in texts])
         sizes = [len(hashes) for *_, (hashes, _) in texts]
         learnt = np.repeat([not held for _, held, _ in texts], sizes)
-        words, first, ids = np.unique(hashes, return_index=True, return_inverse=True)
+        words, first, ids, uses = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
+        # Frequent words get small numbers, which compress best.
+        order = np.argsort(-uses, kind="stable")
+        number = np.empty(len(words), np.uint32)
+        number[order] = np.arange(len(words), dtype=np.uint32)
+        words, first, ids = words[order], first[order], number[ids]
         counts = np.bincount(ids[learnt], minlength=len(words))
-        parts = np.split(ids.astype(np.int32), np.cumsum(sizes)[:-1])
+        parts = np.split(ids, np.cumsum(sizes)[:-1])
         empty = [None] * len(texts)
         return pa.RecordBatch.from_arrays(
             [
                 pa.array([name] * (len(texts) + 1)),
                 pa.array([key for key, *_ in texts] + [None], key_type),
                 pa.array([held for _, held, _ in texts] + [None], pa.bool_()),
-                pa.array([part.tobytes() for part in parts] + [None], pa.binary()),
+                pa.array([pack_ids(part) for part in parts] + [None], pa.binary()),
                 pa.array(empty + [words.view(np.int64)], pa.list_(pa.int64())),
                 pa.array(empty + [endings[first].astype(np.int32)], pa.list_(pa.int32())),
                 pa.array(empty + [counts], pa.list_(pa.int64())),
@@ -158,9 +175,9 @@ def descend(weights: np.ndarray, seen: np.ndarray, used: np.ndarray, rows: np.nd
     """One adaptive gradient step on a batch of tokens, in place."""
     error = class_chances(weights, rows)
     error[np.arange(len(truth)), truth] -= 1
-    bias = np.full((1, len(truth)), len(weights) - 1)
-    for row in np.concatenate([rows, bias]):
-        order = np.argsort(row, kind="stable")
+    for row in (*rows, np.full(len(truth), len(weights) - 1)):
+        # Rows of one feature fit 16 bits, which sort in linear time.
+        order = np.argsort((row % SLOTS).astype(np.uint16), kind="stable")
         ordered = row[order]
         first = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
         touched = ordered[first]
@@ -233,6 +250,19 @@ def train_weights(documents: DataFrame, vocabulary: Vocabulary, rounds: int = 3,
     return weights
 
 
+def batches(packed: pa.ChunkedArray) -> Iterator[list[np.ndarray]]:
+    """Texts as word numbers, in lists of at least BATCH tokens; the last may have fewer."""
+    parts, size = [], 0
+    for value in packed:
+        parts.append(unpack_ids(value.as_py()))
+        size += len(parts[-1])
+        if size >= BATCH:
+            yield parts
+            parts, size = [], 0
+    if parts:
+        yield parts
+
+
 def score_chunks(texts: DataFrame, counts: DataFrame, vocabulary: Vocabulary, weights: np.ndarray) -> DataFrame:
     """Scores of encoded texts, chunk by chunk, with the corpus counts of the chunk's words."""
     kind = texts.schema["doc_id"].dataType.simpleString()
@@ -245,32 +275,28 @@ def score_chunks(texts: DataFrame, counts: DataFrame, vocabulary: Vocabulary, we
         hashes, classes = hashes.view(np.uint64), vocabulary.class_of[endings]
         base = np.log10((count + 0.5) / floor)
         inner = np.log10((count + 0.5) / class_floor[classes])
-        parts = [np.frombuffer(part.as_py(), np.int32) for part in left.column("ids")]
+        results = [score_batch(hashes, classes, count, base, inner, part) for part in batches(left.column("ids"))]
+        columns = [np.concatenate(column) for column in zip(*results)] or [[]] * 4
+        return pa.table(
+            [left.column("doc_id"), left.column("held_out"), *(pa.array(c, t) for c, t in zip(columns, measures))],
+            names=["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"],
+        )
+
+    def score_batch(hashes, classes, count, base, inner, parts: list[np.ndarray]) -> tuple[np.ndarray, ...]:
         sizes = np.array([len(part) for part in parts], np.int64)
         starts = np.cumsum(sizes) - sizes
-        ids = np.concatenate([np.empty(0, np.int32), *parts])
-        if not len(ids):
-            return pa.table({name: pa.array([], field) for name, field in zip(names, types(left))})
-        token_classes = classes[ids]
-        rows = history(hashes[ids], token_classes, starts)
+        ids = np.concatenate(parts)
+        truths = classes[ids]
+        rows = history(hashes[ids], truths, starts)
         outer = np.empty(len(ids))
         for at in range(0, len(ids), BATCH):
-            truth = token_classes[at : at + BATCH]
+            truth = truths[at : at + BATCH]
             outer[at : at + BATCH] = class_chances(weights, rows[:, at : at + BATCH])[np.arange(len(truth)), truth]
         total = np.log10(np.maximum(outer, 1e-30)) + inner[ids]
-        return pa.table(
-            [
-                left.column("doc_id"), left.column("held_out"), sizes,
-                np.add.reduceat((count[ids] > 0).astype(np.int64), starts),
-                np.add.reduceat(base[ids], starts), np.add.reduceat(total, starts),
-            ],
-            names=names,
-        )
-
-    def types(left: pa.Table) -> list[pa.DataType]:
-        return [left.schema.field("doc_id").type, pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
+        known = (count[ids] > 0).astype(np.int64)
+        return (sizes, *(np.add.reduceat(values, starts) for values in (known, base[ids], total)))
 
-    names = ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"]
+    measures = [pa.int64(), pa.int64(), pa.float64(), pa.float64()]
     return texts.groupBy("chunk").cogroup(counts.groupBy("chunk")).applyInArrow(
         score, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, base_score double, score double"
     )
