@@ -1,8 +1,9 @@
 """Near-duplicate groups: an n-gram Jaccard join by T-occurrence search.
 
 Texts link when their sets of five-word shingles have a Jaccard similarity of at
-least 75%. Two such sets share at least one of each other's rarest shingles (the
-prefix), so texts meet in blocks by prefix shingle. In a block, inverted lists
+least 75%. Two such sets share several of each other's rarest shingles (the
+prefix), so texts that share too few with any other are set aside, and the rest
+meet in blocks by prefix shingle. In a block, inverted lists
 are searched for the sets that occur often enough (T times) on a query's lists:
 the short lists are merged, the few longest are only probed by binary search for
 the candidates left (DivideSkip).
@@ -19,7 +20,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -29,6 +30,8 @@ from closingbell.session import work_dir
 
 SHINGLE = 5
 PERCENT = 75
+#: Share of its shingles that a text must have in common with others within the prefix.
+PREFIX_PERCENT = 12
 MIX = np.uint64(0x9E3779B97F4A7C15)
 #: Most shingles that one search task indexes, unless a single text has more.
 PART_SHINGLES = 500_000
@@ -60,7 +63,10 @@ def signature(values: np.ndarray) -> int:
 
 
 def prefix(values: np.ndarray, length: np.ndarray, common: np.ndarray) -> np.ndarray:
-    """The shingles of which a similar set must share at least one.
+    """The first shingles in a common order, of which a similar set shares at least 12% of the smaller size.
+
+    With d shingles missing from the other set at most, the first d + k hold k
+    common ones.
 
     Any order common to all texts is exact. Shingles found in many texts come
     last and long ones first, since long words seldom meet by chance.
@@ -68,7 +74,8 @@ def prefix(values: np.ndarray, length: np.ndarray, common: np.ndarray) -> np.nda
     size = len(values)
     last = np.isin(values, common, assume_unique=True) if len(common) else np.zeros(size, bool)
     order = np.lexsort((values, -length, last))
-    return values[order[: size - -(-PERCENT * size // 100) + 1]]
+    missing = size - -(-PERCENT * size // 100)
+    return values[order[: missing + -(-PREFIX_PERCENT * size // 100)]]
 
 
 def common_shingles(documents: DataFrame, sample_rows: int = 10_000, least: int = 8, most: int = 100_000) -> np.ndarray:
@@ -133,7 +140,7 @@ def search_blocks(blocks: DataFrame, sets: DataFrame) -> DataFrame:
 
     def search(table: pa.Table) -> pa.Table:
         nodes = table.column("node").to_numpy()
-        linked = link_sets([np.frombuffer(value.as_py(), np.uint64) for value in table.column("shingles")])
+        linked = link_sets([value.values.to_numpy() for value in table.column("shingles")])
         moved = linked != np.arange(len(linked))
         return pa.table({"node": nodes[moved], "other": nodes[linked[moved]]})
 
@@ -173,39 +180,38 @@ def similar_groups(documents: DataFrame, work: str) -> DataFrame:
 
     named = keep(map_texts(documents, name_set, "n_shingles long, node long"), "named")
     common = common_shingles(documents)
-    shared = keep(shared_prefixes(documents, common), "shared")
+    shared = keep(shared_prefixes(documents, common).withColumn("component", F.col("node")), "shared-0")
+    for step in (1, 2):
+        shared = keep(with_partners(shared, least_in_prefix), f"shared-{step}")
 
     # First each text meets the others that have the same smallest shared shingle.
     marks = shared.select(F.pmod("node", F.lit(SLOTS)).cast("int").alias("slot")).distinct().toArrow()
     marked = np.zeros(SLOTS, bool)
     marked[marks.column("slot").to_numpy()] = True
-    sets = keep(expand_texts(documents, once(marked), "node long, shingles binary").drop("doc_id"), "sets")
+    sets = keep(expand_texts(documents, once(marked), "node long, shingles array<long>").drop("doc_id").dropDuplicates(["node"]), "sets")
     sizes = shared.groupBy("node").agg(F.min("key").alias("block"), F.first("size").alias("size"))
     pivots = sizes.groupBy("block").agg(F.min("node").alias("pivot"))
     first = sizes.join(pivots, "block").withColumn("everywhere", F.col("node") == F.col("pivot"))
     links = keep(search_blocks(spread(first), sets), "links-1")
     groups = connected_components(links, f"{work}/groups-1")
 
-    # Then those that share a shingle but are not yet known to be connected.
-    grouped = shared.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    per_group = grouped.groupBy("key", "component").agg(
-        F.count("*").alias("rows"), F.sum(F.xxhash64("node").cast("decimal(20,0)")).alias("members")
-    )
-    open_keys = (
-        per_group.groupBy("key")
-        .agg(
-            F.max_by("component", F.struct("rows", "component")).alias("largest"),
-            F.sum("rows").alias("rows"), F.sum("members").alias("members"), F.count("*").alias("groups"),
-        )
-        .where("groups > 1")
-        .groupBy("rows", "members")
-        .agg(F.min(F.struct("key", "largest")).alias("chosen"))
-        .select("chosen.*")
+    # Then those that share enough shingles with texts they are not yet known to be connected to:
+    # first by their prefixes, then by their whole sets.
+    rest = shared.drop("component").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    rest = keep(with_partners(rest, least_in_prefix), "rest-1")
+    rest = sets.select("node", F.explode("shingles").alias("key")).join(
+        rest.select("node", "size", "component").distinct(), "node"
     )
-    rest = grouped.join(open_keys, "key").select(
-        F.col("key").alias("block"), "node", "size", (F.col("component") != F.col("largest")).alias("everywhere")
+    for step in (2, 3):
+        rest = keep(with_partners(rest, least_in_all), f"rest-{step}")
+    pivots = rest.groupBy("key").agg(F.min("node").alias("pivot"))
+    blocks = connected_components(rest.join(pivots, "key").select("node", "pivot"), f"{work}/blocks")
+    members = rest.select("node", "size", "component").distinct().join(blocks.toDF("node", "block"), "node")
+    largest = members.groupBy("block", "component").count().groupBy("block").agg(
+        F.max_by("component", F.struct("count", "component")).alias("largest")
     )
-    more = keep(search_blocks(spread(keep(rest, "rest")), sets), "links-2")
+    second = members.join(largest, "block").withColumn("everywhere", F.col("component") != F.col("largest"))
+    more = keep(search_blocks(spread(second), sets), "links-2")
     groups = connected_components(links.union(more), f"{work}/groups-2")
 
     texts = named.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first"))
@@ -237,11 +243,33 @@ def shared_prefixes(documents: DataFrame, common: np.ndarray) -> DataFrame:
     return listed.withColumn("several", several).where("several").drop("several").distinct()
 
 
-def once(marked: np.ndarray) -> Callable[[str | None], list[tuple[int, bytes]]]:
+def least_in_all(size: Column) -> Column:
+    """How many shingles of a text with `size` a similar text has at least."""
+    return F.ceil(size * PERCENT / 100)
+
+
+def least_in_prefix(size: Column) -> Column:
+    """How many of them lie in both prefixes; the similar text may be the smaller one."""
+    return F.ceil(least_in_all(size) * PREFIX_PERCENT / 100)
+
+
+def with_partners(shared: DataFrame, least: Callable[[Column], Column]) -> DataFrame:
+    """The rows (key, node, size, component) that can still lead to a similar text of another component.
+
+    Such a text shares at least `least` of the listed shingles, so texts with
+    fewer that other components have too are dropped.
+    """
+    several = shared.groupBy("key").agg((F.min("component") != F.max("component")).alias("several"))
+    left = shared.join(several.where("several").select("key"), "key", "left_semi")
+    enough = left.groupBy("node").agg((F.count("*") >= least(F.first("size"))).alias("enough"))
+    return left.join(enough.where("enough").select("node"), "node", "left_semi")
+
+
+def once(marked: np.ndarray) -> Callable[[str | None], list[tuple[int, np.ndarray]]]:
     """The set of a text if its slot is marked, skipping copies already seen by the task."""
     seen: set[int] = set()
 
-    def find(text: str | None) -> list[tuple[int, bytes]]:
+    def find(text: str | None) -> list[tuple[int, np.ndarray]]:
         values, _ = shingles(text)
         node = signature(values)
         if not len(values) or not marked[node % SLOTS] or node in seen:
@@ -249,7 +277,7 @@ def once(marked: np.ndarray) -> Callable[[str | None], list[tuple[int, bytes]]]:
         if len(seen) > 1_000_000:
             seen.clear()
         seen.add(node)
-        return [(node, values.tobytes())]
+        return [(node, values.view(np.int64))]
 
     return find
 

@@ -78,7 +78,7 @@ def expand_texts(
     fields = [part.split() for part in schema.split(",")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(at, 256) for whole in batches for at in range(0, whole.num_rows, 256)):
             found = [(row, *item) for row, value in enumerate(batch.column(1)) for item in find(value.as_py())]
             if found:
                 origin, *columns = zip(*found)
@@ -100,6 +100,7 @@ ARROW_TYPES = {
     "string": pa.string(),
     "boolean": pa.bool_(),
     "binary": pa.binary(),
+    "array<long>": pa.list_(pa.int64()),
 }
 
 
