@@ -179,3 +179,39 @@ def drawdowns(bars: DataFrame, key: str = "security") -> DataFrame:
         "drawdown",
         F.when(F.col("close_price").isNotNull(), safe_ratio(F.col("close_price"), F.col("peak_close")) - F.lit(1.0)),
     )
+
+
+def return_correlations(returns: DataFrame, sessions: int = 60) -> DataFrame:
+    """Per pair of indices and date, Pearson's correlation of their last ``sessions`` common returns.
+
+    The pairs are bounded by the number of tracked indices.  The correlation is
+    null before that many common sessions and when either index did not vary.
+    """
+    valid = returns.filter(F.col("pct_change").isNotNull())
+    first = valid.select("date", F.col("security").alias("index_a"), F.col("pct_change").alias("_a"))
+    second = valid.select("date", F.col("security").alias("index_b"), F.col("pct_change").alias("_b"))
+    pairs = first.join(second, "date").filter(F.col("index_a") < F.col("index_b"))
+    last = Window.partitionBy("index_a", "index_b").orderBy("date").rowsBetween(1 - sessions, 0)
+    varies = (F.min("_a").over(last) < F.max("_a").over(last)) & (F.min("_b").over(last) < F.max("_b").over(last))
+    spread = F.stddev_pop("_a").over(last) * F.stddev_pop("_b").over(last)
+    known = (F.count("*").over(last) == sessions) & varies
+    return pairs.select(
+        "date", "index_a", "index_b",
+        F.when(known, safe_ratio(F.covar_pop("_a", "_b").over(last), spread)).alias("correlation"),
+    )
+
+
+def sector_rotation(index_bars: DataFrame, cfg: MarketConfig = DEFAULT) -> DataFrame:
+    """Per week, each sector's rank by one-month return and the places it climbed since the week before."""
+    returns = index_trailing_returns(index_bars).filter(F.col("security").isin(*cfg.sector_indices))
+    weekly = returns.groupBy(F.date_trunc("week", "date").cast("date").alias("week_start"), "security").agg(
+        F.max(F.struct("date", "ret_1m")).alias("_last")
+    )
+    by_return = Window.partitionBy("week_start").orderBy(F.desc_nulls_last("_last.ret_1m"))
+    ranked = weekly.select(
+        "week_start", "security", "_last.date", "_last.ret_1m",
+        F.when(F.col("_last.ret_1m").isNotNull(), F.rank().over(by_return)).alias("rank"),
+    )
+    weeks = Window.partitionBy("security").orderBy("week_start")
+    follows = F.lag("week_start").over(weeks) == F.date_sub("week_start", 7)
+    return ranked.withColumn("rank_change", F.when(follows, F.lag("rank").over(weeks) - F.col("rank")))

@@ -91,6 +91,7 @@ def parse_lines(raw: DataFrame) -> DataFrame:
         clean_key("symbol").alias("symbol"),
         clean_key("security").alias("security"),
         clean_key("ind_sec").alias("ind_sec"),
+        clean_key("corp_ind").alias("corp_ind"),
         *[parse_double_raw(c).alias(c) for c in VALUE_COLUMNS],
         parse_long("net_trdqty").alias("net_trdqty"),
     )
@@ -100,7 +101,7 @@ def parse_lines(raw: DataFrame) -> DataFrame:
     dated = checked.join(F.broadcast(file_dates(raw)), "file_name", "left")
     return dated.select(
         "file_name", "landed_at", "session_date", "year_digits", "series", "symbol", "security", "ind_sec",
-        *VALUE_COLUMNS, "net_trdqty",
+        "corp_ind", *VALUE_COLUMNS, "net_trdqty",
     )
 
 
@@ -237,6 +238,15 @@ def index_bars(raw: DataFrame, cfg: MarketConfig = DEFAULT) -> DataFrame:
     return index_bars_from_parsed(parse_lines(raw), cfg)
 
 
+def flagged_stock_bars(raw: DataFrame, cfg: MarketConfig = DEFAULT) -> DataFrame:
+    """Closes of the stock bars, with the corporate-action mark of the line each comes from."""
+    lines = stock_lines(parse_lines(raw), cfg).withColumnRenamed("session_date", "date")
+    content = [c for c in STOCK_BAR_COLUMNS if c not in ("date", "symbol")]
+    return resolve_latest(lines, ["symbol", "date"], [*content, "corp_ind"], cluster="symbol").select(
+        "date", "symbol", "prev_cl_pr", "close_price", "corp_ind"
+    )
+
+
 def price_bars(raw: DataFrame, cfg: MarketConfig = DEFAULT) -> DataFrame:
     """Stock and index bars in one typed table, keyed by (kind, date, key)."""
     return price_bars_from_parsed(parse_lines(raw), cfg)
@@ -262,24 +272,18 @@ def one_day_lines(raw: DataFrame, day: Column | None = None) -> DataFrame:
 
     The four-digit-year file is chosen when any line of the day has one, else
     the two-digit file; within the chosen name only its latest delivery is
-    kept.  ``day`` defaults to the latest session date.
+    kept.  ``day`` defaults to the latest session date.  The file is chosen from
+    names and landing times alone, so only its own lines are parsed.
     """
-    parsed = parse_lines(raw).filter(F.col("session_date").isNotNull())
-    if day is None:
-        target = parsed.agg(F.max("session_date").alias("_day"))
-    else:
-        target = parsed.sparkSession.range(1).select(day.cast("date").alias("_day"))
-    lines = parsed.join(F.broadcast(target), F.col("session_date") == F.col("_day"), "left_semi")
-    chosen = lines.groupBy("session_date").agg(F.max("year_digits").alias("_best_digits"))
-    # Latest delivery of the chosen name (the name with the largest year digits).
-    per_name = (
-        lines.groupBy("session_date", "file_name", "year_digits")
-        .agg(F.max("landed_at").alias("_latest"))
-    )
-    best = per_name.join(F.broadcast(chosen.select("session_date", "_best_digits")), "session_date").filter(
-        F.col("year_digits") == F.col("_best_digits")
-    )
-    keep = best.select("session_date", "file_name", F.col("_latest").alias("landed_at"))
-    return lines.join(F.broadcast(keep), ["session_date", "file_name", "landed_at"], "left_semi").select(
-        *PARSED_COLUMNS
+    names = raw.groupBy("file_name").agg(F.max("landed_at").alias("landed_at")).select(
+        "file_name",
+        "landed_at",
+        F.struct(
+            price_file_date("file_name").alias("date"), price_file_year_digits("file_name").alias("digits")
+        ).alias("_session"),
     )
+    names = names.filter(F.col("_session.date").isNotNull() if day is None else F.col("_session.date") == day)
+    best = names.agg(F.max("_session").alias("_best"))
+    chosen = names.join(F.broadcast(best), F.col("_session") == F.col("_best"), "left_semi")
+    lines = raw.join(F.broadcast(chosen), ["file_name", "landed_at"], "left_semi")
+    return parse_lines(lines).select(*PARSED_COLUMNS)

@@ -108,3 +108,41 @@ def computed_breakouts(bars: DataFrame, breakouts: DataFrame) -> DataFrame:
         "date", "symbol", "security", "new_status", "new", "previous",
         F.coalesce("reported", F.lit(False)).alias("reported"),
     )
+
+
+def with_symbols(movers: DataFrame, breakouts: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Every report line with the symbol whose price line agrees with it in day, name and prices.
+
+    Companies can share a name, so ``candidates`` counts the symbols that agree
+    and ``symbol`` is set only when there is one.
+    """
+    lines = parsed.filter(F.col("symbol").isNotNull())
+
+    def link(report: DataFrame, priced: DataFrame, keys: list[str]) -> DataFrame:
+        found = priced.select(*keys, "symbol").distinct().groupBy(*keys).agg(
+            F.count("*").alias("candidates"), F.min("symbol").alias("symbol")
+        )
+        return report.join(found, keys, "left").select(
+            "report", "report_date", "flag", "security", "price", "previous",
+            F.coalesce("candidates", F.lit(0)).alias("candidates"),
+            F.when(F.col("candidates") == 1, F.col("symbol")).alias("symbol"),
+        )
+
+    day = F.col("session_date").alias("report_date")
+    closes = lines.select(
+        day, "security", "symbol", F.col("close_price").alias("price"), F.col("prev_cl_pr").alias("previous")
+    )
+    extremes = lines.select(day, "security", "symbol", F.lit("H").alias("flag"), F.col("high_price").alias("price")).union(
+        lines.select(day, "security", "symbol", F.lit("L"), "low_price")
+    )
+    moved = movers.select(
+        F.lit("movers").alias("report"), "report_date", F.col("gain_loss").alias("flag"), "security",
+        F.col("close_price").alias("price"), F.col("prev_cl_pr").alias("previous"),
+    )
+    broke = breakouts.select(
+        F.lit("breakouts").alias("report"), "report_date", F.col("new_status").alias("flag"), "security",
+        F.col("new").alias("price"), "previous",
+    )
+    return link(moved, closes, ["report_date", "security", "price", "previous"]).unionByName(
+        link(broke, extremes, ["report_date", "security", "flag", "price"])
+    )

@@ -70,3 +70,22 @@ def sector_breadth(stocks_with_sector: DataFrame) -> DataFrame:
         "eligible_50", safe_ratio(F.col("_above_50"), F.col("eligible_50")).alias("share_50"),
         "eligible_200", safe_ratio(F.col("_above_200"), F.col("eligible_200")).alias("share_200"),
     )
+
+
+def contributions(bars: DataFrame, sector_map: DataFrame, index_returns: DataFrame) -> DataFrame:
+    """How much each stock moved its sector, weighted by the market cap known before the day.
+
+    ``bars`` holds date, symbol, pct_change and the ``mcap`` in force on the date.
+    The sector index's own return stands beside the sum of the contributions.
+    """
+    before = F.lag("mcap").over(Window.partitionBy("symbol").orderBy("date"))
+    rows = with_sector(bars.select("date", "symbol", "pct_change", before.alias("_cap")), sector_map)
+    rows = rows.filter(F.col("sector").isNotNull() & F.col("pct_change").isNotNull() & (F.col("_cap") > 0))
+    sector = Window.partitionBy("date", "sector")
+    weighted = rows.withColumn("weight", F.col("_cap") / F.sum("_cap").over(sector)).withColumn(
+        "contribution", F.col("weight") * F.col("pct_change")
+    )
+    published = index_returns.select("date", F.col("security").alias("sector"), F.col("pct_change").alias("index_return"))
+    return weighted.withColumn("sector_return", F.sum("contribution").over(sector)).join(
+        published, ["date", "sector"], "left"
+    ).select("date", "symbol", "sector", "pct_change", "weight", "contribution", "sector_return", "index_return")

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -83,22 +82,6 @@ def rolling_mean_exact_count(
     return means.withColumnRenamed(f"_mean_{n}", out)
 
 
-def _ema_values(close: np.ndarray, span: int) -> np.ndarray:
-    """Recursive EMA that skips missing closes; null until ``span`` closes seen."""
-    alpha = 2.0 / (span + 1.0)
-    out = np.full(close.shape[0], np.nan)
-    e = np.nan
-    seen = 0
-    for i, c in enumerate(close):
-        if np.isnan(c):
-            continue
-        seen += 1
-        e = c if seen == 1 else alpha * c + (1.0 - alpha) * e
-        if seen >= span:
-            out[i] = e
-    return out
-
-
 def ema(
     df: DataFrame,
     key: str,
@@ -120,9 +103,9 @@ def ema(
 
     def fold(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(order, kind="mergesort")
-        close = pdf[value].to_numpy(dtype="float64", na_value=np.nan)
+        closes = pdf[value].astype("float64").dropna()
         for n in spans:
-            pdf[f"ema_{n}"] = _ema_values(close, n)
+            pdf[f"ema_{n}"] = closes.ewm(span=n, adjust=False, min_periods=n).mean()
         return pdf
 
     out = df.select(*cols).groupBy(key).applyInPandas(fold, schema)
@@ -131,6 +114,32 @@ def ema(
     return out.select(*[F.when(~F.isnan(c), F.col(c)).alias(c) if c in doubles else F.col(c) for c in out.columns])
 
 
+def adjusted_for_actions(bars: DataFrame, windows: Sequence[int]) -> DataFrame:
+    """Closes and averages made comparable across splits and bonus issues.
+
+    On a row with a ``corp_ind`` mark the exchange restates the previous close;
+    its ratio to the close published before rescales all earlier rows.  Rows
+    without a usable ratio change nothing.
+    """
+    history = Window.partitionBy("symbol").orderBy("date")
+    before = F.last("close_price", ignorenulls=True).over(history.rowsBetween(Window.unboundedPreceding, -1))
+    usable = F.col("corp_ind").isNotNull() & (F.col("prev_cl_pr") > 0) & (F.col("_before") > 0)
+    ratios = bars.withColumn("_before", before).withColumn(
+        "_ratio", F.when(usable, F.col("prev_cl_pr") / F.col("_before")).otherwise(1.0)
+    )
+    # Newest first, the frame of later rows only ever grows, so each row costs one product.
+    later = Window.partitionBy("symbol").orderBy(F.desc("date")).rowsBetween(Window.unboundedPreceding, -1)
+    adjusted = ratios.select(
+        "date", "symbol", "close_price", F.coalesce(F.product("_ratio").over(later), F.lit(1.0)).alias("factor")
+    ).withColumn("adjusted_close", F.col("close_price") * F.col("factor"))
+    means = []
+    for n in windows:
+        last = history.rowsBetween(1 - n, 0)
+        full = F.count("adjusted_close").over(last) == n
+        means.append(F.when(full, F.avg("adjusted_close").over(last)).alias(f"ma_{n}"))
+    return adjusted.select("*", *means)
+
+
 def trailing_returns(
     df: DataFrame,
     key: str,

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from closingbell.config import DEFAULT, MarketConfig
 from closingbell.operators import indices as idx
 from closingbell.operators import prices, quality, reports, sectors, sessions, snapshots, stocks, universe
-from closingbell.operators.windows import ema, trailing_returns
+from closingbell.operators.windows import adjusted_for_actions, ema, trailing_returns
 from closingbell.plans import build, update
 from closingbell.session import work_dir
 from closingbell.sources.archives import route_members
@@ -197,15 +197,13 @@ def stocks_enriched(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def stocks_point_in_time(spark: SparkSession, root: str) -> DataFrame:
+def _with_snapshots(feeds: FeedTables, bars: DataFrame) -> DataFrame:
     """Bars with the market cap and P/E of the latest snapshot on or before each date.
 
     Snapshot dates form a small calendar-bounded set: each distinct bar date
     is mapped to its snapshot date by an as-of carry-forward (broadcast), then
     the values are joined on (snapshot_date, symbol).
     """
-    feeds = _feeds(spark, root)
-    bars = prices.stock_bars(feeds.day_prices)
     mc_snap = snapshots.mcap_snapshots(feeds.mcap_report)
     pe_snap = snapshots.pe_snapshots(feeds.pe_report)
     days = bars.select("date").distinct()
@@ -221,13 +219,20 @@ def stocks_point_in_time(spark: SparkSession, root: str) -> DataFrame:
         carried = both.withColumn(out, F.last("_snap", ignorenulls=True).over(w))
         return carried.filter(F.col("_is_day") == 1).select("date", out)
 
-    out = bars.select("date", "symbol", "close_price")
-    out = out.join(F.broadcast(as_of(mc_snap, "snapshot_date")), "date", "left")
+    out = bars.join(F.broadcast(as_of(mc_snap, "snapshot_date")), "date", "left")
     out = out.join(F.broadcast(as_of(pe_snap, "pe_date")), "date", "left")
     out = out.join(snapshots.mcap_by_snapshot(mc_snap), ["snapshot_date", "symbol"], "left")
     pe_vals = snapshots.pe_by_snapshot(pe_snap).withColumnRenamed("snapshot_date", "pe_date")
-    out = out.join(pe_vals, ["pe_date", "symbol"], "left")
-    return out.select("date", "symbol", "close_price", "snapshot_date", "mcap", "pe_date", "adjusted_pe")
+    return out.join(pe_vals, ["pe_date", "symbol"], "left")
+
+
+def stocks_point_in_time(spark: SparkSession, root: str) -> DataFrame:
+    """Bars with the market cap and P/E of the latest snapshot on or before each date."""
+    feeds = _feeds(spark, root)
+    bars = prices.stock_bars(feeds.day_prices).select("date", "symbol", "close_price")
+    return _with_snapshots(feeds, bars).select(
+        "date", "symbol", "close_price", "snapshot_date", "mcap", "pe_date", "adjusted_pe"
+    )
 
 
 def cap_category(spark: SparkSession, root: str, large: int = 100, mid: int = 250) -> DataFrame:
@@ -552,3 +557,31 @@ def computed_breakouts(spark: SparkSession, root: str) -> DataFrame:
     """52-week highs and lows recomputed from the bars, flagged when the breakout list names them."""
     inp = _inputs(spark, root)
     return reports.computed_breakouts(inp.stock_bars, inp.breakouts)
+
+
+def index_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Correlation of daily returns over 60 sessions, per pair of tracked indices and date."""
+    return idx.return_correlations(index_daily_returns(spark, root))
+
+
+def sector_rotation(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly rank of each sector by one-month return, with its change, to follow money between sectors."""
+    return idx.sector_rotation(_inputs(spark, root).index_bars)
+
+
+def sector_contributions(spark: SparkSession, root: str) -> DataFrame:
+    """What each stock added to its sector's daily move, beside the sector index's own return."""
+    feeds = _feeds(spark, root)
+    bars = stocks.daily_returns(prices.stock_bars(feeds.day_prices))
+    return sectors.contributions(_with_snapshots(feeds, bars), feeds.sector_map, index_daily_returns(spark, root))
+
+
+def report_symbols(spark: SparkSession, root: str) -> DataFrame:
+    """Gainers, losers and 52-week report lines linked to their symbols by name and price."""
+    parsed = parse_price_fields(spark, root)
+    return reports.with_symbols(ingest_movers_reports(spark, root), ingest_breakout_reports(spark, root), parsed)
+
+
+def adjusted_stock_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Closes and moving averages comparable across splits and bonus issues."""
+    return adjusted_for_actions(prices.flagged_stock_bars(_feeds(spark, root).day_prices), DEFAULT.ma_windows)

@@ -690,3 +690,64 @@ FROM (
   WINDOW w AS (PARTITION BY symbol ORDER BY date RANGE BETWEEN INTERVAL 364 DAYS PRECEDING AND INTERVAL 1 DAYS PRECEDING))""",
     ),
 )
+
+INDEX_CORRELATIONS = _with(
+    """SELECT date, index_a, index_b,
+  CASE WHEN count(*) OVER w = 60 AND min(a) OVER w < max(a) OVER w AND min(b) OVER w < max(b) OVER w
+       THEN corr(a, b) OVER w END AS correlation
+FROM (SELECT x.date, x.security AS index_a, y.security AS index_b, x.pct AS a, y.pct AS b
+      FROM r x JOIN r y ON x.date = y.date AND x.security < y.security)
+WINDOW w AS (PARTITION BY index_a, index_b ORDER BY date ROWS BETWEEN 59 PRECEDING AND CURRENT ROW)""",
+    ("""r AS (SELECT * FROM (SELECT date, security, (close_price - prev_cl_pr) / NULLIF(prev_cl_pr, 0) AS pct
+  FROM index_bars) WHERE pct IS NOT NULL)""",),
+)
+
+SECTOR_ROTATION = _with(
+    """SELECT n.week_start, n.security, n.date, n.ret_1m, n.rank, p.rank - n.rank AS rank_change
+FROM ranked n LEFT JOIN ranked p ON p.security = n.security AND p.week_start = n.week_start - 7""",
+    (
+        f"month_returns AS ({_trailing('security', 'index_bars')})",
+        f"""weekly AS (SELECT CAST(date_trunc('week', date) AS DATE) AS week_start, security, date, ret_1m
+  FROM month_returns WHERE security IN ({_SECTORS})
+  QUALIFY row_number() OVER (PARTITION BY security, date_trunc('week', date) ORDER BY date DESC) = 1)""",
+        """ranked AS (SELECT *, CAST(CASE WHEN ret_1m IS NOT NULL THEN 1 + (SELECT count(*) FROM weekly o
+  WHERE o.week_start = w.week_start AND o.ret_1m > w.ret_1m) END AS INTEGER) AS rank FROM weekly w)""",
+    ),
+)
+
+SECTOR_CONTRIBUTIONS = _with(
+    """SELECT date, symbol, sector, pct_change, weight, weight * pct_change AS contribution,
+  sum(weight * pct_change) OVER (PARTITION BY date, sector) AS sector_return,
+  (SELECT (close_price - prev_cl_pr) / NULLIF(prev_cl_pr, 0) FROM index_bars i
+   WHERE i.date = x.date AND i.security = x.sector) AS index_return
+FROM (SELECT *, cap / sum(cap) OVER (PARTITION BY date, sector) AS weight FROM sized
+      WHERE sector IS NOT NULL AND pct_change IS NOT NULL AND cap > 0) x""",
+    (
+        f"capped AS ({POINT_IN_TIME_STOCKS})",
+        f"""assigned AS (SELECT {_trim('symbol')} AS symbol, effective_date, min(sector) AS sector
+  FROM sector_map WHERE effective_date IS NOT NULL GROUP BY ALL)""",
+        """sized AS (SELECT b.date, b.symbol, (b.close_price - b.prev_cl_pr) / NULLIF(b.prev_cl_pr, 0) AS pct_change,
+  c.cap, (SELECT arg_max(a.sector, a.effective_date) FROM assigned a
+          WHERE a.symbol = b.symbol AND a.effective_date <= b.date) AS sector
+  FROM stock_bars b JOIN (SELECT date, symbol, lag(mcap) OVER (PARTITION BY symbol ORDER BY date) AS cap FROM capped) c
+    ON c.date = b.date AND c.symbol = b.symbol)""",
+    ),
+)
+
+SYMBOLS_OF_REPORTS = _with(
+    """SELECT report, report_date, flag, security, price, previous, len(found) AS candidates,
+  CASE WHEN len(found) = 1 THEN found[1] END AS symbol
+FROM (
+  SELECT 'movers' AS report, report_date, gain_loss AS flag, security, close_price AS price, prev_cl_pr AS previous,
+    coalesce((SELECT list(DISTINCT symbol) FROM parsed p WHERE p.symbol IS NOT NULL AND session_date = report_date
+      AND p.security = m.security AND p.close_price = m.close_price AND p.prev_cl_pr = m.prev_cl_pr), []) AS found
+  FROM movers m
+  UNION ALL
+  SELECT 'breakouts', report_date, new_status, security, new, previous,
+    coalesce((SELECT list(DISTINCT symbol) FROM parsed p WHERE p.symbol IS NOT NULL AND session_date = report_date
+      AND p.security = b.security
+      AND CASE b.new_status WHEN 'H' THEN p.high_price WHEN 'L' THEN p.low_price END = b.new), [])
+  FROM breakouts b
+)""",
+    (MOVERS_CTE, BREAKOUTS_CTE),
+)

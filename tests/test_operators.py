@@ -17,7 +17,7 @@ from closingbell.functions.numbers import parse_double
 from closingbell.operators import indices as idx
 from closingbell.operators import prices, reports, sessions, snapshots, stocks, universe
 from closingbell.operators.upserts import replace_rows
-from closingbell.operators.windows import ema, moving_averages, trailing_returns
+from closingbell.operators.windows import adjusted_for_actions, ema, moving_averages, trailing_returns
 
 D = dt.date
 
@@ -225,3 +225,13 @@ def test_top_movers_ties_and_zero(spark):
             for s, c in [("B", 110.0), ("A", 110.0), ("C", 100.0), ("D", 90.0), ("E", 95.0)]]
     out = stocks.top_movers(spark.createDataFrame(rows), 1).collect()
     assert sorted((r["direction"], r["symbol"]) for r in out) == [("gain", "A"), ("loss", "D")]
+
+
+def test_split_rescales_earlier_closes(spark):
+    rows = [(D(2026, 1, 1), "A", 98.0, 100.0, None), (D(2026, 1, 2), "A", 50.0, 50.0, "X"),
+            (D(2026, 1, 3), "A", 50.0, 55.0, None), (D(2026, 1, 1), "B", 7.0, 8.0, "X"), (D(2026, 1, 2), "B", 0.0, 9.0, "X")]
+    bars = spark.createDataFrame(rows, "date date, symbol string, prev_cl_pr double, close_price double, corp_ind string")
+    got = adjusted_for_actions(bars, [2]).orderBy("symbol", "date").collect()
+    assert [(r["factor"], r["adjusted_close"], r["ma_2"]) for r in got] == [
+        (0.5, 50.0, None), (1.0, 50.0, 50.0), (1.0, 55.0, 52.5), (1.0, 8.0, None), (1.0, 9.0, 8.5)
+    ]

@@ -76,6 +76,10 @@ CASES = [
     ("rebalance_universe", sql.REBALANCED_UNIVERSE),
     ("index_drawdown", sql.INDEX_DRAWDOWNS),
     ("computed_breakouts", sql.RECOMPUTED_BREAKOUTS),
+    ("index_correlation", sql.INDEX_CORRELATIONS),
+    ("sector_rotation", sql.SECTOR_ROTATION),
+    ("sector_contributions", sql.SECTOR_CONTRIBUTIONS),
+    ("report_symbols", sql.SYMBOLS_OF_REPORTS),
 ]
 
 
