@@ -20,7 +20,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -150,15 +150,26 @@ def search_blocks(blocks: DataFrame, sets: DataFrame) -> DataFrame:
 def spread(members: DataFrame) -> DataFrame:
     """Blocks cut into parts of bounded size, from rows (block, node, size, everywhere).
 
-    Rows marked `everywhere` go to all parts, the others to one.
+    A block is cut into slices, and a part is a pair of them. Rows marked
+    `everywhere` meet all rows of the block in some part; the others need not
+    meet each other.
     """
-    parts = members.groupBy("block").agg(
-        F.ceil(F.sum("size") / PART_SHINGLES).cast("int").alias("parts"), F.count("*").alias("rows")
-    )
-    each = F.when(F.col("everywhere"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(
-        F.array(F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
+
+    def slices(rows: Column) -> Column:
+        return F.ceil(F.coalesce(F.sum(F.when(rows, F.col("size"))), F.lit(0)) / (PART_SHINGLES // 2)).cast("int")
+
+    everywhere = F.col("everywhere")
+    counted = members.groupBy("block").agg(
+        slices(everywhere).alias("moving"), slices(~everywhere).alias("fixed"), F.count("*").alias("rows")
     )
-    return members.join(parts.where("rows > 1"), "block").select("block", "node", F.explode(each).alias("part"))
+    total = F.col("moving") + F.col("fixed")
+    place = F.xxhash64("node")
+    own = F.when(everywhere, F.pmod(place, F.col("moving"))).otherwise(F.col("moving") + F.pmod(place, F.col("fixed")))
+    met = F.sequence(F.lit(0), F.when(everywhere, total).otherwise(F.col("moving")) - 1)
+    placed = members.join(counted.where("rows > 1"), "block").withColumn("own", own)
+    met = F.filter(met, lambda other: (other != F.col("own")) | (total == 1))
+    part = F.concat_ws("-", F.least("own", "other"), F.greatest("own", "other"))
+    return placed.withColumn("other", F.explode(met)).select("block", "node", part.alias("part"))
 
 
 def similar_groups(documents: DataFrame, work: str) -> DataFrame:
@@ -196,7 +207,7 @@ def similar_groups(documents: DataFrame, work: str) -> DataFrame:
     groups = connected_components(links, f"{work}/groups-1")
 
     # Then those that share enough shingles with texts they are not yet known to be connected to:
-    # first by their prefixes, then by their whole sets.
+    # first by their prefixes, then by their whole sets. They meet by their rarest shingles.
     rest = shared.drop("component").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     rest = keep(with_partners(rest, least_in_prefix), "rest-1")
     rest = sets.select("node", F.explode("shingles").alias("key")).join(
@@ -204,6 +215,7 @@ def similar_groups(documents: DataFrame, work: str) -> DataFrame:
     )
     for step in (2, 3):
         rest = keep(with_partners(rest, least_in_all), f"rest-{step}")
+    rest = keep(with_partners(rarest(rest), lambda size: F.lit(1)), "rarest")
     pivots = rest.groupBy("key").agg(F.min("node").alias("pivot"))
     blocks = connected_components(rest.join(pivots, "key").select("node", "pivot"), f"{work}/blocks")
     members = rest.select("node", "size", "component").distinct().join(blocks.toDF("node", "block"), "node")
@@ -265,6 +277,23 @@ def with_partners(shared: DataFrame, least: Callable[[Column], Column]) -> DataF
     return left.join(enough.where("enough").select("node"), "node", "left_semi")
 
 
+def rarest(shared: DataFrame) -> DataFrame:
+    """The rows of each text's rarest shingles, as many as needed to hold one of every similar text.
+
+    A similar text has at least `least_in_all` of the shingles listed, so the
+    rarest that both have is followed by all but one of these.
+    """
+    frequency = shared.groupBy("key").agg(F.count("*").alias("texts"))
+    own = Window.partitionBy("node")
+    return (
+        shared.join(frequency, "key")
+        .withColumn("place", F.row_number().over(own.orderBy("texts", "key")))
+        .withColumn("listed", F.count("*").over(own))
+        .where(F.col("place") <= F.col("listed") - least_in_all(F.col("size")) + 1)
+        .select(*shared.columns)
+    )
+
+
 def once(marked: np.ndarray) -> Callable[[str | None], list[tuple[int, np.ndarray]]]:
     """The set of a text if its slot is marked, skipping copies already seen by the task."""
     seen: set[int] = set()

@@ -40,7 +40,19 @@ def shingle_set(text):
     return {tuple(found[i : i + 5]) for i in range(max(len(found) - 4, 1))} if found else set()
 
 
-def test_similar_groups_equal_all_pairs(spark, documents, monkeypatch):
+@pytest.fixture(scope="module")
+def patchworks(spark):
+    """Texts put together from shared passages: most pairs have passages in common, few are similar."""
+    source = random.Random(5)
+    passages = [" ".join(f"v{source.randrange(900)}" for _ in range(12)) for _ in range(14)]
+    texts = [" ".join(source.sample(passages, source.randint(2, 7))) for _ in range(120)]
+    texts += [text + " " + source.choice(passages) for text in source.sample(texts, 60)]
+    return spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").cache()
+
+
+@pytest.mark.parametrize("corpus", ["documents", "patchworks"])
+def test_similar_groups_equal_all_pairs(spark, corpus, request, monkeypatch):
+    documents = request.getfixturevalue(corpus)
     monkeypatch.setattr(similarity, "PART_SHINGLES", 500)
     sets = {row.doc_id: shingle_set(row.text) for row in documents.collect()}
     group = {i: i for i in sets}
