@@ -22,11 +22,13 @@ from pyspark.sql import functions as F
 
 from closingbell.llm.text import map_texts
 
-TAG = re.compile(r"<!--.*?(?:-->|\Z)|<([/!?]?)([A-Za-z][A-Za-z0-9:-]*)?((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+#: A "<" that no letter, slash, "!" or "?" follows is text.
+TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(?=[A-Za-z/!?])([/!?]?)([A-Za-z][A-Za-z0-9:-]*)?((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
 NAMED = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 SPACES = re.compile(r"[\x20\x09-\x0D]+")
-HIDDEN = frozenset("script style noscript template head title svg iframe object select textarea".split())
+HIDDEN = frozenset("script style noscript template title svg iframe object select textarea".split())
+HIDDEN_ENDS = {name: re.compile(rf"</{name}(?=[\s/>])", re.I | re.A) for name in HIDDEN}
 INLINE = frozenset(
     "a abbr b bdi bdo big cite code del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var".split()
 )
@@ -52,7 +54,7 @@ def read_blocks(html: str) -> list[Block]:
     blocks: list[Block] = []
     stack: list[tuple[str, list[str]]] = []
     current: Block | None = None
-    links, at, lower = 0, 0, None
+    links, at = 0, 0
 
     def add(text: str) -> None:
         nonlocal current
@@ -70,9 +72,8 @@ def read_blocks(html: str) -> list[Block]:
         if not name or closing in ("!", "?"):
             continue
         if name in HIDDEN and not closing:
-            lower = lower or html.lower()
-            end = lower.find(f"</{name}", at)
-            at = len(html) if end < 0 else end
+            end = HIDDEN_ENDS[name].search(html, at)
+            at = end.start() if end else len(html)
             continue
         if name == "a":
             links = 0 if closing else 1
@@ -84,6 +85,9 @@ def read_blocks(html: str) -> list[Block]:
                 current = None
             continue
         current = None
+        if name == "head":
+            # Its end tag may be left out, and all it may hold is hidden or void: any text is the body's.
+            continue
         if closing:
             if any(open_name == name for open_name, _ in stack):
                 while stack.pop()[0] != name:

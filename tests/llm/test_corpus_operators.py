@@ -151,6 +151,19 @@ def test_page_text_without_boilerplate():
     assert extraction.main_text(model, None) == "" and extraction.main_text(model, "<p") is not None
 
 
+@pytest.mark.parametrize(
+    ("page", "texts"),
+    [
+        ("<head><title>T</title><meta charset=utf-8><body><p>One<p>Two", ["One", "Two"]),
+        ("<head><title>T</title><header>Top</header><p>One", ["Top", "One"]),
+        ("<HEAD><style>p {}</styles></STYLE ></HEAD><p>One", ["One"]),
+        ("<p>a < b and c > d, 1 <2> 0</p>", ["a < b and c > d, 1 <2> 0"]),
+    ],
+)
+def test_page_blocks_keep_all_visible_text(page, texts):
+    assert [block.text for block in extraction.read_blocks(page)] == texts
+
+
 def test_quotes_give_reply_order(spark):
     rows = [
         (1, 0, "user", "How are you?"), (1, 1, "user", "Other topic"),
