@@ -100,6 +100,13 @@ def test_language_model_base_scores_and_gain(spark, documents):
         assert (row.n_tokens, row.train_tokens) == (len(texts[row.doc_id]), total)
 
 
+def test_history_features_stay_apart_in_large_corpora():
+    hashes = np.random.default_rng(1).integers(0, 2**63, 200_000).astype(np.uint64)
+    bits = language_model.feature_bits(len(hashes))
+    pairs = language_model.history(hashes, np.zeros(len(hashes), np.int64), np.array([0]), bits)[2]
+    assert len(np.unique(pairs)) > 0.95 * len(hashes)
+
+
 def test_personal_data_patterns():
     text = "a.b@c.example.org, 10.0.0.256, 1.2.3.4, 4539 1488 0343 6467 and +1 (555) 010-9999 @ x@y"
     spans = [(pii.KINDS[kind], text[start:end]) for start, kind, end in pii.pattern_spans(text)]
