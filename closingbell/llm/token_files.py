@@ -36,32 +36,35 @@ BLOCK_IDS = 1 << 20
 
 
 class WordEncoder:
-    """Encodes texts word by word and remembers a bounded number of words.
+    """Encodes texts word by word and remembers the words that keep coming back.
 
     It suits tokenizers that never join characters across white space. The
-    result then equals encoding the whole text.
+    result then equals encoding the whole text. Words are held in a newer and an
+    older half of at most `most` words each; those not seen again drop out.
     """
 
     def __init__(self, path: str, most: int = 400_000) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
         self.most = most
 
-    def learn(self, words: set[bytes]) -> None:
+    def learn(self, words: list[bytes]) -> None:
         """Encode the words in one call and cut the result where each word begins."""
-        listed = list(words)
-        found = self.tokenizer.encode([w.decode() for w in listed], is_pretokenized=True, add_special_tokens=False)
-        cuts = 4 * np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(listed) + 1))
+        found = self.tokenizer.encode([w.decode() for w in words], is_pretokenized=True, add_special_tokens=False)
+        cuts = 4 * np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(words) + 1))
         ids = np.array(found.ids, "<u4").tobytes()
-        self.known.update((word, ids[a:b]) for word, a, b in zip(listed, cuts[:-1].tolist(), cuts[1:].tolist()))
+        self.known.update((word, ids[a:b]) for word, a, b in zip(words, cuts[:-1].tolist(), cuts[1:].tolist()))
 
     def encode(self, texts: list[str | None], end: int) -> list[bytes]:
         """The ids of each text and then `end`, as little-endian 32-bit integers."""
         split = [utf8(text).split() for text in texts]
         if len(self.known) > self.most:
-            self.known.clear()
-        new = {word for words in split for word in words if word not in self.known}
-        if new:
+            self.known, self.older = {}, self.known
+        missing = {word for words in split for word in words if word not in self.known}
+        back = missing & self.older.keys()
+        self.known.update((word, self.older[word]) for word in back)
+        if new := list(missing - back):
             self.learn(new)
         last = end.to_bytes(4, "little")
         return [b"".join(map(self.known.__getitem__, words)) + last for words in split]
