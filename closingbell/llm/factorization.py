@@ -13,15 +13,17 @@ classes apart, so the model is small whatever the vocabulary.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closingbell.llm.text import fold_remainder, map_texts
+from closingbell.session import work_dir
 
 SLOTS = 1 << 24
 
@@ -49,26 +51,39 @@ class FactorisationMachine:
         return float(1.0 / (1.0 + np.exp(-np.clip(odds, -60, 60))))
 
 
-def select_slots(rows: list[np.ndarray], labels: np.ndarray, keep: int, min_rows: int) -> dict[int, int]:
-    """The `keep` slots whose frequency differs most between the classes (two-proportion z score)."""
-    positive = max(int(labels.sum()), 1)
-    negative = max(len(labels) - int(labels.sum()), 1)
-    slots, inverse = np.unique(np.concatenate(rows), return_inverse=True)
-    hits = np.bincount(inverse, np.repeat(labels, [len(row) for row in rows]), len(slots))
-    count = np.bincount(inverse, minlength=len(slots))
-    share = (count + 1) / (len(labels) + 2)
-    spread = np.sqrt(share * (1 - share) * (1 / positive + 1 / negative))
-    score = np.abs(hits / positive - (count - hits) / negative) / spread
-    score[count < min_rows] = 0
-    best = np.argsort(-score, kind="stable")[:keep]
-    return {int(slots[i]): column for column, i in enumerate(best[score[best] > 2])}
+def select_slots(hashed: DataFrame, keep: int, min_rows: int) -> dict[int, int]:
+    """The `keep` slots whose frequency differs most between the classes (two-proportion z score).
+
+    `hashed` has a row (label, slots) per text. Slots are counted and ranked on
+    the cluster; only the chosen ones are collected.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [np.frombuffer(value.as_buffer(), np.uint32) for value in batch.column(1)]
+            slots, inverse = np.unique(np.concatenate(rows), return_inverse=True)
+            marks = np.repeat(batch.column(0).to_numpy(), [len(row) for row in rows])
+            hits = np.bincount(inverse, marks, len(slots)).astype(np.int64)
+            columns = [slots.astype(np.int64), np.bincount(inverse, minlength=len(slots)), hits]
+            yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], names=["slot", "rows", "hits"])
+
+    total, positive = hashed.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
+    negative = total - positive
+    if not positive or not negative:
+        return {}
+    counts = hashed.mapInArrow(count, "slot long, rows long, hits long").groupBy("slot")
+    counts = counts.agg(F.sum("rows").alias("rows"), F.sum("hits").alias("hits")).where(F.col("rows") >= min_rows)
+    share = (F.col("rows") + 1) / (total + 2)
+    spread = F.sqrt(share * (1 - share) * (1 / positive + 1 / negative))
+    score = F.abs(F.col("hits") / positive - (F.col("rows") - F.col("hits")) / negative) / spread
+    best = counts.withColumn("score", score).where("score > 2").orderBy(F.desc("score"), "slot").limit(keep)
+    return {row["slot"]: column for column, row in enumerate(best.select("slot").collect())}
 
 
 def fit(
     rows: list[np.ndarray],
     labels: np.ndarray,
-    keep: int = 4096,
-    min_rows: int = 4,
+    columns: dict[int, int],
     rank: int = 4,
     epochs: int = 15,
     rate: float = 0.1,
@@ -77,19 +92,20 @@ def fit(
 ) -> FactorisationMachine:
     """Fit by logistic loss with adaptive gradient steps over mini-batches.
 
-    Without rows of both classes the model answers with the share of positives.
+    `columns` numbers the slots that the model may use; `rows` hold the
+    numbers active in each text. Without any the model answers with the share
+    of positives.
     """
     labels = np.asarray(labels, np.float64)
     share = (labels.sum() + 0.5) / (len(labels) + 1)
     bias = float(np.log(share / (1 - share)))
-    columns = select_slots(rows, labels, keep, min_rows) if 0 < labels.sum() < len(labels) else {}
     size = len(columns)
     random = np.random.default_rng(7)
     weights, factors = np.zeros(size + 1), random.normal(0, 0.01, (size + 1, rank))
     factors[size] = 0
     if columns:
         # The last column stands in every row: it carries the bias and keeps rows from being empty.
-        active = [np.array([columns[s] for s in row.tolist() if s in columns] + [size]) for row in rows]
+        active = [np.append(row, size).astype(np.int64) for row in rows]
         seen_w, seen_f = np.full(size + 1, 1e-6), np.full((size + 1, rank), 1e-6)
         weights[size] = bias
         for _ in range(epochs):
@@ -141,9 +157,16 @@ def train(
     label: str,
     features: Callable[[str | None], set[int]],
     sample_rows: int,
+    keep: int = 4096,
+    min_rows: int = 4,
     **settings,
 ) -> FactorisationMachine:
-    """Fit a machine on a bounded sample; `features` gives a text's hashed slots."""
+    """Fit a machine on a bounded sample; `features` gives a text's hashed slots.
+
+    The driver receives the `keep` slots that tell the classes apart and which
+    of them each sampled text has, never all features.
+    """
+    spark = documents.sparkSession
     sample = labelled_sample(documents, labels, label, sample_rows).withColumn(
         "text", F.concat(F.col("label").cast("string"), F.coalesce("text", F.lit("")))
     )
@@ -151,6 +174,19 @@ def train(
     def hashed(text: str) -> tuple[int, bytes]:
         return int(text[0]), np.array(sorted(features(text[1:])), np.uint32).tobytes()
 
-    table = map_texts(sample, hashed, "label int, slots binary").select("label", "slots").toArrow()
-    rows = [np.frombuffer(value.as_py(), np.uint32) for value in table.column("slots")]
-    return fit(rows, table.column("label").to_numpy(), **settings)
+    path = work_dir(spark, "features")
+    map_texts(sample, hashed, "label int, slots binary").select("label", "slots").write.parquet(path)
+    found = spark.read.parquet(path)
+    columns = select_slots(found, keep, min_rows)
+    slots = np.array(sorted(columns), np.uint32)
+    numbers = np.array([columns[slot] for slot in slots.tolist()], np.uint32)
+
+    def active(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = (np.frombuffer(value.as_buffer(), np.uint32) for value in batch.column(1))
+            kept = [numbers[np.isin(slots, row, assume_unique=True)].tobytes() for row in rows]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(kept, pa.binary())], names=["label", "columns"])
+
+    table = found.mapInArrow(active, "label int, columns binary").toArrow()
+    rows = [np.frombuffer(value.as_buffer(), np.uint32) for value in table.column("columns")]
+    return fit(rows, table.column("label").to_numpy(), columns, **settings)

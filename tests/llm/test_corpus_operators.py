@@ -141,9 +141,9 @@ def test_packing_keeps_every_row_within_the_budget(spark, documents):
 
 
 def test_factor_pairs_learn_what_sums_cannot():
-    rows = [np.array(row, np.uint32) for row in ([1, 2, 3], [1, 4], [2, 4], [3, 4]) for _ in range(80)]
-    model = fit(rows, [1] * 80 + [0] * 240, epochs=40)
-    chance = [model.probability(model.columns[s] for s in row.tolist() if s in model.columns) for row in rows[::80]]
+    rows = [np.array(row) for row in ([0, 1, 2], [0, 3], [1, 3], [2, 3]) for _ in range(80)]
+    model = fit(rows, [1] * 80 + [0] * 240, {slot: slot for slot in range(4)}, epochs=40)
+    chance = [model.probability(row.tolist()) for row in rows[::80]]
     assert chance[0] > 0.5 > max(chance[1:])
 
 
