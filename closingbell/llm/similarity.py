@@ -39,22 +39,32 @@ PART_SHINGLES = 500_000
 SLOTS = 1 << 22
 
 
-def shingles(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct shingles of a text, hashed and sorted, and the length of each in bytes."""
-    found = lower_words(text)
+def hashed_shingles(found: list[bytes]) -> np.ndarray:
+    """The hashes of all shingles of a text, from its words."""
     if not found:
-        return np.empty(0, np.uint64), np.empty(0, np.int64)
+        return np.empty(0, np.uint64)
     width = min(SHINGLE, len(found))
     hashes = np.fromiter(map(xxh3_64_intdigest, found), np.uint64, len(found))
-    sizes = np.fromiter(map(len, found), np.int64, len(found))
     count = len(found) - width + 1
-    mixed, length = np.full(count, width, np.uint64), np.zeros(count, np.int64)
+    mixed = np.full(count, width, np.uint64)
     for offset in range(width):
-        mixed = (mixed ^ hashes[offset : offset + count]) * MIX
+        mixed ^= hashes[offset : offset + count]
+        mixed *= MIX
         mixed ^= mixed >> np.uint64(29)
-        length += sizes[offset : offset + count]
-    values, first = np.unique(mixed, return_index=True)
-    return values, length[first]
+    return mixed
+
+
+def shingle_bytes(found: list[bytes]) -> np.ndarray:
+    """The length of each shingle, without spaces."""
+    ends = np.cumsum([0, *map(len, found)])
+    width = min(SHINGLE, len(found))
+    return ends[width:] - ends[:-width]
+
+
+def shingles(text: str | None) -> np.ndarray:
+    """The distinct shingles of a text, hashed and sorted."""
+    values = np.sort(hashed_shingles(lower_words(text)))
+    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
 
 
 def signature(values: np.ndarray) -> int:
@@ -79,11 +89,20 @@ def prefix(values: np.ndarray, length: np.ndarray, common: np.ndarray) -> np.nda
 
 
 def common_shingles(documents: DataFrame, sample_rows: int = 10_000, least: int = 8, most: int = 100_000) -> np.ndarray:
-    """Shingles frequent in a sample of texts. They only set the order in which shingles are looked at."""
+    """Shingles that several different texts of a sample have.
+
+    They set the order in which shingles are looked at, and are known to be shared.
+    """
     share = sample_rows / max(documents.count(), 1)
     sample = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000) + 1)
-    listed = expand_texts(sample, lambda text: [(v,) for v in shingles(text)[0].view(np.int64).tolist()], "shingle long")
-    frequent = listed.groupBy("shingle").count().where(F.col("count") >= least)
+
+    def listed(text: str | None) -> list[tuple[int, int]]:
+        values = shingles(text)
+        node = signature(values)
+        return [(value, node) for value in values.view(np.int64).tolist()]
+
+    owners = expand_texts(sample, listed, "shingle long, node long").drop("doc_id").distinct()
+    frequent = owners.groupBy("shingle").count().where(F.col("count") >= least)
     table = frequent.orderBy(F.desc("count"), "shingle").limit(most).toArrow()
     return np.sort(table.column("shingle").to_numpy().view(np.uint64))
 
@@ -186,7 +205,7 @@ def similar_groups(documents: DataFrame, work: str) -> DataFrame:
         return spark.read.parquet(f"{work}/{name}")
 
     def name_set(text: str | None) -> tuple[int, int | None]:
-        values, _ = shingles(text)
+        values = shingles(text)
         return len(values), signature(values) if len(values) else None
 
     named = keep(map_texts(documents, name_set, "n_shingles long, node long"), "named")
@@ -235,24 +254,33 @@ def similar_groups(documents: DataFrame, work: str) -> DataFrame:
 
 
 def shared_prefixes(documents: DataFrame, common: np.ndarray) -> DataFrame:
-    """(key, node, size): prefix shingles that at least two different sets have."""
+    """(key, node, size): prefix shingles that at least two different sets have.
+
+    Shingles of `common` are known to be shared. Their rows are spread, so that
+    no task gets all texts with one phrase.
+    """
     seen: set[int] = set()
 
-    def keys(text: str | None) -> list[tuple[int, int, int]]:
-        values, length = shingles(text)
-        if not len(values):
+    def keys(text: str | None) -> list[tuple[int, int, int, bool]]:
+        found = lower_words(text)
+        if not found:
             return []
+        values, first = np.unique(hashed_shingles(found), return_index=True)
         node = signature(values)
         if node in seen:
             return []
         if len(seen) > 1_000_000:
             seen.clear()
         seen.add(node)
-        return [(key, node, len(values)) for key in prefix(values, length, common).view(np.int64).tolist()]
+        chosen = prefix(values, shingle_bytes(found)[first], common)
+        known = np.isin(chosen, common)
+        return [(key, node, len(values), one) for key, one in zip(chosen.view(np.int64).tolist(), known.tolist())]
 
-    listed = expand_texts(documents, keys, "key long, node long, size int").drop("doc_id")
-    several = F.expr("min(node) over (partition by key) <> max(node) over (partition by key)")
-    return listed.withColumn("several", several).where("several").drop("several").distinct()
+    listed = expand_texts(documents, keys, "key long, node long, size int, known boolean").drop("doc_id")
+    listed = listed.withColumn("place", F.when(F.col("known"), F.pmod("node", F.lit(1009))).otherwise(0))
+    same = Window.partitionBy("key", "place")
+    several = F.col("known") | (F.min("node").over(same) != F.max("node").over(same))
+    return listed.withColumn("several", several).where("several").select("key", "node", "size").distinct()
 
 
 def least_in_all(size: Column) -> Column:
@@ -299,7 +327,7 @@ def once(marked: np.ndarray) -> Callable[[str | None], list[tuple[int, np.ndarra
     seen: set[int] = set()
 
     def find(text: str | None) -> list[tuple[int, np.ndarray]]:
-        values, _ = shingles(text)
+        values = shingles(text)
         node = signature(values)
         if not len(values) or not marked[node % SLOTS] or node in seen:
             return []
