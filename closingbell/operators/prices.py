@@ -173,6 +173,8 @@ BAR_COLUMNS: tuple[str, ...] = (
     "hi_52_wk",
     "lo_52_wk",
 )
+# Which delivery a bar comes from; stored with it, so that a later merge can tell which one is newer.
+DELIVERY_COLUMNS: tuple[str, ...] = ("landed_at", "year_digits", "file_name")
 
 
 def keyed_lines(parsed: DataFrame, cfg: MarketConfig = DEFAULT) -> DataFrame:
@@ -188,8 +190,15 @@ def keyed_lines(parsed: DataFrame, cfg: MarketConfig = DEFAULT) -> DataFrame:
     return tagged.withColumn("key", key).withColumnRenamed("session_date", "date")
 
 
-def price_bars_from_parsed(parsed: DataFrame, cfg: MarketConfig = DEFAULT) -> DataFrame:
-    """One bar per (kind, key, date) in a single pass over the parsed lines.
+def newest_bars(bars: DataFrame) -> DataFrame:
+    """One delivered bar per (kind, key, date): the newest delivery's, in whatever order they were merged."""
+    content = [c for c in BAR_COLUMNS if c not in ("kind", "date", "key")]
+    chosen = resolve_latest(bars, ["kind", "key", "date"], content, cluster="key")
+    return chosen.select(*BAR_COLUMNS, *DELIVERY_COLUMNS)
+
+
+def delivered_bars(parsed: DataFrame, cfg: MarketConfig = DEFAULT) -> DataFrame:
+    """One bar per (kind, key, date) in a single pass over the parsed lines, with its delivery.
 
     Index bars carry no traded value or quantity.
     """
@@ -198,8 +207,12 @@ def price_bars_from_parsed(parsed: DataFrame, cfg: MarketConfig = DEFAULT) -> Da
     lines = lines.withColumn("net_trdval", F.when(~is_index, F.col("net_trdval"))).withColumn(
         "net_trdqty", F.when(~is_index, F.col("net_trdqty"))
     )
-    content = [c for c in BAR_COLUMNS if c not in ("kind", "date", "key")]
-    return resolve_latest(lines, ["kind", "key", "date"], content, cluster="key").select(*BAR_COLUMNS)
+    return newest_bars(lines)
+
+
+def price_bars_from_parsed(parsed: DataFrame, cfg: MarketConfig = DEFAULT) -> DataFrame:
+    """Delivered bars without their delivery."""
+    return delivered_bars(parsed, cfg).select(*BAR_COLUMNS)
 
 
 def stock_bars_of(bars: DataFrame) -> DataFrame:

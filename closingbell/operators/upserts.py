@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def append_by_name(a: DataFrame, b: DataFrame) -> DataFrame:
@@ -21,14 +20,3 @@ def replace_rows(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) ->
     incoming_keys = incoming.select(*keys).distinct()
     kept = stored.join(incoming_keys, list(keys), "left_anti")
     return kept.unionByName(incoming.select(*stored.columns))
-
-
-def upsert_rows_restricted(stored: DataFrame, incoming: DataFrame, keys: Sequence[str], member: str) -> DataFrame:
-    """As ``replace_rows``, but incoming rows only for ``member`` values already stored."""
-    members = stored.select(member).distinct()
-    allowed = incoming.join(members, member, "left_semi")
-    return replace_rows(stored, allowed, keys)
-
-
-def changed_dates(incoming: DataFrame, date_col: str = "date") -> DataFrame:
-    return incoming.select(F.col(date_col).alias("date")).distinct()

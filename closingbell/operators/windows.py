@@ -175,9 +175,3 @@ def keep_last(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> Da
     """One row per key: the first under ``order`` (pass descending columns for 'last wins')."""
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
-
-
-def first_in_period(df: DataFrame, key: str, value: str, order: str = "date") -> Column:
-    """First non-null ``value`` of the key's rows in date order (whole partition)."""
-    w = Window.partitionBy(key).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return F.first(F.col(value), ignorenulls=True).over(w)

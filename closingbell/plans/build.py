@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from closingbell.config import DEFAULT, MarketConfig
@@ -70,7 +70,7 @@ class Inputs:
         cfg: MarketConfig = DEFAULT,
     ) -> Inputs:
         parsed = prices.parse_lines(day_prices)
-        bars = prices.price_bars_from_parsed(parsed, cfg)
+        bars = prices.delivered_bars(parsed, cfg)
         return cls(
             parsed=parsed,
             bars=bars,
@@ -158,9 +158,13 @@ class _Written(dict):
         raise _Missing(key)
 
 
-def publish(warehouse: Warehouse, tables: Mapping[str, TableSpec], max_parallel: int = 4, **kw) -> str:
+def publish(warehouse: Warehouse, tables: Mapping[str, TableSpec], max_parallel: int = 4, counts: bool = False,
+            **kw) -> str:
     """Write tables as one version; callables get the already-written tables read back.
 
+    With ``counts`` the version also has a table ``row_counts`` (table, rows):
+    the rows written to each table, counted while they are written.
+
     Tables are written in waves: every table whose inputs are written is
     started at once (Spark runs jobs from several threads concurrently), so
     independent small tables do not wait for each other.  The version becomes
@@ -175,8 +179,12 @@ def publish(warehouse: Warehouse, tables: Mapping[str, TableSpec], max_parallel:
     staged = Warehouse(warehouse.spark, f"{warehouse.root}/staging/{version}", private=True)
     pending = dict(tables)
 
+    rows: dict[str, int] = {}
+
     def write(name: str, df: DataFrame) -> None:
-        staged.publish({name: df}, version=version, **kw)
+        seen = Observation()
+        staged.publish({name: df.observe(seen, F.count(F.lit(1)).alias("rows"))}, version=version, **kw)
+        rows[name] = seen.get["rows"]
 
     with ThreadPoolExecutor(max_workers=max_parallel) as pool:
         while pending:
@@ -193,6 +201,9 @@ def publish(warehouse: Warehouse, tables: Mapping[str, TableSpec], max_parallel:
             for name in ready:
                 written[name] = staged.read(name)
                 del pending[name]
+    if counts:
+        listed = warehouse.spark.createDataFrame(sorted(rows.items()), "table string, rows long")
+        staged.publish({"row_counts": listed.coalesce(1)}, version=version)
     # Recording all parts at once makes every table of the version visible together.
     warehouse.record(staged.own_records(version))
     return version

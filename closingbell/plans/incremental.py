@@ -1,72 +1,117 @@
-"""Incremental moving averages for the stock panel.
-
-A new or corrected day changes the averages of that row and of the next
-``max(window) - 1`` rows of the same symbol, and nothing else.  Only symbols
-with incoming rows are re-windowed (each symbol's history is bounded by the
-number of sessions), only rows whose longest window reaches a changed row are
-treated as touched, and only the months holding touched rows are rewritten;
-the new table version reuses every other month's files unchanged.
+"""Daily update that writes only the months whose rows change.
+
+``price_bars`` and ``stocks_data`` are stored as one part per month.  An update
+looks at the bars from the first incoming date on.  If some differ from the
+stored ones, averages are computed anew from that month on, with each symbol's
+last closes before it; earlier months cannot change.  Months that end up with a
+new or different row are written, and all others keep their files.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import datetime as dt
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closingbell.config import DEFAULT, MarketConfig
-from closingbell.operators import stocks
-from closingbell.operators.universe import restrict_to
-from closingbell.operators.upserts import replace_rows
-from closingbell.plans.update import STOCK_BAR_FIELDS
+from closingbell.operators import prices, stocks
+from closingbell.operators.upserts import append_by_name
+from closingbell.plans import update
+from closingbell.plans.build import Inputs, publish
 from closingbell.sources.warehouse import Warehouse
 
+MONTHLY = ("price_bars", "stocks_data")
+#: Averages that are relatively closer than this are the same.
+TOLERANCE = 1e-9
+
+
+def month_of(date: str = "date") -> Column:
+    return F.date_format(date, "yyyy-MM")
+
+
+def changed_months(new: DataFrame, old: DataFrame, keys: Sequence[str], averages: Sequence[str] = ()) -> list[str]:
+    """Months in which ``new`` has a row that ``old`` lacks or holds with another value."""
+    columns = [c for c in new.columns if c not in keys]
+    before = old.select(*keys, F.struct(*columns).alias("_before"))
+    differs = F.col("_before").isNull()
+    for c in columns:
+        a, b = F.col(c), F.col(f"_before.{c}")
+        same = a.eqNullSafe(b)
+        if c in averages:
+            same = same | F.coalesce(F.abs(a - b) <= TOLERANCE * F.greatest(F.abs(a), F.abs(b)), F.lit(False))
+        differs = differs | ~same
+    rows = new.join(before, list(keys), "left").where(differs).select(month_of().alias("month")).distinct().collect()
+    return sorted(row["month"] for row in rows)
+
+
+def first_restated(stored: DataFrame, inputs: Inputs) -> dt.date | None:
+    """First date of a symbol whose P/E or market cap is no longer the stored one."""
+    known = stored.groupBy("symbol", "adjusted_pe", "mcap").agg(F.min("date").alias("date"))
+    old = known.select("symbol", "date", F.struct("adjusted_pe", "mcap").alias("_stored"))
+    now = stocks.enrich(old, inputs.pe, inputs.mcap)
+    return now.where(~F.struct("adjusted_pe", "mcap").eqNullSafe(F.col("_stored"))).agg(F.min("date")).first()[0]
+
+
+def changed_stocks(stored: DataFrame, bars: DataFrame, since: dt.date | None, inputs: Inputs,
+                   cfg: MarketConfig = DEFAULT) -> DataFrame:
+    """Rows of the stock table's changed months, given all current ``bars`` and the first incoming date."""
+    fields = [F.col(c) for c in update.STOCK_BAR_FIELDS]
+    frozen = update.frozen_stocks(bars.select(*fields), stored, inputs, cfg)
+    starts = [first_restated(stored, inputs)]
+    if since is not None:
+        month = since.replace(day=1)
+        recent = frozen.where(F.col("date") >= F.lit(month)).select(*fields)
+        months = changed_months(recent, stored.where(F.col("date") >= F.lit(month)), ["date", "symbol"])
+        starts += [dt.date.fromisoformat(f"{m}-01") for m in months[:1]]
+    starts = [day.replace(day=1) for day in starts if day is not None]
+    if not starts:
+        return stored.limit(0)
+    start = F.lit(min(starts))
+    newest = Window.partitionBy("symbol").orderBy(F.desc("date"))
+    earlier = stored.where(F.col("date") < start).select("date", "symbol", "close_price")
+    earlier = earlier.withColumn("_back", F.row_number().over(newest)).where(F.col("_back") < max(cfg.ma_windows))
+    rows = append_by_name(frozen.where(F.col("date") >= start), earlier.drop("_back"))
+    # Compared first and then written: the checkpoint keeps the averages from being computed twice.
+    fresh = stocks.with_stock_averages(rows, cfg).where(F.col("date") >= start).checkpoint()
+    averages = [f"ma_{n}" for n in cfg.ma_windows]
+    months = changed_months(fresh, stored.where(F.col("date") >= start), ["date", "symbol"], averages)
+    return fresh.where(month_of().isin(months))
+
+
+def apply_months(wh: Warehouse, incoming_lines: DataFrame, inputs: Inputs, cfg: MarketConfig = DEFAULT,
+                 only: Sequence[str] | None = None) -> list[str]:
+    """Publish the tables after applying ``incoming_lines``; returns the months of ``stocks_data`` written anew.
+
+    The warehouse holds the tables of a full build, the two of MONTHLY in
+    monthly parts.  ``only`` restricts the update to some tables.  The working
+    folder of the session must be set, as ``session.work_dir`` does.
+    """
+    stored = {name: wh.read(name) for name in MONTHLY}
+    parts = {name: wh.part_paths(name) for name in MONTHLY}
+
+    def first_day(written: Mapping[str, DataFrame]) -> dt.date | None:
+        return written["incoming_bars"].agg(F.min("date")).first()[0]
+
+    def price_bars(written: Mapping[str, DataFrame]) -> DataFrame:
+        since = first_day(written)
+        if since is None:
+            return stored["price_bars"].limit(0)
+        old = stored["price_bars"].where(F.col("date") >= F.lit(since.replace(day=1)))
+        merged = prices.newest_bars(old.unionByName(written["incoming_bars"]))
+        return merged.where(month_of().isin(changed_months(merged, old, ["kind", "key", "date"])))
+
+    def stocks_data(written: Mapping[str, DataFrame]) -> DataFrame:
+        bars = prices.stock_bars_of(written["price_bars"])
+        return changed_stocks(stored["stocks_data"], bars, first_day(written), inputs, cfg)
 
-def touched_rows(stored: DataFrame, incoming_bars: DataFrame, pe: DataFrame, mcap: DataFrame,
-                 cfg: MarketConfig = DEFAULT) -> DataFrame:
-    """Recomputed rows of the symbols that received bars, flagged ``_touched`` where a window changed."""
-    n = cfg.universe_size
-    symbols = stored.select("symbol").distinct()
-    incoming = restrict_to(incoming_bars, symbols, "symbol", n, cfg).select(*STOCK_BAR_FIELDS)
-    changed_symbols = incoming.select("symbol").distinct()
-    history = restrict_to(stored.select(*STOCK_BAR_FIELDS), changed_symbols, "symbol", n, cfg)
-    merged = replace_rows(history, incoming, ["date", "symbol"])
-    flagged = merged.join(
-        incoming.select("date", "symbol", F.lit(1).alias("_new")), ["date", "symbol"], "left"
-    )
-    reach = max(cfg.ma_windows)
-    w = Window.partitionBy("symbol").orderBy("date").rowsBetween(1 - reach, 0)
-    flagged = flagged.withColumn("_touched", F.coalesce(F.max("_new").over(w), F.lit(0)) == 1).drop("_new")
-    upe = restrict_to(pe, symbols, "symbol", n, cfg)
-    umc = restrict_to(mcap, symbols, "symbol", n, cfg)
-    enriched = stocks.enrich(flagged, upe, umc, n, cfg)
-    averaged = stocks.with_stock_averages(enriched.drop("_touched"), cfg)
-    return averaged.join(flagged.select("date", "symbol", "_touched"), ["date", "symbol"])
-
-
-def apply_incrementally(wh: Warehouse, incoming_bars: DataFrame, pe: DataFrame, mcap: DataFrame,
-                        cfg: MarketConfig = DEFAULT) -> str:
-    """Publish a new version of ``stocks_data`` rewriting only the months with touched rows."""
-    stored = wh.read("stocks_data")
-    parts = wh.part_paths("stocks_data")
-    recomputed = touched_rows(stored, incoming_bars, pe, mcap, cfg)
-    month = F.date_format("date", "yyyy-MM")
-    if "" in parts:
-        # The table is stored as one part, so no month can be kept apart: write all of them anew.
-        untouched = stored.join(recomputed.select("symbol").distinct(), "symbol", "left_anti")
-        columns = stocks.STOCK_TABLE_COLUMNS
-        rewrite = recomputed.select(*columns).unionByName(untouched.select(*columns))
-        return wh.publish({"stocks_data": rewrite}, month_parts=["stocks_data"])
-    touched_months = recomputed.filter("_touched").select(month.alias("month")).distinct()
-    # Rows of the touched months: recomputed ones for symbols that changed, stored ones for the rest.
-    fresh = recomputed.drop("_touched").withColumn("month", month).join(
-        F.broadcast(touched_months), "month", "left_semi"
-    )
-    changed_symbols = recomputed.select("symbol").distinct()
-    others = (
-        stored.withColumn("month", month)
-        .join(F.broadcast(touched_months), "month", "left_semi")
-        .join(changed_symbols, "symbol", "left_anti")
-    )
-    rewrite = fresh.select(*stocks.STOCK_TABLE_COLUMNS).unionByName(others.select(*stocks.STOCK_TABLE_COLUMNS))
-    # Every old month is offered for reuse; the months just rewritten replace theirs.
-    return wh.publish({"stocks_data": rewrite}, reuse={"stocks_data": parts}, month_parts=["stocks_data"])
+    tables = update.apply_days(stored, incoming_lines, inputs, cfg) | {
+        "price_bars": price_bars,
+        "stocks_data": stocks_data,
+    }
+    if only is not None:
+        tables = {name: spec for name, spec in tables.items() if name in (*only, "incoming_bars")}
+    publish(wh, tables, month_parts=MONTHLY, reuse=parts)
+    now = wh.part_paths("stocks_data")
+    return sorted(month for month, path in now.items() if month and parts["stocks_data"].get(month) != path)

@@ -19,7 +19,7 @@ from closingbell.config import DEFAULT, MarketConfig
 from closingbell.operators import indices as idx
 from closingbell.operators import prices, quality, reports, sectors, sessions, snapshots, stocks, universe
 from closingbell.operators.windows import adjusted_for_actions, ema, trailing_returns
-from closingbell.plans import build, update
+from closingbell.plans import build, incremental, update
 from closingbell.session import work_dir
 from closingbell.sources.archives import route_members
 from closingbell.sources.feeds import FeedTables
@@ -256,7 +256,7 @@ def full_build(spark: SparkSession, root: str, out: str | None = None, cfg: Mark
     """Build and publish the seven tables, export them as CSV, return the stock table."""
     out = out or work_dir(spark, "full_build")
     wh = Warehouse(spark, f"{out}/tables")
-    build.publish(wh, build.full_build_tables(_inputs(spark, root, cfg), cfg))
+    build.publish(wh, build.full_build_tables(_inputs(spark, root, cfg), cfg), counts=True)
     export_tables(wh, f"{out}/csv")
     return wh.read("stocks_data")
 
@@ -502,7 +502,7 @@ def build_then_update(spark: SparkSession, root: str, cutoff: dt.datetime | str
     wh = Warehouse(spark, f"{out or work_dir(spark, 'daily_update')}/tables")
     inputs = build.Inputs.from_feeds(feeds, cfg, day_prices=before)
     build.publish(wh, build.full_build_tables(inputs, cfg))
-    stored = {name: wh.read(name) for name in ("stocks_data", "indices")}
+    stored = {name: wh.read(name) for name in ("stocks_data", "price_bars")}
     build.publish(wh, update.apply_days(stored, after, build.Inputs.from_feeds(feeds, cfg), cfg))
     return wh
 
@@ -537,17 +537,30 @@ def incremental_moving_averages(spark: SparkSession, root: str,
     The stored panel (lines landed before ``cutoff``) is published in monthly
     parts; the later lines rewrite only the months whose averages changed.
     """
-    from closingbell.plans.incremental import apply_incrementally
-
     feeds, before, after = _split(spark, root, cutoff)
     wh = Warehouse(spark, f"{work_dir(spark, 'incremental')}/tables")
-    inputs = build.Inputs.from_feeds(feeds, day_prices=before)
-    build.publish(wh, {"stocks_data": build.build_stocks(inputs)}, month_parts=["stocks_data"])
-    snap = build.Inputs.from_feeds(feeds)
-    apply_incrementally(wh, prices.stock_bars(after), snap.pe, snap.mcap)
+    tables = build.full_build_tables(build.Inputs.from_feeds(feeds, day_prices=before))
+    stored = {name: tables[name] for name in incremental.MONTHLY}
+    build.publish(wh, stored, month_parts=incremental.MONTHLY)
+    incremental.apply_months(wh, after, build.Inputs.from_feeds(feeds), only=incremental.MONTHLY)
     return wh.read("stocks_data").select("date", "symbol", "ma_20", "ma_50", "ma_100", "ma_200")
 
 
+def daily_update_incremental(spark: SparkSession, root: str,
+                             cutoff: dt.datetime | str = DEFAULT_CUTOFF) -> DataFrame:
+    """The daily update, writing only the months whose rows change.
+
+    Returns the stock table with ``rewritten``: whether the row's month was
+    published anew or its stored files were kept.
+    """
+    feeds, before, after = _split(spark, root, cutoff)
+    wh = Warehouse(spark, f"{work_dir(spark, 'daily_update_incremental')}/tables")
+    tables = build.full_build_tables(build.Inputs.from_feeds(feeds, day_prices=before))
+    build.publish(wh, tables, month_parts=incremental.MONTHLY)
+    months = incremental.apply_months(wh, after, build.Inputs.from_feeds(feeds))
+    return wh.read("stocks_data").withColumn("rewritten", F.date_format("date", "yyyy-MM").isin(months))
+
+
 def index_drawdown(spark: SparkSession, root: str) -> DataFrame:
     """Each tracked index's close against its running peak, for the risk chart."""
     return idx.drawdowns(_inputs(spark, root).index_bars)

@@ -68,6 +68,16 @@ def upsert_index_returns(stored_wide: DataFrame, incoming_wide: DataFrame) -> Da
     return replace_rows(stored_wide, incoming_wide, ["date"])
 
 
+def frozen_stocks(bars: DataFrame, stored: DataFrame, inputs: Inputs, cfg: MarketConfig = DEFAULT) -> DataFrame:
+    """Bars of the symbols already stored, with the current P/E and market cap attached.
+
+    Nothing bounds the size of a stored table, so its symbols are broadcast only
+    once adaptive execution has measured them.
+    """
+    symbols = stored.select("symbol").distinct()
+    return stocks.enrich(bars.join(symbols, "symbol", "left_semi"), inputs.pe, inputs.mcap)
+
+
 def apply_days(
     stored: Mapping[str, DataFrame],
     incoming_lines: DataFrame,
@@ -76,20 +86,24 @@ def apply_days(
 ) -> dict[str, TableSpec]:
     """New versions of the published tables after applying ``incoming_lines``.
 
-    ``stored`` holds the current tables; ``snapshot_inputs`` supplies the
-    cleaned P/E, market-cap and report feeds.  Besides the seven tables the
-    result has ``incoming_bars`` (the applied lines as bars) and
-    ``missing_sessions``: weekdays without data between the stored table's
-    last date and the newest incoming date.
+    ``stored`` holds the current ``price_bars`` and ``stocks_data``;
+    ``snapshot_inputs`` supplies the cleaned P/E, market-cap and report feeds.
+    Stored bars know their delivery, so the newest one wins whatever the order in
+    which deliveries are applied.  Besides the published tables the result has
+    ``incoming_bars`` (the applied lines as bars) and ``missing_sessions``:
+    weekdays without data between the stored table's last date and the newest
+    incoming date.
     """
-    parsed = prices.parse_lines(incoming_lines)
+
+    def price_bars(written):
+        return prices.newest_bars(stored["price_bars"].unionByName(written["incoming_bars"]))
 
     def stocks_data(written):
-        new_bars = prices.stock_bars_of(written["incoming_bars"])
-        return upsert_stocks(stored["stocks_data"], new_bars, snapshot_inputs.pe, snapshot_inputs.mcap, cfg)
+        bars = prices.stock_bars_of(written["price_bars"])
+        return stocks.with_stock_averages(frozen_stocks(bars, stored["stocks_data"], snapshot_inputs, cfg), cfg)
 
     def indices(written):
-        return upsert_indices(stored["indices"], prices.index_bars_of(written["incoming_bars"]), cfg)
+        return idx.index_table(prices.index_bars_of(written["price_bars"]), cfg)
 
     def index_pct(written):
         return idx.returns_wide(idx.index_daily_returns(written["indices"]), cfg)
@@ -109,7 +123,8 @@ def apply_days(
 
     # The incoming lines are parsed once into bars, written first.
     return {
-        "incoming_bars": prices.price_bars_from_parsed(parsed, cfg),
+        "incoming_bars": prices.delivered_bars(prices.parse_lines(incoming_lines), cfg),
+        "price_bars": price_bars,
         "stocks_data": stocks_data,
         "indices": indices,
         "index_pct": index_pct,

@@ -59,7 +59,10 @@ class Warehouse:
     def manifest(self) -> DataFrame:
         try:
             return self.spark.read.schema(MANIFEST_SCHEMA).json(self.manifest_path)
-        except Exception:  # no publish yet
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            # Nothing was published yet.
             return self.spark.createDataFrame([], MANIFEST_SCHEMA)
 
     def current_version(self) -> str | None:

@@ -81,7 +81,7 @@ def stream_updates(
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        stored = {name: wh.read(name) for name in ("stocks_data", "indices")}
+        stored = {name: wh.read(name) for name in ("stocks_data", "price_bars")}
         tables = update.apply_days(stored, batch, snapshot_inputs, cfg)
         if with_breadth:
             first_day = prices.parse_lines(batch).agg(F.min("session_date").alias("_from"))
@@ -110,18 +110,20 @@ def stream_index_returns(
 ) -> StreamingQuery:
     """Keep the index table, its return matrix and the latest labelled row current.
 
-    A later arrival for a (date, index) replaces the earlier one in the index
-    table, and the matrix is re-derived from it, so it always equals the
-    matrix of all lines seen so far.
+    The warehouse must hold ``price_bars``, which may be empty.  For each
+    (date, index) the newest delivery wins, whatever the batches, and the matrix
+    is re-derived, so it always equals the matrix of all lines seen so far.
     """
     wh = Warehouse(spark, warehouse_root)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        new_bars = prices.index_bars(batch, cfg)
+        stored = wh.read("price_bars")
+        incoming = prices.delivered_bars(prices.parse_lines(batch), cfg).where("kind = 'index'")
         tables = {
-            "indices": update.upsert_indices(wh.read("indices"), new_bars, cfg),
+            "price_bars": prices.newest_bars(stored.unionByName(incoming)),
+            "indices": lambda w: idx.index_table(prices.index_bars_of(w["price_bars"]), cfg),
             "index_pct": lambda w: idx.returns_wide(idx.index_daily_returns(w["indices"]), cfg),
             "index_latest": lambda w: idx.latest_labels(w["index_pct"], cfg),
         }

@@ -83,7 +83,7 @@ def test_stream_equals_batch_update(spark, tmp_path):
     batch = Warehouse(spark, str(tmp_path / "batch"))
     build.publish(batch, build.full_build_tables(snap))
     incoming = spark.createDataFrame([r for rows in late for r in rows], RAW_PRICE_SCHEMA)
-    stored = {name: batch.read(name) for name in ("stocks_data", "indices")}
+    stored = {name: batch.read(name) for name in ("stocks_data", "price_bars")}
     build.publish(batch, update.apply_days(stored, incoming, snap))
     expected = batch.read("stocks_data")
 
