@@ -10,7 +10,7 @@ read back from storage.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,7 +22,9 @@ from closingbell.operators.windows import adjusted_for_actions, ema, trailing_re
 from closingbell.plans import build, incremental, update
 from closingbell.session import work_dir
 from closingbell.sources.archives import route_members
+from closingbell.sources.deliveries import DeliveredFeeds
 from closingbell.sources.feeds import FeedTables
+from closingbell.sources.published import read_published_csv
 from closingbell.sources.warehouse import Warehouse
 
 DEFAULT_CUTOFF = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
@@ -255,12 +257,29 @@ def rebalance_universe(spark: SparkSession, root: str, n: int = DEFAULT.universe
 def full_build(spark: SparkSession, root: str, out: str | None = None, cfg: MarketConfig = DEFAULT) -> DataFrame:
     """Build and publish the seven tables, export them as CSV, return the stock table."""
     out = out or work_dir(spark, "full_build")
+    return _publish_build(spark, build.full_build_tables(_inputs(spark, root, cfg), cfg), out)
+
+
+def _publish_build(spark: SparkSession, tables: dict[str, build.TableSpec], out: str) -> DataFrame:
     wh = Warehouse(spark, f"{out}/tables")
-    build.publish(wh, build.full_build_tables(_inputs(spark, root, cfg), cfg), counts=True)
+    build.publish(wh, tables, counts=True)
     export_tables(wh, f"{out}/csv")
     return wh.read("stocks_data")
 
 
+def build_from_files(spark: SparkSession, folder: str, out: str | None = None,
+                     cfg: MarketConfig = DEFAULT) -> DataFrame:
+    """Full build straight from the exchange's landed ZIP archives and CSV reports.
+
+    The tables are those of ``full_build``, and ``set_aside`` lists the files that
+    could not be used.
+    """
+    out = out or work_dir(spark, "build_from_files")
+    feeds = DeliveredFeeds(spark, folder, f"{out}/landed")
+    tables = build.full_build_tables(build.Inputs.from_feeds(feeds, cfg), cfg)
+    return _publish_build(spark, tables | {"set_aside": feeds.set_aside}, out)
+
+
 def export_tables(wh: Warehouse, out: str) -> str:
     """Export every published table as CSV with header in its export order."""
     names = {r["table"] for r in wh.manifest().select("table").distinct().collect()}
@@ -512,6 +531,29 @@ def daily_update(spark: SparkSession, root: str, cutoff: dt.datetime | str = DEF
     return build_then_update(spark, root, cutoff).read("stocks_data")
 
 
+def update_csv_tables(spark: SparkSession, stored: Mapping[str, str], incoming_lines: DataFrame,
+                      inputs: build.Inputs, out: str, cfg: MarketConfig = DEFAULT) -> DataFrame:
+    """Apply new price lines to published CSV files and write all seven anew.
+
+    ``stored`` gives the paths of ``stocks_data`` and ``indices``, from which the
+    other tables follow.  The old files stay as they are; the new ones become
+    visible together under ``out``.  Returns the stock table read from its new file.
+    """
+    old = {name: read_published_csv(spark, stored[name], name, cfg=cfg) for name in ("stocks_data", "indices")}
+    tables = update.apply_days(old, incoming_lines, inputs, cfg)
+    # The files do not say which delivery a row comes from, so incoming rows replace stored ones by key.
+    tables = {name: tables[name] for name in ("incoming_bars", *build.PUBLISHED_TABLES)} | {
+        "stocks_data": lambda w: update.upsert_stocks(
+            old["stocks_data"], prices.stock_bars_of(w["incoming_bars"]), inputs, cfg),
+        "indices": lambda w: update.upsert_indices(old["indices"], prices.index_bars_of(w["incoming_bars"]), cfg),
+    }
+    wh = Warehouse(spark, f"{out}/tables")
+    build.publish(wh, tables)
+    export_tables(wh, f"{out}/csv")
+    path = Warehouse(spark, f"{out}/csv").part_paths("stocks_data")[""]
+    return read_published_csv(spark, path, "stocks_data", cfg=cfg)
+
+
 def upsert_indices(spark: SparkSession, root: str, cutoff: dt.datetime | str = DEFAULT_CUTOFF) -> DataFrame:
     """Index table after upserting the lines landed from ``cutoff`` on, averages recomputed."""
     _, before, after = _split(spark, root, cutoff)

@@ -19,7 +19,6 @@ from closingbell.config import DEFAULT, MarketConfig
 from closingbell.operators import indices as idx
 from closingbell.operators import prices, reports, stocks
 from closingbell.operators.sessions import missing_sessions
-from closingbell.operators.universe import restrict_to
 from closingbell.operators.upserts import replace_rows
 from closingbell.plans.build import Inputs, TableSpec
 
@@ -40,20 +39,20 @@ INDEX_BAR_FIELDS = ("date", "security", "prev_cl_pr", "close_price", "open_price
                     "hi_52_wk", "lo_52_wk")
 
 
-def upsert_stocks(stored: DataFrame, new_bars: DataFrame, pe: DataFrame, mcap: DataFrame,
-                  cfg: MarketConfig = DEFAULT) -> DataFrame:
-    """Replace stored stock rows by incoming bars of already-stored symbols, re-enrich, re-average.
+def frozen_stocks(bars: DataFrame, stored: DataFrame, inputs: Inputs, cfg: MarketConfig = DEFAULT) -> DataFrame:
+    """Bars of the symbols already stored, with the current P/E and market cap attached.
 
-    The stored symbol set is the frozen universe, at most ``universe_size``
-    symbols, so it and the lookups restricted to it are broadcast.
+    Nothing bounds the size of a stored table, so its symbols are broadcast only
+    once adaptive execution has measured them.
     """
-    n = cfg.universe_size
     symbols = stored.select("symbol").distinct()
-    incoming = restrict_to(new_bars, symbols, "symbol", n, cfg).select(*STOCK_BAR_FIELDS)
-    merged = replace_rows(stored.select(*STOCK_BAR_FIELDS), incoming, ["date", "symbol"])
-    upe = restrict_to(pe, symbols, "symbol", n, cfg)
-    umc = restrict_to(mcap, symbols, "symbol", n, cfg)
-    return stocks.with_stock_averages(stocks.enrich(merged, upe, umc, n, cfg), cfg)
+    return stocks.enrich(bars.join(symbols, "symbol", "left_semi"), inputs.pe, inputs.mcap)
+
+
+def upsert_stocks(stored: DataFrame, new_bars: DataFrame, inputs: Inputs, cfg: MarketConfig = DEFAULT) -> DataFrame:
+    """Replace stored stock rows by incoming bars of already-stored symbols, re-enrich, re-average."""
+    merged = replace_rows(stored.select(*STOCK_BAR_FIELDS), new_bars.select(*STOCK_BAR_FIELDS), ["date", "symbol"])
+    return stocks.with_stock_averages(frozen_stocks(merged, stored, inputs, cfg), cfg)
 
 
 def upsert_indices(stored: DataFrame, new_bars: DataFrame, cfg: MarketConfig = DEFAULT) -> DataFrame:
@@ -68,16 +67,6 @@ def upsert_index_returns(stored_wide: DataFrame, incoming_wide: DataFrame) -> Da
     return replace_rows(stored_wide, incoming_wide, ["date"])
 
 
-def frozen_stocks(bars: DataFrame, stored: DataFrame, inputs: Inputs, cfg: MarketConfig = DEFAULT) -> DataFrame:
-    """Bars of the symbols already stored, with the current P/E and market cap attached.
-
-    Nothing bounds the size of a stored table, so its symbols are broadcast only
-    once adaptive execution has measured them.
-    """
-    symbols = stored.select("symbol").distinct()
-    return stocks.enrich(bars.join(symbols, "symbol", "left_semi"), inputs.pe, inputs.mcap)
-
-
 def apply_days(
     stored: Mapping[str, DataFrame],
     incoming_lines: DataFrame,

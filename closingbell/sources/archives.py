@@ -1,4 +1,4 @@
-"""Daily archives: route members to their feeds and extract them.
+"""Daily archives: route members to their feeds.
 
 Each trading day lands as one ZIP.  Members are routed by the first two
 characters of their name, compared case-insensitively: 'pd' prices,
@@ -11,14 +11,8 @@ Price members are renamed to the two-digit-year form the full build expects
 
 from __future__ import annotations
 
-import io
-import zipfile
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # Member-name prefix (lower case) -> feed kind.
 MEMBER_KINDS = {"pd": "prices", "gl": "movers", "hl": "breakouts", "mc": "mcap"}
@@ -44,58 +38,3 @@ def route_members(members: DataFrame) -> DataFrame:
         .when(F.col("kind").isNotNull(), F.col("member_name"))
     )
     return staged.select("archive_name", "member_name", "landed_at", "kind", target.alias("target_name"))
-
-
-EXTRACTED_SCHEMA = T.StructType(
-    [
-        T.StructField("archive", T.StringType()),
-        T.StructField("member_name", T.StringType()),
-        T.StructField("line_no", T.LongType()),
-        T.StructField("line", T.StringType()),
-    ]
-)
-
-
-def _explode_zip_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Text lines of every member of every ZIP in the batch (one task per file)."""
-    for pdf in batches:
-        out = []
-        for path, content in zip(pdf["path"], pdf["content"]):
-            archive = path.rsplit("/", 1)[-1]
-            with zipfile.ZipFile(io.BytesIO(content)) as zf:
-                for info in zf.infolist():
-                    if info.is_dir():
-                        continue
-                    text = zf.read(info).decode("utf-8", errors="replace")
-                    for i, line in enumerate(text.splitlines()):
-                        out.append((archive, info.filename.rsplit("/", 1)[-1], i, line))
-        yield pd.DataFrame(out, columns=["archive", "member_name", "line_no", "line"])
-
-
-def extract_archives(spark: SparkSession, folder: str, landing: str) -> DataFrame:
-    """Unpack every landed ZIP of ``folder`` into ``landing/<kind>/<target_name>/``.
-
-    Archives are read as binary files, one per row, and unpacked in tasks;
-    dropped members are skipped.  Returns the routing table of the members
-    that were extracted.
-    """
-    zips = spark.read.format("binaryFile").option("pathGlobFilter", "*.[zZ][iI][pP]").load(folder)
-    lines = zips.select("path", "content").mapInPandas(_explode_zip_lines, EXTRACTED_SCHEMA)
-    members = lines.select(
-        F.col("archive").alias("archive_name"), "member_name", F.lit(None).cast("timestamp").alias("landed_at")
-    ).distinct()
-    routed = route_members(members).filter(F.col("kind").isNotNull())
-    keep = lines.join(
-        routed.select(F.col("archive_name").alias("archive"), "member_name", "kind", "target_name"),
-        ["archive", "member_name"],
-    )
-    # One task per member keeps each extracted file whole and in line order.
-    (
-        keep.repartition("kind", "target_name")
-        .sortWithinPartitions("kind", "target_name", "line_no")
-        .select("kind", "target_name", "line")
-        .write.mode("errorifexists")
-        .partitionBy("kind", "target_name")
-        .text(landing)
-    )
-    return routed

@@ -1,8 +1,6 @@
-"""Raw feed tables and landed CSV report files.
+"""Raw feed tables: one Parquet table per feed in a folder, the landed feed history.
 
 Feeds are read lazily: a table is only opened when an operator asks for it.
-Two layouts are supported: one Parquet table per feed in a folder (the landed
-feed history), and the exchange's own CSV files in a landing folder.
 """
 
 from __future__ import annotations
@@ -114,54 +112,7 @@ class FeedTables:
         return self._read("archive_members")
 
 
-def _with_file_metadata(df: DataFrame) -> DataFrame:
-    return df.select(
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
-        *[F.col(c) for c in df.columns],
-    )
-
-
-def read_price_files(spark: SparkSession, folder: str, glob: str = "[Pp][Dd]*.[cC][sS][vV]") -> DataFrame:
-    """Stack every landed price CSV of ``folder`` into raw lines.
-
-    The schema is fixed (all strings) and each file's header is checked
-    against it, so a reordered or renamed header fails instead of silently
-    shifting columns.  The file name and landing time come from file metadata.
-    """
-    df = (
-        spark.read.schema(PRICE_CSV_SCHEMA)
-        .option("header", True)
-        .option("enforceSchema", False)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("pathGlobFilter", glob)
-        .csv(folder)
-    )
-    return _with_file_metadata(df).select(*RAW_PRICE_SCHEMA.fieldNames())
-
-
-def normalize_header(name: str, underscores: bool = True) -> str:
-    n = name.strip().lower()
-    n = n.replace(" ", "_") if underscores else n
+def normalize_header(name: str) -> str:
+    """A column name as the feed tables spell it, whatever the case, padding and spaces of the header."""
+    n = name.strip().lower().replace(" ", "_")
     return {"market_cap(rs.)": "market_cap_rs", "adjusted_p/e": "adjusted_pe", "symbol_p/e": "symbol_pe"}.get(n, n)
-
-
-def read_report_files(spark: SparkSession, folder: str, prefix: str) -> DataFrame:
-    """Read landed report CSVs whose name starts with ``prefix`` (any case), by header.
-
-    Headers are trimmed and lower-cased with spaces as underscores; the
-    market-cap header in any case becomes ``market_cap_rs``.  Every value stays
-    text until the report's own cleaning step.
-    """
-    glob = "".join(f"[{c.upper()}{c.lower()}]" if c.isalpha() else c for c in prefix) + "*"
-    df = (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("pathGlobFilter", glob)
-        .csv(folder)
-    )
-    renamed = df.toDF(*[normalize_header(c) for c in df.columns])
-    return renamed.select(F.col("_metadata.file_name").alias("file_name"), *renamed.columns)

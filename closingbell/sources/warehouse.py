@@ -162,6 +162,7 @@ class Warehouse:
         if fmt == "csv":
             (
                 w.option("header", True)
+                .option("escape", '"')
                 .option("ignoreLeadingWhiteSpace", False)
                 .option("ignoreTrailingWhiteSpace", False)
                 .csv(path)

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-import io
+import csv
 import os
 import zipfile
 
-import pytest
 from pyspark.sql import functions as F
 
 from closingbell.operators import prices, snapshots
-from closingbell.sources.archives import extract_archives, route_members
-from closingbell.sources.feeds import read_price_files, read_report_files
+from closingbell.sources.archives import route_members
+from closingbell.sources.deliveries import DeliveredFeeds
+from closingbell.sources.published import column_types, read_published_csv
 from closingbell.sources.warehouse import Warehouse
 
 # Made-up price report lines in the exchange's column layout.
@@ -29,62 +29,58 @@ def _write(path, text):
         f.write(text)
 
 
-def test_price_csv_files_read_with_dates_from_names(spark, tmp_path):
-    folder = tmp_path / "prices"
-    folder.mkdir()
-    _write(folder / "Pd150426.csv", PRICE_HEADER + "\n" + "\n".join(PRICE_ROWS) + "\n")
-    _write(folder / "pd16042026.csv", PRICE_HEADER + "\n" + PRICE_ROWS[0].replace("10.40", "10.60") + "\n")
-    _write(folder / "notes.txt", "not a price file\n")
-    raw = read_price_files(spark, str(folder))
-    assert raw.count() == 4
-    bars = {(r["date"].isoformat(), r["symbol"]): r for r in prices.stock_bars(raw).collect()}
-    assert bars[("2026-04-15", "ACME")]["close_price"] == 10.4
-    assert bars[("2026-04-16", "ACME")]["close_price"] == 10.6
-    assert bars[("2026-04-15", "BOLT")]["open_price"] is None
-    assert bars[("2026-04-15", "BOLT")]["security"] == "Bolt Works"
-    assert [r["security"] for r in prices.index_bars(raw).collect()] == ["Mkt 50"]
-
-
-def test_reordered_price_header_is_rejected(spark, tmp_path):
-    folder = tmp_path / "bad"
-    folder.mkdir()
-    cols = PRICE_HEADER.split(",")
-    cols[1], cols[2] = cols[2], cols[1]
-    _write(folder / "Pd150426.csv", ",".join(cols) + "\n" + PRICE_ROWS[0] + "\n")
-    with pytest.raises(Exception):
-        read_price_files(spark, str(folder)).collect()
-
-
-def test_report_files_by_header_and_prefix(spark, tmp_path):
-    folder = tmp_path / "reports"
-    folder.mkdir()
-    _write(folder / "MCAP15042026.csv",
-           "Trade Date,Symbol,Series,Security Name,Category,Last Trade Date,Face Value,Issue Size,Close Price,"
-           "Market Cap(Rs.)\n15 Apr 2026, ACME,EQ,Acme Tools Ltd,Listed,15-APR-2026,1,1000,10.40,10400.00\n")
-    _write(folder / "mcx_150426.csv", "x\n1\n")
-    raw = read_report_files(spark, str(folder), "mcap")
-    lookup = snapshots.mcap_lookup(snapshots.mcap_snapshots(raw)).collect()
+def _zip(path, members, landed):
+    with zipfile.ZipFile(path, "w") as archive:
+        for name, text in members.items():
+            archive.writestr(name, text)
+    os.utime(path, (landed, landed))
+
+
+def test_files_are_read_by_their_own_headers(spark, tmp_path):
+    columns = [line.split(",") for line in (PRICE_HEADER, *PRICE_ROWS)]
+    turned = "\n".join(",".join(reversed(cells)) for cells in columns).replace("CLOSE_PRICE", " Close price ")
+    resent = PRICE_HEADER.lower() + "\n" + PRICE_ROWS[0].replace("10.40", "10.60") + "\n"
+    movers = 'SECURITY,Gain_Loss\n"Acme, ""Tools"" Ltd",G\n'
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    _zip(landing / "PR150426.zip", {"Pd150426.csv": turned, "Gl150426.csv": movers, "Readme.txt": "x"}, 1_776_260_000)
+    _zip(landing / "PR15042026.ZIP", {"Pd150426.csv": resent, "pdf_notice_150426.txt": "Notice"}, 1_776_350_000)
+    _write(landing / "PE_150426.csv", "\ufeffsymbol,ADJUSTED P/E\nACME,12.5\n")
+    _write(landing / "MCAP15042026.csv", "Symbol,Series,Market Cap(Rs.)\nACME,EQ,10400.00\nBOLT\n")
+    (landing / "PRbad.zip").write_bytes(b"not an archive")
+    feeds = DeliveredFeeds(spark, str(landing), str(tmp_path / "landed"))
+
+    assert feeds.day_prices.count() == 4
+    assert feeds.day_prices.select("landed_at").distinct().count() == 2
+    bars = {r["symbol"]: r for r in prices.stock_bars(feeds.day_prices).collect()}
+    # The resend has the same file name and landed later, so its close counts.
+    assert (bars["ACME"]["close_price"], bars["BOLT"]["close_price"]) == (10.6, 20.5)
+    assert bars["BOLT"]["security"] == "Bolt Works" and bars["BOLT"]["open_price"] is None
+    assert [r["security"] for r in prices.index_bars(feeds.day_prices).collect()] == ["Mkt 50"]
+    assert [r["security"] for r in feeds.movers_report.collect()] == ['Acme, "Tools" Ltd']
+    assert [r["adjusted_pe"] for r in feeds.pe_report.collect()] == ["12.5"]
+    lookup = snapshots.mcap_lookup(snapshots.mcap_snapshots(feeds.mcap_report)).collect()
     assert [(r["symbol"], r["mcap"]) for r in lookup] == [("ACME", 10400.0)]
-
-
-def test_archives_are_routed_and_extracted(spark, tmp_path):
-    zips = tmp_path / "zips"
-    zips.mkdir()
-    buf = io.BytesIO()
-    with zipfile.ZipFile(buf, "w") as zf:
-        zf.writestr("pd15042026.csv", PRICE_HEADER + "\n" + PRICE_ROWS[0] + "\n")
-        zf.writestr("Gl150426.csv", "GAIN_LOSS,SECURITY\nG,Acme Tools Ltd\n")
-        zf.writestr("Readme.txt", "ignore me\n")
-        zf.writestr("mcx_150426.csv", "x\n")
-    (zips / "PR15042026.zip").write_bytes(buf.getvalue())
-    landing = str(tmp_path / "landing")
-    routed = {r["member_name"]: (r["kind"], r["target_name"]) for r in extract_archives(spark, str(zips), landing).collect()}
-    assert routed == {"pd15042026.csv": ("prices", "Pd150426.csv"), "Gl150426.csv": ("movers", "Gl150426.csv"),
-                      "mcx_150426.csv": ("mcap", "mcx_150426.csv")}
-    price_dir = os.path.join(landing, "kind=prices", "target_name=Pd150426.csv")
-    lines = spark.read.text(price_dir).collect()
-    assert [r[0] for r in lines] == [PRICE_HEADER, PRICE_ROWS[0]]
-    assert not os.path.exists(os.path.join(landing, "kind=null"))
+    problems = {r["file_name"]: r["problem"] for r in feeds.set_aside.collect()}
+    assert set(problems) == {"pdf_notice_150426.txt", "PRbad.zip"}
+    assert problems["pdf_notice_150426.txt"].startswith("no column series, symbol")
+
+
+def test_published_csv_in_both_date_forms(spark, tmp_path):
+    names = list(column_types("stocks_data"))
+    rows = [
+        {"date": "2025-09-30", "symbol": "ACME", "security": 'Acme, "Tools" Ltd', "close_price": "0.1"},
+        {"date": "2025-10-01", "symbol": "ACME", "security": " padded ", "close_price": "1.2345678901234567E9"},
+        {"date": "01-10-2025", "symbol": "ACME", "security": " padded ", "close_price": "1.2345678901234567E9"},
+    ]
+    with open(tmp_path / "stocks.csv", "w", newline="") as file:
+        writer = csv.DictWriter(file, names)
+        writer.writeheader()
+        writer.writerows(rows)
+    found = read_published_csv(spark, str(tmp_path / "stocks.csv"), "stocks_data").orderBy("date").collect()
+    assert [(str(r.date), r.security, r.close_price, r.ma_20) for r in found] == [
+        ("2025-09-30", 'Acme, "Tools" Ltd', 0.1, None), ("2025-10-01", " padded ", 1.2345678901234567e9, None),
+    ]
 
 
 def test_member_routing_rule(spark):
