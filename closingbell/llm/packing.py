@@ -10,52 +10,58 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closingbell.llm.text import map_texts, words
 from closingbell.session import work_dir
 
-#: Lengths keep this many leading binary digits in the histogram, which bounds its size.
-PRECISION = 9
-
 
 def count_words(text: str | None) -> int:
     return len(words(text))
 
 
-def coarse(length: Column) -> Column:
-    """The length with its low bits cleared beyond PRECISION digits: exact below 512."""
-    bits = F.length(F.bin(length))
-    unit = F.pow(F.lit(2.0), F.greatest(bits - PRECISION, F.lit(0))).cast("long")
-    return F.floor(length / unit) * unit
-
-
 def best_edges(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> list[int]:
     """Upper edges of at most `buckets` buckets with the least total padding.
 
     `lengths` ascend and the last is always an edge. cost[j] is the least
-    padded size of the first j lengths with the buckets used so far.
+    padded size of the first j lengths with the buckets used so far. Ending a
+    bucket that starts after length i costs rows[j] * x + (cost[i] - rows[i] * x)
+    at edge x, a line for each i; as edges ascend, the lowest line only moves on,
+    so each bucket takes one pass over the lengths.
     """
-    rows = np.concatenate([[0], np.cumsum(counts)]).astype(np.float64)
-    size = len(lengths)
-    cost = np.concatenate([[0.0], np.full(size, np.inf)])
+    edges, rows = [int(x) for x in lengths], [0, *(int(x) for x in np.cumsum(counts))]
+    cost: list[int | None] = [0] + [None] * len(edges)
     choices = []
-    for _ in range(min(buckets, size)):
-        step, choice = cost.copy(), np.full(size + 1, -1)
-        for j in range(1, size + 1):
-            padded = cost[:j] + (rows[j] - rows[:j]) * lengths[j - 1]
-            i = int(padded.argmin())
-            if padded[i] < step[j]:
-                step[j], choice[j] = padded[i], i
+    for _ in range(min(buckets, len(edges))):
+        step: list[int | None] = [None] * len(cost)
+        choice = [0] * len(cost)
+        lines: list[int] = []
+        head = 0
+        for j, edge in enumerate(edges, 1):
+            if cost[j - 1] is not None:
+                while len(lines) - head > 1 and above(cost, rows, *lines[-2:], j - 1):
+                    lines.pop()
+                lines.append(j - 1)
+            while len(lines) - head > 1 and cost[lines[head + 1]] - cost[lines[head]] <= edge * (
+                rows[lines[head + 1]] - rows[lines[head]]
+            ):
+                head += 1
+            if len(lines) > head:
+                i = choice[j] = lines[head]
+                step[j] = cost[i] + (rows[j] - rows[i]) * edge
         cost = step
         choices.append(choice)
-    edges, j = [], size
+    found, j = [], len(edges)
     for choice in reversed(choices):
-        if j and choice[j] >= 0:
-            edges.append(int(lengths[j - 1]))
-            j = int(choice[j])
-    return edges[::-1]
+        found.append(edges[j - 1])
+        j = choice[j]
+    return found[::-1]
+
+
+def above(cost: list[int], rows: list[int], a: int, b: int, c: int) -> bool:
+    """Whether line b is nowhere lower than both its neighbours a and c."""
+    return (cost[c] - cost[a]) * (rows[b] - rows[a]) <= (cost[b] - cost[a]) * (rows[c] - rows[a])
 
 
 def pack(
@@ -78,14 +84,8 @@ def pack(
     spark = documents.sparkSession
     map_texts(documents, lambda text: (count_tokens(text),), "n_tokens long").write.parquet(f"{work}/lengths")
     lengths = spark.read.parquet(f"{work}/lengths")
-    histogram = (
-        lengths.groupBy(coarse(F.col("n_tokens")).alias("bin"))
-        .agg(F.max("n_tokens").alias("longest"), F.count("*").alias("rows"))
-        .orderBy("bin")
-        .collect()
-    )
-    longest = np.array([row["longest"] for row in histogram], np.int64)
-    rows = np.array([row["rows"] for row in histogram], np.int64)
+    histogram = lengths.groupBy("n_tokens").count().orderBy("n_tokens").toArrow()
+    longest, rows = (column.to_numpy() for column in histogram.columns)
     edges = best_edges(longest, rows, buckets) or [0]
     held = np.bincount(np.searchsorted(edges, longest), rows, len(edges))
     plan = F.array(
