@@ -22,8 +22,12 @@ from pyspark.sql import functions as F
 
 from closingbell.llm.text import map_texts
 
-#: A "<" that no letter, slash, "!" or "?" follows is text.
-TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(?=[A-Za-z/!?])([/!?]?)([A-Za-z][A-Za-z0-9:-]*)?((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+#: A "<" that no letter, slash, "!" or "?" follows is text. Quotes enclose a value only right after "=".
+TAG = re.compile(
+    r"<!--.*?(?:-->|\Z)|<(?=[A-Za-z/!?])([/!?]?)([A-Za-z][A-Za-z0-9:-]*)?"
+    r"((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')|=)*+)>",
+    re.S,
+)
 NAMED = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 SPACES = re.compile(r"[\x20\x09-\x0D]+")
