@@ -86,6 +86,10 @@ def votes() -> list[Column]:
     ]
 
 
+#: How many good and bad texts the prior on votes counts for; more texts than that overrule it.
+BELIEF = (200.0, 2.0)
+
+
 def posteriors(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> np.ndarray:
     """Probability of a good text for each pattern of votes.
 
@@ -95,10 +99,11 @@ def posteriors(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> n
     point takes any bad vote as a sign of a bad text. The prior says that a rule
     seldom votes bad on a good text; how it votes on bad texts is left to the data.
     """
+    if not len(patterns):
+        return np.zeros(0)
     good = 0.95 * 0.15 ** (patterns < 0).sum(axis=1)
-    total = counts.sum()
     prior = {-1: (0.005, 0.3), 0: (0.045, 0.1), 1: (0.95, 0.6)}
-    belief = total * np.array([1.0, 0.01])
+    belief = np.array(BELIEF)
     for _ in range(rounds):
         odds = np.zeros(len(patterns))
         weights = np.stack([counts * good, counts * (1 - good)])
