@@ -22,6 +22,8 @@ Q = 12
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 SECOND = np.uint64(0xC2B2AE3D27D4EB4F)
 FILTER_BITS = np.uint64(64 - 22)
+#: Bytes of a text that are searched at once.
+STRETCH = 1 << 18
 #: Case and white space do not distinguish texts: A-Z become a-z, white space becomes a space.
 FOLD = bytes(32 if code in b"\t\n\r\x0b\x0c" else code + 32 if 65 <= code <= 90 else code for code in range(256))
 
@@ -40,7 +42,10 @@ def grams(data: bytes) -> np.ndarray:
 
 @dataclass
 class PassageIndex:
-    """Q-grams of a block of passages, sorted, with their passage and offset."""
+    """Q-grams of a block of passages, sorted, with their passage and offset.
+
+    Passages from number `len(needed)` on are looked for as they are.
+    """
 
     items: list
     texts: list[bytes]
@@ -53,24 +58,31 @@ class PassageIndex:
 
 
 def build_index(passages: list[tuple[object, str | None]], edit_rate: float) -> PassageIndex:
-    """Index the passages of at least 12 bytes; shorter ones cannot be told from chance.
+    """Index the q-grams that occur once in their passage; repeated ones tell nothing about the place.
 
     The edit budget is `edit_rate` of the length, lowered where needed so that
-    a match always shares a q-gram.
+    a match always shares a q-gram: each edit spoils Q of them at most. Passages
+    without such q-grams (very short, or one phrase over and over) must match
+    exactly, as whole words.
     """
-    kept = [(item, data) for item, text in passages if len(data := utf8(text).translate(FOLD).strip()) >= Q]
-    sizes = np.array([len(data) for _, data in kept], np.int64)
-    edits = np.minimum((edit_rate * sizes).astype(np.int64), np.maximum(sizes // Q - 1, 0))
-    hashes = [grams(data) for _, data in kept]
-    keys = np.concatenate([np.empty(0, np.uint64), *hashes])
+    found = [(item, data) for item, text in passages if (data := utf8(text).translate(FOLD).strip())]
+    single = []
+    for item, data in found:
+        values, first, times = np.unique(grams(data), return_index=True, return_counts=True)
+        single.append((item, data, values[times == 1], first[times == 1]))
+    kept = [one for one in single if len(one[2])]
+    plain = [one for one in single if not len(one[2])]
+    known = np.array([len(values) for _, _, values, _ in kept], np.int64)
+    edits = np.array([int(edit_rate * len(data)) for _, data, _, _ in kept], np.int64)
+    edits = np.minimum(edits, np.maximum(known - 1, 0) // Q)
+    keys = np.concatenate([np.empty(0, np.uint64), *(values for _, _, values, _ in kept)])
+    offset = np.concatenate([np.empty(0, np.int64), *(first for _, _, _, first in kept)])
     order = np.argsort(keys, kind="stable")
-    owner = np.repeat(np.arange(len(kept)), [len(h) for h in hashes])
-    offset = np.concatenate([np.empty(0, np.int64), *(np.arange(len(h)) for h in hashes)])
     seen = np.zeros(1 << 22, bool)
     seen[(keys * SPREAD) >> FILTER_BITS] = True
     return PassageIndex(
-        [item for item, _ in kept], [data for _, data in kept], edits, sizes + 1 - (edits + 1) * Q,
-        keys[order], owner[order], offset[order].astype(np.int64), seen,
+        [one[0] for one in kept + plain], [one[1] for one in kept + plain], edits, known - edits * Q,
+        keys[order], np.repeat(np.arange(len(kept)), known)[order], offset[order].astype(np.int64), seen,
     )
 
 
@@ -110,25 +122,46 @@ def find_passages(index: PassageIndex, text: str | None) -> list[tuple[int, int,
     """(passage, edits, start, end) of the best match of each passage in the text.
 
     Offsets count bytes of the UTF-8 text. Equal matches give the first one.
+    Long texts are read in stretches that overlap by more than a passage, which
+    bounds the matches held at once.
     """
     data = utf8(text).translate(FOLD)
+    longest = 2 * max(map(len, index.texts), default=0)
+    found: dict[int, tuple[int, int, int]] = {}
+    for at in range(0, max(len(data), 1), STRETCH):
+        for item, (edits, start, end) in find_near(index, data[at : at + STRETCH + longest], longest).items():
+            match = edits, start + at, end + at
+            found[item] = min(match, found.get(item, match))
+    for item in range(len(index.needed), len(index.texts)):
+        passage, start = index.texts[item], -1
+        while (start := data.find(passage, start + 1)) >= 0:
+            end = start + len(passage)
+            if not (data[start - 1 : start].isalnum() or data[end : end + 1].isalnum()):
+                found[item] = 0, start, end
+                break
+    return [(item, *match) for item, match in found.items()]
+
+
+def find_near(index: PassageIndex, data: bytes, longest: int) -> dict[int, tuple[int, int, int]]:
+    """The best match of each indexed passage in a stretch of text: edits, start and end."""
     hashes = grams(data)
     positions = np.flatnonzero(index.seen[(hashes * SPREAD) >> FILTER_BITS])
     if not len(index.needed) or len(positions) < index.needed.min():
-        return []
+        return {}
     hashes = hashes[positions]
     first = np.searchsorted(index.keys, hashes)
     count = np.searchsorted(index.keys, hashes, "right") - first
     total = int(count.sum())
     if not total:
-        return []
+        return {}
     entry = np.repeat(first - np.cumsum(count) + count, count) + np.arange(total)
     owner = index.owner[entry]
     diagonal = np.repeat(positions, count) - index.offset[entry]
     # Bands of 2 * width diagonals start every `width`, so any k + 1 neighbours share a band.
     width = index.edits[owner] + 1
-    reach = len(data) + 1
-    low = (diagonal + max(map(len, index.texts))) // width
+    reach = len(data) + longest + 1
+    # Bands are numbered within their passage.
+    low = (diagonal + longest) // width
     bands = np.concatenate([owner * 2 * reach * 2 + low, owner * 2 * reach * 2 + low - 1])
     bands, where, hits = np.unique(bands, return_index=True, return_counts=True)
     found: dict[int, tuple[int, int, int]] = {}
@@ -140,7 +173,7 @@ def find_passages(index: PassageIndex, text: str | None) -> list[tuple[int, int,
         match = align(index.texts[item], data, int(diagonal[place]), 2 * budget + 2)
         if match[0] <= budget:
             found[item] = min(match, found.get(item, match))
-    return [(item, *match) for item, match in found.items()]
+    return found
 
 
 def passage_blocks(benchmark: DataFrame, edit_rate: float, block_bytes: int) -> list[PassageIndex]:
@@ -165,7 +198,8 @@ def find_leaks(
     A passage counts as found when a stretch of the text matches it with edits
     of at most `edit_rate` of its length; start and end are byte offsets. The
     benchmark is indexed in blocks of bounded size, one pass over the documents
-    each. Null, empty and short texts hold no passage.
+    each. Passages of under 12 bytes are found as whole words, without edits. Null
+    and empty texts hold no passage.
     """
     spark = documents.sparkSession
     item_type = benchmark.schema["item_id"].dataType.simpleString()

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import math
 import random
+import time
 from collections import Counter
+from itertools import combinations
 from zlib import crc32
 
 import numpy as np
@@ -124,13 +126,19 @@ def test_rule_counts():
 
 
 def test_bucket_edges_are_optimal():
-    lengths, counts = np.array([1, 2, 5, 9, 10]), np.array([5, 1, 4, 1, 7])
+    source = random.Random(7)
+    for buckets in (1, 2, 3, 4, 9):
+        lengths = np.array(sorted(source.sample(range(0, 60), 8)))
+        counts = np.array([source.choice((1, 2, 50, 1000)) for _ in lengths])
 
-    def padded(edges):
-        return sum(c * min(e for e in edges if e >= n) for n, c in zip(lengths, counts))
+        def padded(edges):
+            return sum(int(c) * min(e for e in edges if e >= n) for n, c in zip(lengths, counts))
 
-    best = min(padded({a, b, 10}) for a in lengths for b in lengths)
-    assert padded(packing.best_edges(lengths, counts, 3)) == best
+        best = min(padded([*some, lengths[-1]]) for some in combinations(lengths, min(buckets, 8) - 1))
+        edges = packing.best_edges(lengths, counts, buckets)
+        assert padded(edges) == best and len(edges) <= buckets
+    assert packing.best_edges(np.array([], int), np.array([], int), 4) == []
+    assert len(packing.best_edges(np.arange(50_000), np.ones(50_000, int), 16)) == 16
 
 
 def test_packing_keeps_every_row_within_the_budget(spark, documents):
@@ -165,6 +173,8 @@ def test_page_text_without_boilerplate():
         ("<head><title>T</title><header>Top</header><p>One", ["Top", "One"]),
         ("<HEAD><style>p {}</styles></STYLE ></HEAD><p>One", ["One"]),
         ("<p>a < b and c > d, 1 <2> 0</p>", ["a < b and c > d, 1 <2> 0"]),
+        ("<p class=\"a\"\">Hello<p title=don't>you</p>", ["Hello", "you"]),
+        ("<p title='a > b' id = \"c>d\">One</p><p data-x=\">Two</p>", ["One", "Two"]),
     ],
 )
 def test_page_blocks_keep_all_visible_text(page, texts):
@@ -182,3 +192,62 @@ def test_quotes_give_reply_order(spark):
         (1, 0, 0, 0, None, "How are you?"), (1, 1, 1, 0, None, "Other topic"), (1, 2, 0, 1, 0, "Fine."),
         (1, 3, 0, 2, 2, "Good"), (2, 0, 0, 0, None, None),
     ]
+
+
+def test_the_message_with_most_quoted_lines_is_answered(spark):
+    rows = [
+        (1, 0, "user", "Hello\nWhere is the map?\nThanks"), (1, 1, "user", "Hello"), (1, 2, "user", "Thanks"),
+        (1, 3, "user", "> Hello\n> Where is the map?\n> Thanks\nIn the drawer."), (1, 4, "user", "> Hello\nHi!"),
+    ]
+    messages = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    assert {r.turn: r.reply_to for r in quotation.find_answered(messages).collect()} == {3: 0, 4: 1}
+
+
+def fewest_edits(passage, text):
+    """Edits between the passage and its best stretch of the text, over the whole table of distances."""
+    row = [0] * (len(text) + 1)
+    for i, letter in enumerate(passage, 1):
+        above, row = row, [i]
+        for j, other in enumerate(text, 1):
+            row.append(min(above[j - 1] + (letter != other), above[j] + 1, row[-1] + 1))
+    return min(row)
+
+
+def test_passages_equal_a_search_over_all_stretches(monkeypatch):
+    monkeypatch.setattr(decontamination, "STRETCH", 150)
+    source = random.Random(11)
+
+    def letters(count):
+        return "".join(source.choice("abcdef ghi") for _ in range(count)).strip()
+
+    passages = [letters(source.randint(50, 110)) for _ in range(5)] + ["ab" * 30, "cab"]
+    index = decontamination.build_index(list(enumerate(passages)), 0.06)
+    budget = {item: int(edits) for item, edits in zip(index.items, index.edits)}
+    hits = 0
+    for _ in range(40):
+        item = source.randrange(5)
+        copied = list(passages[item])
+        for _ in range(source.randrange(8)):
+            copied[source.randrange(len(copied))] = source.choice(["", "x", "yz"])
+        text = letters(source.randrange(200)) + "".join(copied) + letters(source.randrange(200))
+        found = {index.items[one]: edits for one, edits, _, _ in decontamination.find_passages(index, text)}
+        best = {item: fewest_edits(passages[item], text) for item in budget}
+        assert {k: v for k, v in found.items() if k in budget} == {k: v for k, v in best.items() if v <= budget[k]}
+        hits += len(found)
+    assert hits > 10
+    exact = decontamination.find_passages(index, "x " + "ab" * 30 + " cab. scabs")
+    assert [(index.items[item], *match) for item, *match in exact] == [(5, 0, 2, 62), (6, 0, 63, 66)]
+
+
+def test_long_runs_of_one_character_are_searched_quickly():
+    index = decontamination.build_index([(1, "_" * 300), (2, "Fill in: " + "_" * 300 + " and sign below the line.")], 0.06)
+    started = time.monotonic()
+    found = decontamination.find_passages(index, "_" * 1_000_000)
+    assert [index.items[item] for item, *_ in found] == [1] and time.monotonic() - started < 20
+
+
+def test_rules_on_tables_without_usable_texts(spark):
+    failing = spark.createDataFrame([(1, None, 0), (2, "", 0), (3, "a b", 0), (4, "x y z u v " * 9, 0)], "doc_id long, text string, pattern int")
+    found = rules.judge_quality(failing, work_dir(spark, "test-failing")).collect()
+    assert sorted((r.doc_id, r.base_failed, r.kept) for r in found) == [(i, True, False) for i in (1, 2, 3, 4)]
+    assert rules.judge_quality(failing.limit(0), work_dir(spark, "test-no-texts")).collect() == []
