@@ -13,6 +13,7 @@ import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from hashlib import sha256
+from random import Random
 from zlib import crc32
 
 import numpy as np
@@ -84,23 +85,29 @@ def written(spans: list[Span]) -> str:
 
 @dataclass
 class Tokens:
-    """Tokens that may be personal data, as nodes of the random field."""
+    """Tokens with a digit or an @, as nodes of the random field.
+
+    `whole` tells which have a mailbox or enough digits to be an entity alone.
+    """
 
     starts: list[int]
     ends: list[int]
+    whole: list[bool]
     features: np.ndarray
     chain: np.ndarray
     skip: np.ndarray
 
 
 FEATURES = 6
+#: Log-potential of a label that is known.
+CERTAIN = 30.0
 SPACE = 1 << 12
 
 
 def read_tokens(text: str) -> Tokens:
-    """Nodes with their features; edges join neighbours, and each token to the last one it resembles."""
-    starts, ends, features, chain, skip = [], [], [], [], []
-    last: dict[str, int] = {}
+    """Nodes with their features; edges join neighbours, and each token to the first one it resembles."""
+    starts, ends, whole, features, chain, skip = [], [], [], [], [], []
+    first: dict[str, int] = {}
     before, position = "", -2
     for place, match in enumerate(TOKEN.finditer(text)):
         token = match[0]
@@ -111,8 +118,8 @@ def read_tokens(text: str) -> Tokens:
         start = match.start() + token.find(core) if core else match.start()
         starts.append(start)
         ends.append(start + len(core or token))
-        digits = NOT_DIGITS.sub("", core[:200])
-        shape = core[:80]
+        digits = NOT_DIGITS.sub("", core)
+        shape = core
         for pattern, sign in SHAPE:
             shape = pattern.sub(sign, shape)
         near = before if position == place - 1 else ""
@@ -127,23 +134,26 @@ def read_tokens(text: str) -> Tokens:
         )
         if node and position == place - 1:
             chain.append((node - 1, node))
-        keys = {"mailbox " + core.split("@")[0].lower()[:200]}
-        if len(digits) >= 7:
-            keys.add("digits " + digits[-7:])
-        for other in {last[key] for key in keys if key in last} - {node - 1 if position == place - 1 else -1}:
-            skip.append((other, node))
-        last.update(dict.fromkeys(keys, node))
+        key = None
+        if "@" in core.strip("@"):
+            key = "mailbox " + core.split("@")[0].lower()
+        elif len(digits) >= 7:
+            key = "digits " + digits[-7:]
+        whole.append(key is not None)
+        if key and first.setdefault(key, node) != node:
+            skip.append((first[key], node))
         before, position = shape, place
     edges = lambda pairs: np.array(pairs, np.int64).reshape(-1, 2)
-    return Tokens(starts, ends, np.array(features, np.int64).reshape(-1, FEATURES), edges(chain), edges(skip))
+    return Tokens(starts, ends, whole, np.array(features, np.int64).reshape(-1, FEATURES), edges(chain), edges(skip))
 
 
 def pattern_labels(tokens: Tokens, spans: list[Span]) -> np.ndarray:
-    """The kind of the pattern span that covers each token, else OTHER."""
+    """The kind of the first pattern span that covers part of each token, else OTHER."""
     labels = np.full(len(tokens.starts), OTHER)
-    starts, ends = np.array(tokens.starts), np.array(tokens.ends)
-    for start, kind, end in spans:
-        labels[(starts < end) & (ends > start) & (labels == OTHER)] = kind
+    low = np.searchsorted(tokens.ends, [start for start, _, _ in spans], "right")
+    high = np.searchsorted(tokens.starts, [end for _, _, end in spans], "left")
+    for (_, kind, _), a, b in zip(reversed(spans), low[::-1].tolist(), high[::-1].tolist()):
+        labels[a:b] = kind
     return labels
 
 
@@ -155,9 +165,17 @@ class SkipChainField:
     chain: np.ndarray
     skip: np.ndarray
 
-    def marginals(self, tokens: Tokens, rounds: int = 12) -> np.ndarray:
-        """Label probabilities of each token by damped loopy sum-product passing."""
+    def marginals(self, tokens: Tokens, known: np.ndarray | None = None) -> np.ndarray:
+        """Label probabilities of each token by damped loopy sum-product passing until the messages settle.
+
+        `known` gives the labels that are certain, and OTHER where none is. A
+        field with loops may keep swinging; it is read after as many rounds as
+        it has tokens, and 50 more.
+        """
         local = self.nodes[tokens.features].sum(axis=1)
+        if known is not None:
+            local[known != OTHER] = -CERTAIN
+            local[np.arange(len(known)), known] += CERTAIN * (known != OTHER)
         edges = np.concatenate([tokens.chain, tokens.skip])
         forward = np.concatenate(
             [np.repeat(self.chain[None], len(tokens.chain), 0), np.repeat(self.skip[None], len(tokens.skip), 0)]
@@ -168,23 +186,62 @@ class SkipChainField:
         messages = np.zeros((len(source), OTHER + 1))
         back = np.concatenate([np.arange(len(edges)) + len(edges), np.arange(len(edges))])
         belief = local.copy()
-        for _ in range(rounds if len(edges) else 0):
+        for _ in range(len(local) + 50 if len(edges) else 0):
             incoming = belief[source] - messages[back]
             incoming = np.exp(incoming - incoming.max(axis=1, keepdims=True))
             sent = np.log(np.einsum("el,elm->em", incoming, potential))
-            messages = 0.5 * messages + 0.5 * (sent - sent.max(axis=1, keepdims=True))
+            change = 0.5 * (sent - sent.max(axis=1, keepdims=True) - messages)
+            messages += change
             belief = local.copy()
             np.add.at(belief, target, messages)
+            if np.abs(change).max() < 1e-6:
+                break
         belief = np.exp(belief - belief.max(axis=1, keepdims=True))
         return belief / belief.sum(axis=1, keepdims=True)
 
 
+def rewritten(text: str, kind: int, random: Random) -> str:
+    """An entity as people write it loosely, which the patterns miss; empty if there is no such form."""
+    if kind == 0:
+        mailbox, domain = text.split("@")
+        return f"{mailbox}@{domain.split('.')[0]}"
+    digits = NOT_DIGITS.sub("", text)
+    if kind == 1:
+        return ""
+    sign = random.choice("./_")
+    size = random.choice((3, 4))
+    return sign.join(digits[max(end - size, 0) : end] for end in range(len(digits) % size or size, len(digits) + 1, size))
+
+
+def with_loose_mentions(text: str, random: Random) -> tuple[str, list[Span]]:
+    """A training text and its entities, some of them mentioned again in a loose form.
+
+    Each is followed by a decoy of the same form with other characters, which is
+    no entity: what tells them apart is whether the document has it elsewhere.
+    """
+    spans = pattern_spans(text)
+    for start, kind, end in random.sample(spans, min(len(spans), 4)):
+        loose = rewritten(text[start:end], kind, random)
+        if not loose:
+            continue
+        decoy = "".join(random.choice("0123456789") if c.isdigit() else random.choice("abcdefgh") if c.isalpha() else c for c in loose)
+        text += f" see {loose} or {decoy}"
+        place = len(text) - len(f"{loose} or {decoy}")
+        spans.append((place, kind, place + len(loose)))
+    return text, sorted(spans)
+
+
 def fit_field(texts: list[str], steps: int = 150, rate: float = 0.3, decay: float = 1e-3) -> SkipChainField:
-    """Learn the potentials by pseudo-likelihood, with the pattern spans as labels.
+    """Learn the potentials by pseudo-likelihood, from pattern spans and loose mentions of the same entities.
 
     Each token is predicted from its features and its neighbours' labels, so no
-    message passing is needed while training.
+    message passing is needed while training. Tokens that the patterns miss
+    though they resemble an entity of the text are not taken as harmless: they
+    do not count.
     """
+    random = Random(5)
+    marked = [with_loose_mentions(text, random) for text in texts]
+    texts = [text for text, _ in marked]
     field = SkipChainField(np.zeros((SPACE, OTHER + 1)), np.zeros((OTHER + 1,) * 2), np.zeros((OTHER + 1,) * 2))
     read = [read_tokens(text) for text in texts]
     sizes = np.cumsum([0, *(len(tokens.starts) for tokens in read)])
@@ -192,10 +249,11 @@ def fit_field(texts: list[str], steps: int = 150, rate: float = 0.3, decay: floa
         field.nodes[:, OTHER] = 1.0
         return field
     features = np.concatenate([tokens.features for tokens in read])
-    labels = np.concatenate([pattern_labels(tokens, pattern_spans(text)) for tokens, text in zip(read, texts)])
+    labels = np.concatenate([pattern_labels(tokens, spans) for tokens, (_, spans) in zip(read, marked)])
     chain = np.concatenate([tokens.chain + shift for tokens, shift in zip(read, sizes)])
     skip = np.concatenate([tokens.skip + shift for tokens, shift in zip(read, sizes)])
     truth = np.eye(OTHER + 1)[labels]
+    unsure = np.concatenate([skip[:, i][(labels[skip[:, i]] == OTHER) & (labels[skip[:, 1 - i]] != OTHER)] for i in (0, 1)])
     seen = [np.full_like(part, 1e-6) for part in (field.nodes, field.chain, field.skip)]
     for _ in range(steps):
         scores = field.nodes[features].sum(axis=1)
@@ -204,6 +262,7 @@ def fit_field(texts: list[str], steps: int = 150, rate: float = 0.3, decay: floa
             np.add.at(scores, a, table.T[labels[b]])
         scores = np.exp(scores - scores.max(axis=1, keepdims=True))
         error = (scores / scores.sum(axis=1, keepdims=True) - truth) / len(labels)
+        error[unsure] = 0
         steps_taken = [np.zeros_like(field.nodes), np.zeros_like(field.chain), np.zeros_like(field.skip)]
         for column in features.T:
             np.add.at(steps_taken[0], column, error)
@@ -227,12 +286,13 @@ def find_spans(field: SkipChainField, text: str, certainty: float) -> tuple[list
     tokens = read_tokens(text) if MARKS.search(text) else None
     if not tokens or not tokens.starts:
         return base, base
-    free = pattern_labels(tokens, base) == OTHER
+    known = pattern_labels(tokens, base)
+    free = known == OTHER
     if not free.any():
         return base, base
-    chance = field.marginals(tokens)
+    chance = field.marginals(tokens, known)
     kinds = chance.argmax(axis=1)
-    sure = free & (kinds != OTHER) & (chance.max(axis=1) >= certainty)
+    sure = free & np.array(tokens.whole) & (kinds != OTHER) & (chance.max(axis=1) >= certainty)
     added = [(tokens.starts[i], int(kinds[i]), tokens.ends[i]) for i in np.flatnonzero(sure)]
     return base, sorted(base + added)
 
