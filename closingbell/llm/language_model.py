@@ -4,16 +4,15 @@ The probability of a word given the words before it is split in two:
 
     P(word | history) = P(class | history) * P(word | class)
 
-Classes are frequent word endings. The first factor is a softmax over weights of
-hashed features of the history: the last word, the last two words, the word
-before the last alone (a skip feature), and the last three classes. The weight
-of a feature for a class grows with how often training texts have both; how much
-each kind of feature counts at which frequency is fitted to the training texts.
-The space of features grows with the training texts, so their counts are kept in
-a table, of which each chunk of texts gets the part that it needs. A token of a
-training text is scored by the features of the other tokens. The second is a softmax over the words of the class by their corpus
+Classes are frequent word endings. The first factor is a softmax whose trained
+weights are looked up by hashed features of the history: the last word, the last
+two words, the word before the last alone (a skip feature), and the last three
+classes. The second is a softmax over the words of the class by their corpus
 counts, with room for one unseen word. Both sum to one over all words, so texts
-get true probabilities.
+get true probabilities, and equal texts get equal ones.
+
+Texts are read once and stored in chunks, one row each: the training updates and
+the scores work on whole chunks, and only word counts and the model move.
 """
 
 from __future__ import annotations
@@ -23,7 +22,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,17 +31,14 @@ from closingbell.llm.text import fold_remainder, lower_words
 from closingbell.session import work_dir
 
 CLASSES = 32
-FEATURES = 4
-#: Frequencies of a feature are told apart by their power of two.
-LEVELS = 24
-#: Count at which a feature outweighs what is known of the classes without it.
-PRIOR = 2.0
 MIX = np.uint64(0x9E3779B97F4A7C15)
-#: Tokens scored or trained on at a time, and tokens that share one vocabulary table.
-BATCH = 16_384
+#: Tokens scored or trained on at a time; a token's place in its batch fits BATCH_BITS.
+BATCH_BITS = 14
+BATCH = 1 << BATCH_BITS
+#: Tokens that share one list of words.
 CHUNK = 2_500_000
-#: Training tokens whose features are summed in one task.
-BLOCK = 2_000_000
+#: Weight rows sent as one piece.
+BLOCK = 4096
 
 
 def read_tokens(text: str | None) -> tuple[np.ndarray, np.ndarray]:
@@ -58,13 +53,17 @@ def read_tokens(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     return hashes, endings
 
 
-def feature_bits(tokens: int) -> int:
-    """Bits of a feature's number: at least 16 numbers of each kind for every training token."""
-    return min(tokens.bit_length() + 4, 56)
+def weight_rows(tokens: int) -> int:
+    """Rows of hashed feature weights for so many training tokens.
+
+    The cube root lets the model grow with the corpus and still fit a worker:
+    8 MB for half a gigabyte of text, 0.5 GB for a hundred terabytes.
+    """
+    return int(150 * np.cbrt(tokens)) + 1
 
 
-def history(hashes: np.ndarray, classes: np.ndarray, starts: np.ndarray, bits: int) -> np.ndarray:
-    """Numbers of each token's history features; texts start with an empty history."""
+def history(hashes: np.ndarray, classes: np.ndarray, starts: np.ndarray, rows: int) -> np.ndarray:
+    """Weight rows of each token's history features; texts start with an empty history."""
 
     def before(values: np.ndarray, steps: int) -> np.ndarray:
         moved = np.zeros(len(values), np.uint64)
@@ -76,9 +75,20 @@ def history(hashes: np.ndarray, classes: np.ndarray, starts: np.ndarray, bits: i
     last, second = before(hashes, 1), before(hashes, 2)
     kinds = (classes + 1).astype(np.uint64)
     shape = before(kinds, 1) + np.uint64(64) * before(kinds, 2) + np.uint64(4096) * before(kinds, 3)
-    mixed = (last, second ^ np.uint64(1), last * np.uint64(3) ^ second, shape ^ np.uint64(2))
-    shift = np.uint64(64 - bits)
-    return np.stack([((m * MIX) >> shift) * np.uint64(FEATURES) + np.uint64(i) for i, m in enumerate(mixed)])
+    mixed = np.stack([last, second ^ np.uint64(1), last * np.uint64(3) ^ second, shape ^ np.uint64(2)])
+    half = np.uint64(32)
+    return (((mixed * MIX) >> half) * np.uint64(rows) >> half).astype(np.int64)
+
+
+def class_chances(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Softmax over classes for each token; the last weight row is the bias."""
+    scores = weights[rows[0]] + weights[-1]
+    for row in rows[1:]:
+        scores += weights[row]
+    scores -= scores.max(axis=1, keepdims=True)
+    np.exp(scores, out=scores)
+    scores /= scores.sum(axis=1, keepdims=True)
+    return scores
 
 
 def pack_ids(ids: np.ndarray) -> bytes:
@@ -103,63 +113,65 @@ class Vocabulary:
     class_tokens: np.ndarray
     class_words: np.ndarray
 
+    def word_chances(self, counts: np.ndarray, classes: np.ndarray) -> np.ndarray:
+        """Chance of words within their class, by their counts in training texts."""
+        return (counts + 0.5) / (self.class_tokens + 0.5 * (self.class_words + 1))[classes]
+
 
 def encode(documents: DataFrame) -> DataFrame:
-    """Texts as word numbers, in chunks that each have their own list of words.
+    """Texts as word numbers, in chunks that each are one row with its own list of words.
 
-    A chunk gives one row per text (doc_id, held_out, ids) and one row with its
-    words: their hashes, endings and counts in training texts.
+    Per text: doc_ids, held and sizes (tokens). Per word: its hash, ending and
+    count in the chunk's training texts.
     """
     rows = documents.select(
         "doc_id", "text", F.coalesce(fold_remainder("doc_id") == 1, F.lit(False)).alias("held_out")
     )
     kind = rows.schema["doc_id"].dataType.simpleString()
-    schema = f"chunk string, doc_id {kind}, held_out boolean, ids binary, words array<long>, endings array<int>, counts array<long>"
 
-    def chunk(name: str, texts: list[tuple]) -> pa.RecordBatch:
-        hashes = np.concatenate([hashes for *_, (hashes, _) in texts])
-        endings = np.concatenate([endings for *_, (_, endings) in texts])
-        sizes = [len(hashes) for *_, (hashes, _) in texts]
-        learnt = np.repeat([not held for _, held, _ in texts], sizes)
+    def chunk(name: str, keys: list, held: list[bool], tokens: list[tuple], key_type: pa.DataType) -> pa.RecordBatch:
+        hashes, endings = (np.concatenate(column) for column in zip(*tokens))
+        sizes = np.array([len(found) for found, _ in tokens])
         words, first, ids, uses = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
         # Frequent words get small numbers, which compress best.
         order = np.argsort(-uses, kind="stable")
         number = np.empty(len(words), np.uint32)
         number[order] = np.arange(len(words), dtype=np.uint32)
         words, first, ids = words[order], first[order], number[ids]
-        counts = np.bincount(ids[learnt], minlength=len(words))
-        parts = np.split(ids, np.cumsum(sizes)[:-1])
-        empty = [None] * len(texts)
-        return pa.RecordBatch.from_arrays(
-            [
-                pa.array([name] * (len(texts) + 1)),
-                pa.array([key for key, *_ in texts] + [None], key_type),
-                pa.array([held for _, held, _ in texts] + [None], pa.bool_()),
-                pa.array([pack_ids(part) for part in parts] + [None], pa.binary()),
-                pa.array(empty + [words.view(np.int64)], pa.list_(pa.int64())),
-                pa.array(empty + [endings[first].astype(np.int32)], pa.list_(pa.int32())),
-                pa.array(empty + [counts], pa.list_(pa.int64())),
-            ],
-            names=["chunk", "doc_id", "held_out", "ids", "words", "endings", "counts"],
-        )
+        columns = {
+            "chunk": pa.array([name]),
+            "doc_ids": pa.array([keys], pa.list_(key_type)),
+            "held": pa.array([held], pa.list_(pa.bool_())),
+            "sizes": pa.array([sizes], pa.list_(pa.int64())),
+            "ids": pa.array([pack_ids(ids)], pa.binary()),
+            "words": pa.array([words.view(np.int64)], pa.list_(pa.int64())),
+            "endings": pa.array([endings[first].astype(np.int32)], pa.list_(pa.int32())),
+            "counts": pa.array([np.bincount(ids[np.repeat(~np.array(held), sizes)], minlength=len(words))], pa.list_(pa.int64())),
+        }
+        return pa.RecordBatch.from_pydict(columns)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        nonlocal key_type
-        task, number, texts, size = TaskContext.get().partitionId(), 0, [], 0
+        task, number, size = TaskContext.get().partitionId(), 0, 0
+        keys, held, tokens = [], [], []
         for batch in batches:
             key_type = batch.schema.field(0).type
-            for key, text, held in zip(*(batch.column(i) for i in range(3))):
-                tokens = read_tokens(text.as_py())
-                texts.append((key.as_py(), held.as_py(), tokens))
-                size += len(tokens[0])
+            for key, text, flag in zip(*(batch.column(i) for i in range(3))):
+                keys.append(key.as_py())
+                held.append(flag.as_py())
+                tokens.append(read_tokens(text.as_py()))
+                size += len(tokens[-1][0])
                 if size >= CHUNK:
-                    yield chunk(f"{task}-{number}", texts)
-                    number, texts, size = number + 1, [], 0
-        if texts:
-            yield chunk(f"{task}-{number}", texts)
-
-    key_type = None
-    return rows.mapInArrow(run, schema)
+                    yield chunk(f"{task}-{number}", keys, held, tokens, key_type)
+                    number, size = number + 1, 0
+                    keys, held, tokens = [], [], []
+        if tokens:
+            yield chunk(f"{task}-{number}", keys, held, tokens, key_type)
+
+    return rows.mapInArrow(
+        run,
+        f"chunk string, doc_ids array<{kind}>, held array<boolean>, sizes array<long>, ids binary, "
+        "words array<long>, endings array<int>, counts array<long>",
+    )
 
 
 def read_vocabulary(totals: DataFrame) -> Vocabulary:
@@ -175,229 +187,121 @@ def read_vocabulary(totals: DataFrame) -> Vocabulary:
     )
 
 
-def pack_counts(keys: np.ndarray, counts: np.ndarray) -> bytes:
-    """Sorted keys as compressed byte planes of their steps, and their counts, after their number."""
-    steps = np.diff(keys, prepend=np.uint64(0)).astype("<u8").view(np.uint8).reshape(-1, 8).T
-    planes = steps.tobytes() + counts.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
-    return len(keys).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
-
-
-def unpack_counts(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
-    size = int.from_bytes(packed[:8], "little")
-    planes = np.frombuffer(pa.decompress(packed[8:], 12 * size, "zstd", asbytes=True), np.uint8)
-    steps = planes[: 8 * size].reshape(8, -1).T.copy().view("<u8").ravel()
-    return np.cumsum(steps, dtype=np.uint64), planes[8 * size :].reshape(4, -1).T.copy().view("<u4").ravel().astype(np.int64)
-
-
-def spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The positions of all given ranges, one range after the other."""
-    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-
-
-def sum_keys(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys in order, with the sums of their counts."""
-    order = np.argsort(keys, kind="stable")
-    keys = keys[order]
-    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else order
-    return keys[first], np.add.reduceat(counts[order], first) if len(keys) else counts
-
-
-def count_features(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Per chunk and block of the feature space: how often its features are followed by which class in all training texts.
-
-    A key is the feature's number, a bit for held-out texts, and five bits for the class.
-    """
-    bits = feature_bits(vocabulary.tokens)
-    blocks = vocabulary.tokens // BLOCK + 1
-    edges = np.array([(i << bits) // blocks * FEATURES << 6 for i in range(1, blocks)], np.uint64)
-
-    def count(table: pa.Table) -> pa.Table:
-        chunk = table.column("chunk")[0].as_py()
-        hashes, classes = read_words(table, vocabulary)
-        texts = table.filter(pc.is_valid(table.column("ids")))
-        found = []
-        for parts, held in batches(texts, CHUNK // 4):
-            sizes = np.array([len(part) for part in parts], np.int64)
-            ids = np.concatenate(parts)
-            truths = classes[ids]
-            ends = (truths + 32 * np.repeat(held, sizes)).astype(np.uint64)
-            for row in history(hashes[ids], truths, np.cumsum(sizes) - sizes, bits):
-                found.append(np.unique(row << np.uint64(6) | ends, return_counts=True))
-        keys, counts = sum_keys(*(np.concatenate(column) for column in zip(*found)))
-        cuts = [0, *np.searchsorted(keys, edges), len(keys)]
-        return pa.table({
-            "block": pa.array(range(blocks), pa.int32()), "chunk": [chunk] * blocks,
-            "features": [pack_counts(keys[a:b], counts[a:b]) for a, b in zip(cuts, cuts[1:])],
-        })
-
-    def answer(table: pa.Table) -> pa.Table:
-        asked = [unpack_counts(part.as_py()) for part in table.column("features")]
-        keys, counts = (np.concatenate(column) for column in zip(*asked))
-        learnt = keys & np.uint64(32) == 0
-        keys, counts = sum_keys(keys[learnt], counts[learnt])
-        features = keys >> np.uint64(6)
-        answers = []
-        for own, uses in asked:
-            wanted = own >> np.uint64(6)
-            first = np.flatnonzero(np.concatenate([[True], wanted[1:] != wanted[:-1]])) if len(own) else np.arange(0)
-            wanted, used = wanted[first], np.add.reduceat(uses, first) if len(own) else uses
-            low, high = (np.searchsorted(features, wanted, side) for side in ("left", "right"))
-            sizes = high - low
-            # A token that is the only one with its feature learns nothing from others.
-            alone = (used == 1) & (own[first] & np.uint64(32) == 0) & (sizes == 1)
-            alone[alone] = counts[low[alone]] == 1
-            sizes[alone] = 0
-            at = spread(low, sizes)
-            answers.append(pack_counts(keys[at], counts[at]))
-        return pa.table({"chunk": table.column("chunk"), "block": table.column("block"), "features": answers})
-
-    asked = encoded.groupBy("chunk").applyInArrow(count, "block int, chunk string, features binary")
-    return asked.groupBy("block").applyInArrow(answer, "chunk string, block int, features binary")
-
-
-class Evidence:
-    """The counts of history features that a chunk needs, and the class chances that follow from them."""
-
-    def __init__(self, table: pa.Table, vocabulary: Vocabulary):
-        rows = table.filter(pc.is_valid(table.column("features"))).sort_by("block")
-        parts = [unpack_counts(part.as_py()) for part in rows.column("features")]
-        keys, self.counts = (np.concatenate(column) for column in zip(*parts))
-        self.classes = (keys & np.uint64(31)).astype(np.int64)
-        features = keys >> np.uint64(6)
-        first = np.flatnonzero(np.concatenate([[True], features[1:] != features[:-1]])) if len(keys) else np.arange(0)
-        self.features, self.first = features[first], np.append(first, len(keys))
-        self.totals = np.add.reduceat(self.counts, first) if len(keys) else self.counts
-        self.share = (vocabulary.class_tokens + 0.5) / (vocabulary.tokens + 0.5 * CLASSES)
-        self.bits = feature_bits(vocabulary.tokens)
-
-    def weigh(self, features: np.ndarray, truths: np.ndarray, learnt: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Per kind of feature and token: the value for each class, and the frequency level (numbered across kinds)."""
-        size = len(truths)
-        values = np.zeros((len(features), size, CLASSES), np.float32)
-        levels = np.empty((len(features), size), np.int64)
-        scale = PRIOR * self.share
-        for kind, wanted in enumerate(features):
-            wanted, inverse = np.unique(wanted, return_inverse=True)
-            place = np.searchsorted(self.features, wanted)
-            known = np.flatnonzero(np.append(self.features, wanted[-1:] + np.uint64(1))[place] == wanted)
-            place = place[known]
-            sizes = self.first[place + 1] - self.first[place]
-            at = spread(self.first[place], sizes)
-            table, totals = np.zeros((len(wanted), CLASSES), np.float32), np.zeros(len(wanted), np.int64)
-            table[np.repeat(known, sizes), self.classes[at]] = np.log1p(self.counts[at] / scale[self.classes[at]])
-            totals[known] = self.totals[place]
-            values[kind] = table[inverse]
-            levels[kind] = kind * LEVELS + np.minimum(np.frexp(np.maximum(totals[inverse] - learnt, 0))[1], LEVELS - 1)
-        # A token of a training text does not count itself.
-        own = np.flatnonzero(learnt)
-        others = np.expm1(values[:, own, truths[own]].astype(float)) - 1 / scale[truths[own]]
-        values[:, own, truths[own]] = np.log1p(np.maximum(others, 0))
-        return values, levels
-
-    def chances(self, weights: np.ndarray, values: np.ndarray, levels: np.ndarray) -> np.ndarray:
-        """Softmax over classes for each token."""
-        scores = np.einsum("kt,ktc->tc", weights[levels].astype(np.float32), values) + np.log(self.share).astype(np.float32)
-        scores -= scores.max(axis=1, keepdims=True)
-        np.exp(scores, out=scores)
-        scores /= scores.sum(axis=1, keepdims=True)
-        return scores
-
-
-def train_weights(tables: DataFrame, vocabulary: Vocabulary, rate: float = 0.05) -> np.ndarray:
-    """How much each kind of feature counts at each frequency level, from one pass over all training texts.
-
-    Every chunk takes adaptive gradient steps from the same start; the results are
-    averaged by how often a chunk used each weight.
+def values(column: pa.Array | pa.ChunkedArray, row: int = 0) -> np.ndarray:
+    """The list in one row of a column, as numbers."""
+    return column[row].values.to_numpy(zero_copy_only=False)
+
+
+def slices(ids: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Whole texts of at least BATCH tokens at a time: their word numbers and sizes; the last may have fewer."""
+    ends = np.cumsum(sizes)
+    text, token = 0, 0
+    while text < len(sizes):
+        stop = min(int(np.searchsorted(ends, token + BATCH)) + 1, len(sizes))
+        yield ids[token : ends[stop - 1]], sizes[text:stop]
+        text, token = stop, int(ends[stop - 1])
+
+
+def descend(weights: np.ndarray, seen: np.ndarray, used: np.ndarray, rows: np.ndarray, truth: np.ndarray, rate: float) -> None:
+    """One adaptive gradient step on a batch of tokens, in place."""
+    error = class_chances(weights, rows)
+    error[np.arange(len(truth)), truth] -= 1
+    # Sorting rows together with the places of their tokens brings equal rows together.
+    keys = np.sort((rows << BATCH_BITS | np.arange(len(truth))).ravel())
+    ordered = keys >> BATCH_BITS
+    first = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
+    touched = np.append(ordered[first], len(weights) - 1)
+    count = np.append(np.diff(np.append(first, len(keys))), len(truth)).astype(np.float32)
+    sums = np.add.reduceat(error[keys & (BATCH - 1)], first)
+    step = np.concatenate([sums, error.sum(axis=0, keepdims=True)]) / np.sqrt(count)[:, None]
+    seen[touched] += (step**2).mean(axis=1)
+    used[touched] += count
+    weights[touched] -= rate * step / np.sqrt(seen[touched])[:, None]
+
+
+def train_weights(chunks: DataFrame, vocabulary: Vocabulary, rounds: int = 3, rate: float = 0.3) -> np.ndarray:
+    """Weights after one pass over all training texts, in `rounds` distributed updates.
+
+    In each round every worker takes gradient steps on its share of every
+    `rounds`-th text, starting from the common weights. The changes are averaged
+    by how many tokens of a worker touched each weight row. What workers send
+    back has the size of the model, not of the corpus.
     """
-    start = np.full(FEATURES * LEVELS, 0.4)
-
-    def learn(table: pa.Table) -> pa.Table:
-        evidence = Evidence(table, vocabulary)
-        hashes, classes = read_words(table, vocabulary)
-        weights, seen, used = start.copy(), np.full(len(start), 1e-6), np.zeros(len(start))
-        texts = table.filter(pc.and_(pc.is_valid(table.column("ids")), pc.invert(table.column("held_out"))))
-        for parts, _ in batches(texts):
-            sizes = np.array([len(part) for part in parts], np.int64)
-            ids = np.concatenate(parts)
-            truths = classes[ids]
-            rows = history(hashes[ids], truths, np.cumsum(sizes) - sizes, evidence.bits)
-            for at in range(0, len(ids), BATCH):
-                truth = truths[at : at + BATCH]
-                values, levels = evidence.weigh(rows[:, at : at + BATCH], truth, np.ones(len(truth), bool))
-                error = -evidence.chances(weights, values, levels)
-                error[np.arange(len(truth)), truth] += 1
-                slopes = np.einsum("ktc,tc->kt", values, error)
-                step = np.bincount(levels.ravel(), slopes.ravel(), len(start)) / len(truth)
-                seen += step**2
-                used += np.bincount(levels.ravel(), minlength=len(start))
-                weights += rate * step / np.sqrt(seen)
-        return pa.table({"change": [(weights - start) * used], "used": [used]})
-
-    changes = tables.groupBy("chunk").applyInArrow(learn, "change array<double>, used array<double>")
-    names = [F.sum(F.col(name)[i]) for name in ("change", "used") for i in range(len(start))]
-    change, used = np.array(changes.agg(*names).first(), float).reshape(2, -1)
-    return start + change / np.maximum(used, 1)
-
-
-def read_words(table: pa.Table, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and classes of a chunk's words, by their numbers."""
-    row = table.filter(pc.is_valid(table.column("words")))
-    hashes, endings = (row.column(name).combine_chunks().flatten().to_numpy() for name in ("words", "endings"))
-    return hashes.view(np.uint64), vocabulary.class_of[endings]
-
-
-def batches(texts: pa.Table, least: int = BATCH) -> Iterator[tuple[list[np.ndarray], list[bool]]]:
-    """Texts as word numbers and whether they are held out, in lists of at least so many tokens; the last may have fewer."""
-    parts, flags, size = [], [], 0
-    for value, held in zip(texts.column("ids"), texts.column("held_out")):
-        parts.append(unpack_ids(value.as_py()))
-        flags.append(held.as_py())
-        size += len(parts[-1])
-        if size >= least:
-            yield parts, flags
-            parts, flags, size = [], [], 0
-    if parts:
-        yield parts, flags
-
-
-def score_chunks(tables: DataFrame, counts: DataFrame, vocabulary: Vocabulary, weights: np.ndarray) -> DataFrame:
-    """Scores of encoded texts, chunk by chunk, with the corpus counts of the chunk's words and features."""
-    kind = tables.schema["doc_id"].dataType.simpleString()
+    rows = weight_rows(vocabulary.tokens)
+    weights = np.zeros((rows + 1, CLASSES), np.float32)
+    workers = chunks.sparkSession.sparkContext.defaultParallelism
+    texts = chunks.select("held", "sizes", "ids", "words", "endings")
+
+    def update(start: np.ndarray, turn: int) -> DataFrame:
+        def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            own, seen, used = start.copy(), np.ones(len(start), np.float32), np.zeros(len(start), np.float32)
+            for batch in batches:
+                for row in range(len(batch)):
+                    held, sizes, _, words, endings = (values(batch.column(i), row) if i != 2 else None for i in range(5))
+                    chosen = ~held.astype(bool) & (np.arange(len(sizes)) % rounds == turn)
+                    ids = unpack_ids(batch.column(2)[row].as_py())[np.repeat(chosen, sizes)]
+                    hashes, classes = words.view(np.uint64), vocabulary.class_of[endings]
+                    for part, lengths in slices(ids, sizes[chosen]):
+                        truth = classes[part]
+                        found = history(hashes[part], truth, np.cumsum(lengths) - lengths, rows)
+                        for at in range(0, len(part), BATCH):
+                            descend(own, seen, used, found[:, at : at + BATCH], truth[at : at + BATCH], rate)
+            if used.any():
+                change = np.concatenate([(own - start) * used[:, None], used[:, None]], axis=1)
+                for number, at in enumerate(range(0, len(start), BLOCK)):
+                    piece = change[at : at + BLOCK].tobytes()
+                    yield pa.RecordBatch.from_pydict({"block": pa.array([number], pa.int32()), "change": [piece]})
+
+        return texts.coalesce(workers).mapInArrow(learn, "block int, change binary")
+
+    def add(pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = 0
+        for batch in pieces:
+            for piece in batch.column("change"):
+                total = total + np.frombuffer(piece.as_py(), np.float32).astype(np.float64)
+            block = batch.column("block")[:1]
+        yield pa.RecordBatch.from_pydict({"block": block, "change": [total.astype(np.float32).tobytes()]})
+
+    for turn in range(rounds):
+        summed = update(weights, turn).groupBy("block").applyInArrow(add, "block int, change binary").toArrow()
+        weights = weights.copy()
+        for block, change in zip(summed.column("block"), summed.column("change")):
+            sums = np.frombuffer(change.as_py(), np.float32).reshape(-1, CLASSES + 1)
+            at = block.as_py() * BLOCK
+            weights[at : at + len(sums)] += sums[:, :-1] / np.maximum(sums[:, -1:], 1)
+    return weights
+
+
+def score_chunks(chunks: DataFrame, counts: DataFrame, vocabulary: Vocabulary, weights: np.ndarray) -> DataFrame:
+    """Scores of encoded texts, chunk by chunk, with the corpus counts of the chunk's words."""
+    kind = chunks.schema["doc_ids"].dataType.elementType.simpleString()
     floor = vocabulary.tokens + 0.5 * (vocabulary.words + 1)
-    class_floor = vocabulary.class_tokens + 0.5 * (vocabulary.class_words + 1)
 
     def score(left: pa.Table, right: pa.Table) -> pa.Table:
-        evidence = Evidence(left, vocabulary)
-        hashes, classes = read_words(left, vocabulary)
+        hashes, classes = values(left.column("words")).view(np.uint64), vocabulary.class_of[values(left.column("endings"))]
         count = np.zeros(len(hashes), np.int64)
         count[right.column("id").to_numpy()] = right.column("count").to_numpy()
-        base = np.log10((count + 0.5) / floor)
-        inner = np.log10((count + 0.5) / class_floor[classes])
-        left = left.filter(pc.is_valid(left.column("ids")))
-        results = [score_batch(evidence, hashes, classes, count, base, inner, *part) for part in batches(left)]
-        columns = [np.concatenate(column) for column in zip(*results)] or [[]] * 4
-        return pa.table(
-            [left.column("doc_id"), left.column("held_out"), *(pa.array(c, t) for c, t in zip(columns, measures))],
-            names=["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"],
-        )
-
-    def score_batch(evidence, hashes, classes, count, base, inner, parts, held) -> tuple[np.ndarray, ...]:
-        sizes = np.array([len(part) for part in parts], np.int64)
-        starts = np.cumsum(sizes) - sizes
-        ids = np.concatenate(parts)
-        truths, learnt = classes[ids], ~np.repeat(held, sizes)
-        rows = history(hashes[ids], truths, starts, evidence.bits)
-        outer = np.empty(len(ids))
-        for at in range(0, len(ids), BATCH):
-            truth = truths[at : at + BATCH]
-            known = evidence.weigh(rows[:, at : at + BATCH], truth, learnt[at : at + BATCH])
-            outer[at : at + BATCH] = evidence.chances(weights, *known)[np.arange(len(truth)), truth]
-        total = np.log10(np.maximum(outer, 1e-30)) + inner[ids]
-        known = (count[ids] > 0).astype(np.int64)
-        return (sizes, *(np.add.reduceat(values, starts) for values in (known, base[ids], total)))
-
-    measures = [pa.int64(), pa.int64(), pa.float64(), pa.float64()]
-    return tables.groupBy("chunk").cogroup(counts.groupBy("chunk")).applyInArrow(
+        measures = [
+            (count > 0).astype(np.int64), np.log10((count + 0.5) / floor), np.log10(vocabulary.word_chances(count, classes)),
+        ]
+        sizes, sums = values(left.column("sizes")), []
+        for ids, lengths in slices(unpack_ids(left.column("ids")[0].as_py()), sizes):
+            starts, truths = np.cumsum(lengths) - lengths, classes[ids]
+            rows = history(hashes[ids], truths, starts, len(weights) - 1)
+            outer = np.empty(len(ids))
+            for at in range(0, len(ids), BATCH):
+                truth = truths[at : at + BATCH]
+                outer[at : at + BATCH] = class_chances(weights, rows[:, at : at + BATCH])[np.arange(len(truth)), truth]
+            known, base, inner = (measure[ids] for measure in measures)
+            total = np.log10(np.maximum(outer, 1e-30)) + inner
+            sums.append([np.add.reduceat(column, starts) for column in (known, base, total)])
+        known, base, total = (np.concatenate(column) for column in zip(*sums))
+        return pa.table({
+            "doc_id": left.column("doc_ids")[0].values, "held_out": left.column("held")[0].values,
+            "n_tokens": sizes, "n_known": known, "base_score": base, "score": total,
+        })
+
+    return chunks.groupBy("chunk").cogroup(counts.groupBy("chunk")).applyInArrow(
         score, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, base_score double, score double"
     )
 
@@ -408,13 +312,13 @@ def score_texts(documents: DataFrame, work: str) -> DataFrame:
     The model learns from the texts whose crc32 remainder is not 1; the others
     are held out. n_tokens counts the words and one end, so null and empty texts
     have one token. n_known counts tokens seen in training, train_tokens is the
-    size of the training texts. Encoded texts are written under `work`.
+    size of the training texts. Repeated rows are scored each, an empty table
+    gives no rows. Encoded texts are written under `work`.
     """
     spark = documents.sparkSession
     encode(documents).write.option("compression", "zstd").parquet(f"{work}/encoded")
-    encoded, chunks = (spark.read.parquet(f"{work}/encoded") for _ in range(2))
-    lists = chunks.where("words is not null").select("chunk", F.posexplode(F.arrays_zip("words", "endings", "counts")))
-    words = lists.select(
+    chunks, lists = (spark.read.parquet(f"{work}/encoded") for _ in range(2))
+    words = lists.select("chunk", F.posexplode(F.arrays_zip("words", "endings", "counts"))).select(
         "chunk", F.col("pos").alias("id"), F.col("col.words").alias("word"),
         F.col("col.endings").alias("ending"), F.col("col.counts").alias("count"),
     )
@@ -422,12 +326,9 @@ def score_texts(documents: DataFrame, work: str) -> DataFrame:
     totals.write.parquet(f"{work}/totals")
     totals = spark.read.parquet(f"{work}/totals")
     vocabulary = read_vocabulary(totals)
-    encoded = encoded.drop("counts")
-    count_features(encoded, vocabulary).write.parquet(f"{work}/features")
-    tables = encoded.unionByName(spark.read.parquet(f"{work}/features"), allowMissingColumns=True)
-    weights = train_weights(tables, vocabulary)
+    weights = train_weights(chunks, vocabulary)
     counts = words.select("chunk", "id", "word").join(totals.select("word", "count"), "word").select("chunk", "id", "count")
-    return score_chunks(tables, counts, vocabulary, weights).select(
+    return score_chunks(chunks.drop("counts"), counts, vocabulary, weights).select(
         "doc_id", "held_out", "n_tokens", "n_known",
         F.lit(vocabulary.tokens).cast("long").alias("train_tokens"), "base_score", "score",
     )

@@ -102,11 +102,51 @@ def test_language_model_base_scores_and_gain(spark, documents):
         assert (row.n_tokens, row.train_tokens) == (len(texts[row.doc_id]), total)
 
 
-def test_history_features_stay_apart_in_large_corpora():
-    hashes = np.random.default_rng(1).integers(0, 2**63, 200_000).astype(np.uint64)
-    bits = language_model.feature_bits(len(hashes))
-    pairs = language_model.history(hashes, np.zeros(len(hashes), np.int64), np.array([0]), bits)[2]
-    assert len(np.unique(pairs)) > 0.95 * len(hashes)
+def test_language_model_scores_equal_texts_alike(spark):
+    """A text's score does not depend on whether the model learnt from it."""
+    source = random.Random(11)
+    texts = [words_of(source, 40) for _ in range(30)]
+    rows = [(i, texts[i % 30]) for i in range(150)]
+    scored = language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), work_dir(spark, "test-lm"))
+    found = {}
+    for row in scored.collect():
+        found.setdefault(texts[row.doc_id % 30], []).append((row.held_out, row.score))
+    assert any(len({held for held, _ in scores}) == 2 for scores in found.values())
+    for scores in found.values():
+        assert [score for _, score in scores] == pytest.approx([scores[0][1]] * len(scores))
+
+
+def test_language_model_chances_sum_to_one():
+    source = np.random.default_rng(2)
+    classes = source.integers(0, language_model.CLASSES, 500)
+    counts = source.integers(1, 90, 500)
+    size = language_model.CLASSES
+    vocabulary = language_model.Vocabulary(
+        int(counts.sum()), 500, np.arange(size), np.bincount(classes, counts, size), np.bincount(classes, minlength=size)
+    )
+    weights = source.normal(size=(101, size)).astype(np.float32)
+    rows = language_model.history(source.integers(0, 2**63, 50).astype(np.uint64), classes[:50], np.array([0, 20]), 100)
+    chances = language_model.class_chances(weights, rows)
+    # Each class has room for one word that training texts lack.
+    words = np.append(vocabulary.word_chances(counts, classes), vocabulary.word_chances(np.zeros(size, int), np.arange(size)))
+    total = (chances[:, np.append(classes, np.arange(size))] * words).sum(axis=1)
+    assert total == pytest.approx(np.ones(50), rel=1e-5)
+
+
+def test_language_model_learns_from_history(spark):
+    """After "a" comes a word in -ing, after "b" one in -ed: word counts cannot tell, the history can."""
+    source = random.Random(4)
+    rows = []
+    for i in range(400):
+        words = [f"{first} {source.choice('xyz')}{'ing' if first == 'a' else 'ed'}" for first in source.choices("ab", k=60)]
+        rows.append((i, " ".join(words)))
+    scored = language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), work_dir(spark, "test-lm"))
+    base, score = scored.where("held_out").agg(F.sum("base_score"), F.sum("score")).first()
+    assert score > 0.85 * base
+
+
+def test_language_model_of_an_empty_table(spark):
+    assert language_model.score_texts(spark.createDataFrame([], "doc_id long, text string"), work_dir(spark, "test-lm")).count() == 0
 
 
 def test_personal_data_patterns():
