@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from closingbell.config import DEFAULT, MarketConfig
 from closingbell.operators import indices as idx
-from closingbell.operators import prices, quality, reports, sectors, sessions, snapshots, stocks, universe
+from closingbell.operators import listings, prices, quality, reports, sectors, sessions, signals, snapshots, stocks, universe
+from closingbell.operators.peers import closest_peers
 from closingbell.operators.windows import adjusted_for_actions, ema, trailing_returns
 from closingbell.plans import build, incremental, update
 from closingbell.session import work_dir
@@ -640,3 +641,37 @@ def report_symbols(spark: SparkSession, root: str) -> DataFrame:
 def adjusted_stock_bars(spark: SparkSession, root: str) -> DataFrame:
     """Closes and moving averages comparable across splits and bonus issues."""
     return adjusted_for_actions(prices.flagged_stock_bars(_feeds(spark, root).day_prices), DEFAULT.ma_windows)
+
+
+def breadth_signals(spark: SparkSession, root: str) -> DataFrame:
+    """How breadth above exponential averages and the advance/decline ratio go with the benchmark's later returns."""
+    bars = _inputs(spark, root).index_bars.filter(F.col("security") == DEFAULT.benchmark)
+    ratio = advance_decline(spark, root).select("date", F.lit("advance_decline").alias("signal"), F.col("ad_ratio").alias("value"))
+    shares = breadth_above_ema(spark, root).select(
+        "date", F.concat(F.lit("ema_"), F.col("window")).alias("signal"), F.col("share").alias("value")
+    )
+    names = ["advance_decline", *(f"ema_{n}" for n in DEFAULT.ema_spans)]
+    later = signals.later_returns(bars.select("date", "close_price"))
+    return signals.signal_correlations(ratio.unionByName(shares), later, names)
+
+
+def stock_metadata(spark: SparkSession, root: str) -> DataFrame:
+    """Company name, sector and size class of each symbol, with the period in which they held."""
+    return listings.metadata_periods(ingest_mcap_snapshots(spark, root), _feeds(spark, root).sector_map)
+
+
+def universe_index(spark: SparkSession, root: str) -> DataFrame:
+    """An index of the largest stocks, its members chosen anew at each snapshot, beside the published broad index."""
+    return listings.largest_stocks_index(
+        stock_bars(spark, root), ingest_mcap_snapshots(spark, root), index_daily_returns(spark, root)
+    )
+
+
+def stock_peers(spark: SparkSession, root: str, k: int = 10, months: int = 12) -> DataFrame:
+    """For every universe stock, the ``k`` others whose daily returns moved most closely with it over the trailing months."""
+    inp = _inputs(spark, root)
+    start = inp.stock_bars.agg(F.add_months(F.max("date"), -months).alias("_start"))
+    members = universe.top_by_mcap(inp.mcap).select("symbol")
+    bars = universe.restrict_to(inp.stock_bars, members, "symbol", DEFAULT.universe_size)
+    recent = stocks.daily_returns(bars).join(F.broadcast(start), F.col("date") > F.col("_start"))
+    return closest_peers(recent.filter(F.col("pct_change").isNotNull()).select("date", "symbol", "pct_change"), k)

@@ -751,3 +751,59 @@ FROM (
 )""",
     (MOVERS_CTE, BREAKOUTS_CTE),
 )
+
+_LISTED_CTE = """listed AS (
+  SELECT snapshot_date, symbol, min(security_name) AS security_name, max(mcap) AS mcap, max(issue_size) AS shares,
+    row_number() OVER (PARTITION BY snapshot_date ORDER BY max(mcap) DESC NULLS LAST, symbol) AS rank
+  FROM mcap_snapshots WHERE series = 'EQ' AND symbol <> '' AND snapshot_date IS NOT NULL
+  GROUP BY snapshot_date, symbol
+)"""
+
+METADATA_PERIODS = _with(
+    """SELECT symbol, min(snapshot_date) AS valid_from,
+  (SELECT min(snapshot_date) FROM mcap_snapshots s WHERE s.snapshot_date > max(r.snapshot_date)) AS valid_to,
+  security_name, sector, market_cap_category
+FROM (SELECT *, sum(starts) OVER (PARTITION BY symbol ORDER BY snapshot_date) AS run FROM marked) r
+GROUP BY symbol, run, security_name, sector, market_cap_category""",
+    (
+        _LISTED_CTE,
+        f"""described AS (SELECT snapshot_date, symbol, security_name,
+  (SELECT m.sector FROM sector_map m WHERE {_trim('m.symbol')} = l.symbol AND m.effective_date <= l.snapshot_date
+   ORDER BY m.effective_date DESC, m.sector LIMIT 1) AS sector,
+  CASE WHEN mcap IS NULL THEN NULL WHEN rank <= 100 THEN 'Large' WHEN rank <= 250 THEN 'Mid' ELSE 'Small' END
+    AS market_cap_category,
+  (SELECT max(snapshot_date) FROM mcap_snapshots s WHERE s.snapshot_date < l.snapshot_date) AS previous
+  FROM listed l)""",
+        """marked AS (SELECT *, CASE WHEN lag(snapshot_date) OVER w IS NOT DISTINCT FROM previous
+    AND lag(security_name) OVER w IS NOT DISTINCT FROM security_name AND lag(sector) OVER w IS NOT DISTINCT FROM sector
+    AND lag(market_cap_category) OVER w IS NOT DISTINCT FROM market_cap_category AND previous IS NOT NULL
+    THEN 0 ELSE 1 END AS starts
+  FROM described WINDOW w AS (PARTITION BY symbol ORDER BY snapshot_date))""",
+    ),
+)
+
+LARGEST_STOCKS_INDEX = _with(
+    """SELECT date, members, index_return, 100 * product(1 + index_return) OVER (ORDER BY date) AS level,
+  (SELECT (close_price - prev_cl_pr) / NULLIF(prev_cl_pr, 0) FROM index_bars i
+   WHERE i.date = d.date AND i.security = 'Mkt 500') AS benchmark_return
+FROM (SELECT date, count(*) AS members, sum(shares * close_price) / sum(shares * prev_cl_pr) - 1 AS index_return
+      FROM dated b JOIN listed l ON l.symbol = b.symbol AND l.snapshot_date = b.known
+      WHERE rank <= 1000 AND shares > 0 AND close_price > 0 AND prev_cl_pr > 0 GROUP BY date) d""",
+    (
+        _LISTED_CTE,
+        """dated AS (SELECT *, (SELECT max(snapshot_date) FROM mcap_snapshots s WHERE s.snapshot_date < b.date) AS known
+  FROM stock_bars b)""",
+    ),
+)
+
+CLOSEST_PEERS = _with(
+    """SELECT symbol, CAST(row_number() OVER (PARTITION BY symbol ORDER BY correlation DESC, peer) AS INTEGER) AS rank,
+  peer, correlation, shared_dates
+FROM (SELECT a.symbol, b.symbol AS peer, corr(a.pct, b.pct) AS correlation, count(*) AS shared_dates
+      FROM r a JOIN r b ON a.date = b.date AND a.symbol <> b.symbol GROUP BY a.symbol, b.symbol
+      HAVING count(*) >= 60 AND min(a.pct) < max(a.pct) AND min(b.pct) < max(b.pct))
+QUALIFY rank <= 10""",
+    ("""r AS (SELECT * FROM (SELECT date, symbol, (close_price - prev_cl_pr) / NULLIF(prev_cl_pr, 0) AS pct
+  FROM stock_bars WHERE symbol IN (SELECT symbol FROM universe)
+    AND date > (SELECT max(date) - INTERVAL 12 MONTH FROM stock_bars)) WHERE pct IS NOT NULL)""",),
+)

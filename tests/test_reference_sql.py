@@ -80,6 +80,9 @@ CASES = [
     ("sector_rotation", sql.SECTOR_ROTATION),
     ("sector_contributions", sql.SECTOR_CONTRIBUTIONS),
     ("report_symbols", sql.SYMBOLS_OF_REPORTS),
+    ("stock_metadata", sql.METADATA_PERIODS),
+    ("universe_index", sql.LARGEST_STOCKS_INDEX),
+    ("stock_peers", sql.CLOSEST_PEERS),
 ]
 
 
