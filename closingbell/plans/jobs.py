@@ -20,7 +20,7 @@ from closingbell.operators import indices as idx
 from closingbell.operators import listings, prices, quality, reports, sectors, sessions, signals, snapshots, stocks, universe
 from closingbell.operators.peers import closest_peers
 from closingbell.operators.windows import adjusted_for_actions, ema, trailing_returns
-from closingbell.plans import build, incremental, update
+from closingbell.plans import build, incremental, update, withdraw
 from closingbell.session import work_dir
 from closingbell.sources.archives import route_members
 from closingbell.sources.deliveries import DeliveredFeeds
@@ -675,3 +675,25 @@ def stock_peers(spark: SparkSession, root: str, k: int = 10, months: int = 12) -
     bars = universe.restrict_to(inp.stock_bars, members, "symbol", DEFAULT.universe_size)
     recent = stocks.daily_returns(bars).join(F.broadcast(start), F.col("date") > F.col("_start"))
     return closest_peers(recent.filter(F.col("pct_change").isNotNull()).select("date", "symbol", "pct_change"), k)
+
+
+def withdraw_delivery(spark: SparkSession, root: str, day: dt.date | str | None = None) -> DataFrame:
+    """Published stock table after withdrawing every price line that landed on ``day`` (UTC).
+
+    By default the newest day with a resent session is withdrawn. Rows that a
+    withdrawn file had replaced come back, and all tables are published anew as
+    one version; the landed lines stay. ``changed`` marks rows that differ from
+    the table before.
+    """
+    feeds = _feeds(spark, root)
+    wh = Warehouse(spark, f"{work_dir(spark, 'withdraw_delivery')}/tables")
+    build.publish(wh, build.full_build_tables(build.Inputs.from_feeds(feeds)))
+    stored = wh.read("stocks_data")
+    day = withdraw.last_resent_day(feeds.day_prices) if day is None else day
+    if day is None:
+        return stored.withColumn("changed", F.lit(False))
+    start = _ts(f"{day}T00:00:00")
+    landed = F.col("landed_at")
+    rest = feeds.day_prices.filter((landed < start) | (landed >= start + F.expr("INTERVAL 24 HOURS")))
+    build.publish(wh, build.full_build_tables(build.Inputs.from_feeds(feeds, day_prices=rest)))
+    return withdraw.with_changes(wh.read("stocks_data"), stored)

@@ -807,3 +807,20 @@ QUALIFY rank <= 10""",
   FROM stock_bars WHERE symbol IN (SELECT symbol FROM universe)
     AND date > (SELECT max(date) - INTERVAL 12 MONTH FROM stock_bars)) WHERE pct IS NOT NULL)""",),
 )
+
+_RESENT_DAY = _with(
+    """SELECT max(CAST(landed_at AS DATE)) FROM parsed WHERE session_date IN (
+  SELECT session_date FROM parsed GROUP BY session_date HAVING count(DISTINCT file_name) > 1)"""
+)
+_KEPT_LINES = f"""day_prices AS (SELECT * FROM main.day_prices
+  WHERE CAST(CAST(landed_at AS TIMESTAMP) AS DATE) IS DISTINCT FROM ({_RESENT_DAY}))"""
+_CHANGES = " OR ".join(
+    [f"n.{c} IS DISTINCT FROM o.{c}" for c in (
+        "security", "prev_cl_pr", "close_price", "open_price", "high_price", "low_price", "hi_52_wk", "lo_52_wk",
+        "adjusted_pe", "mcap", "net_trdval")]
+    + [f"(n.ma_{n} IS NULL) <> (o.ma_{n} IS NULL) OR coalesce(abs(n.ma_{n} / o.ma_{n} - 1) > 1e-9, false)"
+       for n in (20, 50, 100, 200)]
+)
+STOCKS_WITHOUT_RESENT_DAY = f"""SELECT n.*, o.symbol IS NULL OR {_CHANGES} AS changed
+FROM ({STOCKS_TABLE.replace("WITH ", f"WITH {_KEPT_LINES}," + chr(10), 1)}) n
+LEFT JOIN ({STOCKS_TABLE}) o ON o.date = n.date AND o.symbol = n.symbol"""

@@ -172,3 +172,9 @@ def test_missing_pe_feed_gives_null_pe(spark, root, tmp_path):
     stocks_data = jobs.full_build(spark, str(tmp_path))
     assert stocks_data.count() > 0
     assert stocks_data.filter("adjusted_pe is not null").count() == 0
+
+
+def test_withdrawing_a_day_without_files_changes_nothing(spark, small_root):
+    rows = jobs.withdraw_delivery(spark, small_root, "1999-01-01")
+    assert rows.where("changed").count() == 0
+    assert rows.count() == jobs.universe_history(spark, small_root).count()

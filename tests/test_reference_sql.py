@@ -83,6 +83,7 @@ CASES = [
     ("stock_metadata", sql.METADATA_PERIODS),
     ("universe_index", sql.LARGEST_STOCKS_INDEX),
     ("stock_peers", sql.CLOSEST_PEERS),
+    ("withdraw_delivery", sql.STOCKS_WITHOUT_RESENT_DAY),
 ]
 
 
