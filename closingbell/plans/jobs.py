@@ -584,7 +584,7 @@ def incremental_moving_averages(spark: SparkSession, root: str,
     wh = Warehouse(spark, f"{work_dir(spark, 'incremental')}/tables")
     tables = build.full_build_tables(build.Inputs.from_feeds(feeds, day_prices=before))
     stored = {name: tables[name] for name in incremental.MONTHLY}
-    build.publish(wh, stored, month_parts=incremental.MONTHLY)
+    build.publish(wh, incremental.monthly_tables(stored), month_parts=incremental.MONTHLY)
     incremental.apply_months(wh, after, build.Inputs.from_feeds(feeds), only=incremental.MONTHLY)
     return wh.read("stocks_data").select("date", "symbol", "ma_20", "ma_50", "ma_100", "ma_200")
 
@@ -599,7 +599,7 @@ def daily_update_incremental(spark: SparkSession, root: str,
     feeds, before, after = _split(spark, root, cutoff)
     wh = Warehouse(spark, f"{work_dir(spark, 'daily_update_incremental')}/tables")
     tables = build.full_build_tables(build.Inputs.from_feeds(feeds, day_prices=before))
-    build.publish(wh, tables, month_parts=incremental.MONTHLY)
+    build.publish(wh, incremental.monthly_tables(tables), month_parts=incremental.MONTHLY)
     months = incremental.apply_months(wh, after, build.Inputs.from_feeds(feeds))
     return wh.read("stocks_data").withColumn("rewritten", F.date_format("date", "yyyy-MM").isin(months))
 

@@ -65,8 +65,10 @@ class Warehouse:
             # Nothing was published yet.
             return self.spark.createDataFrame([], MANIFEST_SCHEMA)
 
-    def current_version(self) -> str | None:
-        row = self.manifest().agg(F.max("version").alias("v")).first()
+    def current_version(self, table: str | None = None) -> str | None:
+        """The newest version of one table, or of all."""
+        records = self.manifest() if table is None else self.manifest().where(F.col("table") == table)
+        row = records.agg(F.max("version").alias("v")).first()
         return None if row is None else row["v"]
 
     def _parts(self, table: str, version: str | None = None) -> list[tuple[str, str, str]]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from closingbell.plans import build, incremental
 from closingbell.session import work_dir
@@ -29,7 +30,8 @@ def store(spark):
     def inputs(lines):
         return build.Inputs.from_raw(spark.createDataFrame(lines, RAW_PRICE_SCHEMA), *feeds)
 
-    build.publish(wh, build.full_build_tables(inputs(stored)), month_parts=incremental.MONTHLY)
+    tables = incremental.monthly_tables(build.full_build_tables(inputs(stored)))
+    build.publish(wh, tables, month_parts=incremental.MONTHLY)
 
     def apply(lines):
         stored.extend(lines)
@@ -37,6 +39,8 @@ def store(spark):
         want = build.build_stocks(inputs(stored))
         got = wh.read("stocks_data")
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+        recent, expected = wh.read("recent_closes"), incremental.recent_closes(want)
+        assert recent.exceptAll(expected).count() == 0 and expected.exceptAll(recent).count() == 0
         return months
 
     return apply
@@ -61,3 +65,20 @@ def test_tied_deliveries_in_two_batches_equal_one_batch(store):
     # Landed at the same instant: the name with a four-digit year wins, whichever is applied first.
     assert store(_day_lines(day, landed, bump=2.0, name=f"pd{day:%d%m%Y}.csv"))
     assert store(_day_lines(day, landed, bump=1.0)) == []
+
+
+def test_a_normal_day_reads_no_older_month(store, monkeypatch):
+    starts = []
+    known = incremental.changed_stocks
+
+    def spy(stored, *rest):
+        starts.append(stored.where("security is not null").agg(F.min("date")).first()[0])
+        return known(stored, *rest)
+
+    monkeypatch.setattr(incremental, "changed_stocks", spy)
+    april = dt.date(2026, 4, 1)
+    assert store(lines_of(DAYS[-2:])) == ["2026-03"]
+    assert store(lines_of([april])) == ["2026-04"]
+    assert store(lines_of([april + dt.timedelta(1)])) == ["2026-04"]
+    # Rows of older months, which alone have names, are not among those given.
+    assert starts == [dt.date(2026, 3, 2), dt.date(2026, 3, 2), april]
