@@ -123,18 +123,18 @@ def is_index_line(cfg: MarketConfig = DEFAULT) -> Column:
     )
 
 
-def delivery_order(content: Sequence[str]) -> list[Column]:
-    """Newest delivery first; four-digit-year names before two-digit ones.
+#: Decide between distinct lines of one delivery. Few columns, so that a query on closes does not scan all others.
+TIE_COLUMNS: tuple[str, ...] = ("security", "prev_cl_pr", "close_price")
 
-    The trailing content columns only make the choice between distinct lines
-    of the same delivery deterministic.
-    """
+
+def delivery_order(content: Sequence[str]) -> list[Column]:
+    """Newest delivery first; four-digit-year names before two-digit ones, then the largest ``content``."""
     keys = [F.col("landed_at").desc_nulls_last(), F.col("year_digits").desc_nulls_last(), F.col("file_name").desc()]
     return keys + [F.col(c).desc_nulls_last() for c in content]
 
 
-def resolve_latest(lines: DataFrame, keys: Sequence[str], content: Sequence[str], cluster: str | None = None
-                   ) -> DataFrame:
+def resolve_latest(lines: DataFrame, keys: Sequence[str], cluster: str | None = None,
+                   content: Sequence[str] = TIE_COLUMNS) -> DataFrame:
     """One line per key: the one the newest delivery supplies.
 
     With ``cluster`` the lines are hash-partitioned on that single instrument
@@ -192,8 +192,7 @@ def keyed_lines(parsed: DataFrame, cfg: MarketConfig = DEFAULT) -> DataFrame:
 
 def newest_bars(bars: DataFrame) -> DataFrame:
     """One delivered bar per (kind, key, date): the newest delivery's, in whatever order they were merged."""
-    content = [c for c in BAR_COLUMNS if c not in ("kind", "date", "key")]
-    chosen = resolve_latest(bars, ["kind", "key", "date"], content, cluster="key")
+    chosen = resolve_latest(bars, ["kind", "key", "date"], cluster="key")
     return chosen.select(*BAR_COLUMNS, *DELIVERY_COLUMNS)
 
 
@@ -231,14 +230,12 @@ def index_bars_of(bars: DataFrame) -> DataFrame:
 
 def stock_bars_from_parsed(parsed: DataFrame, cfg: MarketConfig = DEFAULT) -> DataFrame:
     lines = stock_lines(parsed, cfg).withColumnRenamed("session_date", "date")
-    content = [c for c in STOCK_BAR_COLUMNS if c not in ("date", "symbol")]
-    return resolve_latest(lines, ["symbol", "date"], content, cluster="symbol").select(*STOCK_BAR_COLUMNS)
+    return resolve_latest(lines, ["symbol", "date"], cluster="symbol").select(*STOCK_BAR_COLUMNS)
 
 
 def index_bars_from_parsed(parsed: DataFrame, cfg: MarketConfig = DEFAULT) -> DataFrame:
     lines = index_lines(parsed, cfg).withColumnRenamed("session_date", "date")
-    content = [c for c in INDEX_BAR_COLUMNS if c not in ("date", "security")]
-    return resolve_latest(lines, ["security", "date"], content, cluster="security").select(*INDEX_BAR_COLUMNS)
+    return resolve_latest(lines, ["security", "date"], cluster="security").select(*INDEX_BAR_COLUMNS)
 
 
 def stock_bars(raw: DataFrame, cfg: MarketConfig = DEFAULT) -> DataFrame:
@@ -254,8 +251,7 @@ def index_bars(raw: DataFrame, cfg: MarketConfig = DEFAULT) -> DataFrame:
 def flagged_stock_bars(raw: DataFrame, cfg: MarketConfig = DEFAULT) -> DataFrame:
     """Closes of the stock bars, with the corporate-action mark of the line each comes from."""
     lines = stock_lines(parse_lines(raw), cfg).withColumnRenamed("session_date", "date")
-    content = [c for c in STOCK_BAR_COLUMNS if c not in ("date", "symbol")]
-    return resolve_latest(lines, ["symbol", "date"], [*content, "corp_ind"], cluster="symbol").select(
+    return resolve_latest(lines, ["symbol", "date"], "symbol", [*TIE_COLUMNS, "corp_ind"]).select(
         "date", "symbol", "prev_cl_pr", "close_price", "corp_ind"
     )
 
@@ -286,7 +282,8 @@ def one_day_lines(raw: DataFrame, day: Column | None = None) -> DataFrame:
     The four-digit-year file is chosen when any line of the day has one, else
     the two-digit file; within the chosen name only its latest delivery is
     kept.  ``day`` defaults to the latest session date.  The file is chosen from
-    names and landing times alone, so only its own lines are parsed.
+    names and landing times alone; its name then filters the scan itself, so that
+    only its own lines are read.
     """
     names = raw.groupBy("file_name").agg(F.max("landed_at").alias("landed_at")).select(
         "file_name",
@@ -298,5 +295,7 @@ def one_day_lines(raw: DataFrame, day: Column | None = None) -> DataFrame:
     names = names.filter(F.col("_session.date").isNotNull() if day is None else F.col("_session.date") == day)
     best = names.agg(F.max("_session").alias("_best"))
     chosen = names.join(F.broadcast(best), F.col("_session") == F.col("_best"), "left_semi")
-    lines = raw.join(F.broadcast(chosen), ["file_name", "landed_at"], "left_semi")
+    # The names that one day's file was delivered under: one, or a few that differ in letter case.
+    found = [row["file_name"] for row in chosen.select("file_name").distinct().collect()]
+    lines = raw.where(F.col("file_name").isin(found)).join(F.broadcast(chosen), ["file_name", "landed_at"], "left_semi")
     return parse_lines(lines).select(*PARSED_COLUMNS)

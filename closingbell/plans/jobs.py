@@ -55,6 +55,13 @@ def _ts(value: dt.datetime | str) -> Column:
     return F.lit(value if value.tzinfo else value.replace(tzinfo=dt.timezone.utc))
 
 
+def _published(spark: SparkSession, name: str, table: DataFrame, out: str | None = None) -> DataFrame:
+    """Write a table as the new version of ``name`` under ``out`` and read it back."""
+    wh = Warehouse(spark, f"{out or work_dir(spark, name)}/tables")
+    wh.publish({name: table})
+    return wh.read(name)
+
+
 # --- ingest -----------------------------------------------------------------
 
 def parse_price_fields(spark: SparkSession, root: str) -> DataFrame:
@@ -87,41 +94,36 @@ def index_bars(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_price_lines(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Typed stock and index bars; bad lines are written to a quarantine table.
-
-    With ``out`` the bars are written partitioned by month and the quarantine
-    beside them; the returned bars are then read back from storage.
-    """
+    """Typed stock and index bars, written by month under ``out`` and read back; bad lines go to a table beside them."""
+    out = out or work_dir(spark, "price_lines")
     raw = _feeds(spark, root).day_prices
     bars = prices.price_bars(raw)
-    if out is None:
-        return bars
     bad = prices.quarantined_lines(raw)
     bad.write.mode("errorifexists").parquet(f"{out}/quarantine")
     bars.withColumn("month", F.date_format("date", "yyyy-MM")).write.mode("errorifexists").partitionBy(
         "month"
     ).parquet(f"{out}/bars")
-    return spark.read.parquet(f"{out}/bars").drop("month")
+    return spark.read.schema(bars.schema).parquet(f"{out}/bars").select(*bars.columns)
 
 
-def ingest_mcap_snapshots(spark: SparkSession, root: str) -> DataFrame:
+def ingest_mcap_snapshots(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Every market-cap line typed and cleaned, with its snapshot date."""
-    return snapshots.mcap_snapshots(_feeds(spark, root).mcap_report)
+    return _published(spark, "mcap_history", snapshots.mcap_snapshots(_feeds(spark, root).mcap_report), out)
 
 
-def ingest_pe_snapshots(spark: SparkSession, root: str) -> DataFrame:
+def ingest_pe_snapshots(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Every P/E line typed and cleaned, with its snapshot date."""
-    return snapshots.pe_snapshots(_feeds(spark, root).pe_report)
+    return _published(spark, "pe_history", snapshots.pe_snapshots(_feeds(spark, root).pe_report), out)
 
 
-def ingest_movers_reports(spark: SparkSession, root: str) -> DataFrame:
+def ingest_movers_reports(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Gainers and losers lines typed and cleaned, with their report date."""
-    return snapshots.movers_reports(_feeds(spark, root).movers_report)
+    return _published(spark, "movers_history", snapshots.movers_reports(_feeds(spark, root).movers_report), out)
 
 
-def ingest_breakout_reports(spark: SparkSession, root: str) -> DataFrame:
+def ingest_breakout_reports(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """52-week high and low lines typed and cleaned, with their report date."""
-    return snapshots.breakout_reports(_feeds(spark, root).breakout_report)
+    return _published(spark, "breakouts_history", snapshots.breakout_reports(_feeds(spark, root).breakout_report), out)
 
 
 def unpack_archives(spark: SparkSession, root: str) -> DataFrame:
@@ -321,9 +323,9 @@ def index_latest(spark: SparkSession, root: str) -> DataFrame:
     return idx.latest_labels(index_returns_wide(spark, root))
 
 
-def volatility_extremes(spark: SparkSession, root: str) -> DataFrame:
+def volatility_extremes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Sector indices with the widest and narrowest range/close on the latest date."""
-    return idx.volatility_extremes(_inputs(spark, root).index_bars)
+    return _published(spark, "volatility", idx.volatility_extremes(_inputs(spark, root).index_bars), out)
 
 
 def universe_securities(spark: SparkSession, root: str) -> DataFrame:
@@ -331,10 +333,11 @@ def universe_securities(spark: SparkSession, root: str) -> DataFrame:
     return stocks.distinct_securities(_stocks(spark, root))
 
 
-def gainers_losers(spark: SparkSession, root: str) -> DataFrame:
+def gainers_losers(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Newest gainers/losers list restricted to universe securities."""
     inp = _inputs(spark, root)
-    return reports.gainers_losers(inp.movers, stocks.distinct_securities(build.build_stocks(inp)))
+    table = reports.gainers_losers(inp.movers, stocks.distinct_securities(build.build_stocks(inp)))
+    return _published(spark, "gainers_losers", table, out)
 
 
 def gainers_losers_history(spark: SparkSession, root: str) -> DataFrame:
@@ -343,10 +346,11 @@ def gainers_losers_history(spark: SparkSession, root: str) -> DataFrame:
     return reports.gainers_losers_history(inp.movers, stocks.distinct_securities(build.build_stocks(inp)))
 
 
-def new_highs(spark: SparkSession, root: str) -> DataFrame:
+def new_highs(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Newest 52-week highs/lows list restricted to universe securities."""
     inp = _inputs(spark, root)
-    return reports.new_highs(inp.breakouts, stocks.distinct_securities(build.build_stocks(inp)))
+    table = reports.new_highs(inp.breakouts, stocks.distinct_securities(build.build_stocks(inp)))
+    return _published(spark, "new_highs", table, out)
 
 
 def key_coverage(spark: SparkSession, root: str) -> DataFrame:
@@ -556,21 +560,29 @@ def update_csv_tables(spark: SparkSession, stored: Mapping[str, str], incoming_l
 
 
 def upsert_indices(spark: SparkSession, root: str, cutoff: dt.datetime | str = DEFAULT_CUTOFF) -> DataFrame:
-    """Index table after upserting the lines landed from ``cutoff`` on, averages recomputed."""
+    """Index table after upserting the lines landed from ``cutoff`` on, averages recomputed.
+
+    The table of the earlier lines is published first, the result as its next version.
+    """
     _, before, after = _split(spark, root, cutoff)
-    stored = idx.index_table(prices.index_bars(before))
-    out = update.upsert_indices(stored, prices.index_bars(after))
-    return out.select("date", "security", "close_price", "ma_20", "ma_50", "ma_100", "ma_200")
+    out = work_dir(spark, "indices")
+    stored = _published(spark, "indices", idx.index_table(prices.index_bars(before)), out)
+    now = _published(spark, "indices", update.upsert_indices(stored, prices.index_bars(after)), out)
+    return now.select("date", "security", "close_price", "ma_20", "ma_50", "ma_100", "ma_200")
 
 
 def upsert_index_returns(spark: SparkSession, root: str, cutoff: dt.datetime | str = DEFAULT_CUTOFF) -> DataFrame:
-    """Return matrix after replacing each incoming date's whole row."""
+    """Return matrix after replacing each incoming date's whole row; its latest labels are published with it."""
     _, before, after = _split(spark, root, cutoff)
 
     def wide(lines: DataFrame) -> DataFrame:
         return idx.returns_wide(idx.index_daily_returns(prices.index_bars(lines)))
 
-    return update.upsert_index_returns(wide(before), wide(after))
+    wh = Warehouse(spark, f"{work_dir(spark, 'index_pct')}/tables")
+    wh.publish({"index_pct": wide(before)})
+    now = update.upsert_index_returns(wh.read("index_pct"), wide(after))
+    build.publish(wh, {"index_pct": now, "index_latest": lambda written: idx.latest_labels(written["index_pct"])})
+    return wh.read("index_pct")
 
 
 def incremental_moving_averages(spark: SparkSession, root: str,

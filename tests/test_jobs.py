@@ -178,3 +178,19 @@ def test_withdrawing_a_day_without_files_changes_nothing(spark, small_root):
     rows = jobs.withdraw_delivery(spark, small_root, "1999-01-01")
     assert rows.where("changed").count() == 0
     assert rows.count() == jobs.universe_history(spark, small_root).count()
+
+
+def test_a_report_replaces_the_previous_one_and_keeps_its_version(spark, root, tmp_path):
+    out = str(tmp_path)
+    first = jobs.ingest_movers_reports(spark, root, out)
+    again = jobs.ingest_movers_reports(spark, root, out)
+    assert first.inputFiles() != again.inputFiles()
+    assert first.count() == again.count() == jobs.Warehouse(spark, f"{out}/tables").read("movers_history").count()
+
+
+def test_breadth_scans_only_the_columns_it_needs(spark, root):
+    plan = jobs.breadth_above_ma(spark, root)._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "ReadSchema" in line and "landed_at" in line]
+    assert scans
+    for unused in ("high_price", "low_price", "open_price", "net_trdval", "net_trdqty", "hi_52_wk"):
+        assert not any(unused in line for line in scans)
