@@ -240,7 +240,31 @@ def test_the_message_with_most_quoted_lines_is_answered(spark):
         (1, 3, "user", "> Hello\n> Where is the map?\n> Thanks\nIn the drawer."), (1, 4, "user", "> Hello\nHi!"),
     ]
     messages = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
-    assert {r.turn: r.reply_to for r in quotation.find_answered(messages).collect()} == {3: 0, 4: 1}
+    assert {r.turn: r.reply_to for r in quotation.find_answered(quotation.read_lines(messages)).collect()} == {3: 0, 4: 1}
+
+
+def test_deeper_quotes_link_a_message_whose_answered_one_is_missing(spark):
+    rows = [
+        (1, 0, "user", "Where is the map?"), (1, 1, "user", "Is it late?"),
+        (1, 5, "user", ">> Where is the map?\n> A lost answer\nThanks"),
+        (1, 6, "user", ">>> Where is the map?\n>> Is it late?\nYes"), (1, 7, "user", ">> Never written\nWhat?"),
+    ]
+    messages = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    assert {r.turn: r.reply_to for r in quotation.find_answered(quotation.read_lines(messages)).collect()} == {5: 0, 6: 1}
+
+
+def test_positions_do_not_depend_on_the_ranges_of_turns(spark):
+    rows = [(1, 0, "user", "Line 0")] + [(1, n, "user", f"> Line {n - 1}\nLine {n}") for n in range(1, 12)]
+    rows += [rows[4], rows[4], (1, 20, "user", "Alone"), (1, None, "user", None), (None, 1, "user", "> Line 0"), (1, 8, None, "")]
+    messages = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    whole, cut = (
+        sorted(map(repr, quotation.rebuild_conversations(messages, work_dir(spark, "test-ranges"), turns).collect()))
+        for turns in (1000, 3)
+    )
+    assert cut == whole and len(cut) == len(rows)
+    positions = [row.position for row in quotation.rebuild_conversations(
+        messages, work_dir(spark, "test-ranges"), 3).where("conv_id = 1 and thread = 0").collect()]
+    assert sorted(positions) == list(range(15))
 
 
 def fewest_edits(passage, text):
