@@ -24,6 +24,8 @@ SECOND = np.uint64(0xC2B2AE3D27D4EB4F)
 FILTER_BITS = np.uint64(64 - 22)
 #: Bytes of a text that are searched at once.
 STRETCH = 1 << 18
+#: Characters of the parts that longer passages are also searched by, so that a copied half is found.
+PART = 120
 #: Case and white space do not distinguish texts: A-Z become a-z, white space becomes a space.
 FOLD = bytes(32 if code in b"\t\n\r\x0b\x0c" else code + 32 if 65 <= code <= 90 else code for code in range(256))
 
@@ -176,18 +178,40 @@ def find_near(index: PassageIndex, data: bytes, longest: int) -> dict[int, tuple
     return found
 
 
+def with_parts(text: str) -> list[str]:
+    """A passage and, if it is long, its overlapping parts: from its start, every half part on, and up to its end.
+
+    Parts that mostly repeat themselves, such as ruled lines, are left out: they
+    occur in texts that copy nothing.
+    """
+    last = len(text) - PART
+    parts = [text[at : at + PART] for at in [*range(0, last, PART // 2), last]] if last > 0 else []
+    return [text, *(part for part in parts if 2 * len(np.unique(grams(utf8(part).translate(FOLD)))) > PART)]
+
+
+def find_items(index: PassageIndex, text: str | None) -> list[tuple[int, int, int, int]]:
+    """The matches of `find_passages`, one for each item: its whole passage if found, else its best part."""
+    best: dict[object, tuple[tuple, tuple]] = {}
+    for match in find_passages(index, text):
+        item, rank = index.items[match[0]], (-len(index.texts[match[0]]), *match[1:])
+        best[item] = min((rank, match), best.get(item, (rank, match)))
+    return [match for _, match in best.values()]
+
+
 def passage_blocks(benchmark: DataFrame, edit_rate: float, block_bytes: int) -> list[PassageIndex]:
-    """Indexes of the distinct passages, each over about `block_bytes` of text at most."""
+    """Indexes of the distinct passages and their parts, each over about `block_bytes` of passages at most.
+
+    Their items are pairs of a passage's number in the block and its item_id.
+    """
     passages = benchmark.where(F.col("text").isNotNull()).select("item_id", "text").distinct()
     size = passages.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = size // block_bytes + 1
-    return [
-        build_index(
-            [tuple(row) for row in passages.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()],
-            edit_rate,
-        )
-        for block in range(blocks)
-    ]
+    found = []
+    for block in range(blocks):
+        rows = passages.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
+        parts = [((number, row["item_id"]), part) for number, row in enumerate(rows) for part in with_parts(row["text"])]
+        found.append(build_index(parts, edit_rate))
+    return found
 
 
 def find_leaks(
@@ -195,8 +219,9 @@ def find_leaks(
 ) -> DataFrame:
     """One row per document row and passage found in it: doc_id, item_id, edits, start and end.
 
-    A passage counts as found when a stretch of the text matches it with edits
-    of at most `edit_rate` of its length; start and end are byte offsets. The
+    A passage counts as found when a stretch of the text matches it, or a part of
+    120 characters of it, with edits of at most `edit_rate` of that length; start and
+    end are byte offsets of the whole passage or else of the best part. The
     benchmark is indexed in blocks of bounded size, one pass over the documents
     each. Passages of under 12 bytes are found as whole words, without edits. Null
     and empty texts hold no passage.
@@ -205,8 +230,8 @@ def find_leaks(
     item_type = benchmark.schema["item_id"].dataType.simpleString()
     parts = []
     for index in passage_blocks(benchmark, edit_rate, block_bytes):
-        items = spark.createDataFrame(list(enumerate(index.items)), f"passage int, item_id {item_type}")
-        matches = expand_texts(documents, partial(find_passages, index), "passage int, edits int, start int, end int")
+        items = spark.createDataFrame([(at, item) for at, (_, item) in enumerate(index.items)], f"passage int, item_id {item_type}")
+        matches = expand_texts(documents, partial(find_items, index), "passage int, edits int, start int, end int")
         parts.append(matches.join(F.broadcast(items), "passage").select("doc_id", "item_id", "edits", "start", "end"))
     return reduce(DataFrame.unionAll, parts)
 

@@ -277,6 +277,23 @@ def fewest_edits(passage, text):
     return min(row)
 
 
+def test_a_copied_half_of_a_long_passage_is_found(spark):
+    source = random.Random(5)
+    passage = " ".join("".join(source.choices("abcdefgh", k=6)) for _ in range(45))
+    ruled = "Name: " + "_" * 300
+    texts = {
+        1: f"Seen: {passage[:150]} and so on", 2: f"Seen: {passage[-150:]}", 3: f"Both {passage} whole",
+        4: f"A short run {passage[100:150]} only", 5: "_" * 400, 6: None, 7: f"So {passage[90:170]}X{passage[171:280]} on",
+    }
+    documents = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(8, passage), (9, ruled), (10, None)], "item_id long, text string")
+    found = {(row.doc_id, row.item_id): row for row in decontamination.find_leaks(documents, benchmark).collect()}
+    assert set(found) == {(1, 8), (2, 8), (3, 8), (7, 8)}
+    assert (found[3, 8].start, found[3, 8].end, found[3, 8].edits) == (5, 5 + len(passage), 0)
+    kept = decontamination.drop_leaks(documents, benchmark).collect()
+    assert sorted(row.doc_id for row in kept) == [4, 5, 6]
+
+
 def test_passages_equal_a_search_over_all_stretches(monkeypatch):
     monkeypatch.setattr(decontamination, "STRETCH", 150)
     source = random.Random(11)
