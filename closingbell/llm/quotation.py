@@ -39,28 +39,58 @@ def read_lines(messages: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def shared_lines(candidates: DataFrame, quoted: DataFrame, written: DataFrame) -> DataFrame:
+    """(conv_id, turn, source, shared): how many of a turn's quoted lines each candidate source wrote."""
+    return (
+        candidates.join(quoted.select("conv_id", "turn", "passage"), ["conv_id", "turn"])
+        .join(written, ["conv_id", "source", "passage"])
+        .groupBy("conv_id", "turn", "source")
+        .agg(F.count("*").alias("shared"))
+    )
+
+
 def find_answered(lines: DataFrame) -> DataFrame:
     """(conv_id, turn, reply_to): the earlier turn that wrote most of the lines quoted at the first level.
 
     If no earlier turn wrote any of those, the next deeper level decides: its
-    author is the nearest message further up that the table holds. Candidates are
-    the first and the last earlier turn that wrote each quoted line, found by one
-    ordered pass, so lines that many messages repeat do not multiply. Of equal
+    author is the nearest message further up that the table holds. Of equal
     candidates the latest is taken.
+
+    The first and the last earlier turn that wrote each quoted line are compared
+    first. Only where another turn could still share more lines, or as many and be
+    later, are further writers looked up. Such a turn must have written one of the
+    rarest quoted lines, so lines that many messages repeat do not multiply.
     """
     earlier = Window.partitionBy("conv_id", "passage").orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
     wrote = F.when(F.col("level") == 0, F.col("turn"))
-    sources = F.array_distinct(F.array(F.min(wrote).over(earlier), F.max(wrote).over(earlier)))
-    quoted = lines.withColumn("sources", sources).where("level > 0 and sources[0] is not null")
-    candidates = quoted.select("conv_id", "turn", "level", F.explode("sources").alias("source")).distinct()
+    sourced = lines.select(
+        "*", F.min(wrote).over(earlier).alias("first"), F.max(wrote).over(earlier).alias("last"),
+        F.count(wrote).over(earlier).alias("writers"),
+    ).where("level > 0 and last is not null")
+    message = Window.partitionBy("conv_id", "turn")
+    quoted = sourced.withColumn("nearest", F.min("level").over(message)).where("level = nearest")
     written = lines.where("level = 0").select("conv_id", F.col("turn").alias("source"), "passage")
+
+    ends = quoted.select("conv_id", "turn", F.explode(F.array("first", "last")).alias("source")).distinct()
+    compared = shared_lines(ends, quoted, written)
+    best = compared.groupBy("conv_id", "turn").agg(F.max(F.struct("shared", "source")).alias("best"))
+
+    # A better source shares at least best.shared lines, so it wrote one of all but best.shared - 1 of them.
+    rarest = message.orderBy("writers", "passage")
+    later = F.count_if(F.col("last") > F.col("best.source")).over(message)
+    unsettled = (
+        quoted.join(best, ["conv_id", "turn"])
+        .select("*", F.count("*").over(message).alias("lines"), later.alias("later"), F.row_number().over(rarest).alias("place"))
+        .where("(lines > best.shared or later >= best.shared) and place <= lines - best.shared + 1 and writers > 2")
+    )
+    others = (
+        unsettled.select("conv_id", "turn", "passage").join(written, ["conv_id", "passage"])
+        .where("source < turn").select("conv_id", "turn", "source").distinct()
+    )
     return (
-        candidates.join(quoted.select("conv_id", "turn", "level", "passage"), ["conv_id", "turn", "level"])
-        .join(written, ["conv_id", "source", "passage"])
-        .groupBy("conv_id", "turn", "level", "source")
-        .count()
+        compared.unionByName(shared_lines(others, quoted, written))
         .groupBy("conv_id", "turn")
-        .agg(F.max_by("source", F.struct(-F.col("level"), "count", "source")).alias("reply_to"))
+        .agg(F.max_by("source", F.struct("shared", "source")).alias("reply_to"))
     )
 
 

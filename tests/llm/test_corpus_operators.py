@@ -253,6 +253,25 @@ def test_deeper_quotes_link_a_message_whose_answered_one_is_missing(spark):
     assert {r.turn: r.reply_to for r in quotation.find_answered(quotation.read_lines(messages)).collect()} == {5: 0, 6: 1}
 
 
+def test_a_message_between_other_writers_of_its_lines_is_answered(spark):
+    source = random.Random(9)
+    texts = ["Hello\nThanks", "Hello", "Thanks", "Hello\nThanks\nBye", "Hello\nBye", "Thanks", "Bye", "Hello",
+             "> Hello\n> Thanks\n> Bye\nYes"]
+    # Made-up messages that write and quote a few common lines.
+    texts += ["\n".join([*(f"> L{n}" for n in source.sample(range(6), source.randint(0, 5))),
+                         *(f"L{n}" for n in source.sample(range(6), source.randint(1, 4)))]) for _ in range(80)]
+    messages = spark.createDataFrame([(1, n, text) for n, text in enumerate(texts)], "conv_id long, turn int, text string")
+    expected, written = {}, []
+    for turn, text in enumerate(texts):
+        quoted = {line[2:] for line in text.split("\n") if line.startswith("> ")}
+        shared = max(((len(quoted & own), n) for n, own in enumerate(written)), default=(0, 0))
+        if shared[0]:
+            expected[turn] = shared[1]
+        written.append({line for line in text.split("\n") if not line.startswith("> ")})
+    found = quotation.find_answered(quotation.read_lines(messages)).collect()
+    assert {row.turn: row.reply_to for row in found} == expected and expected[8] == 3
+
+
 def test_positions_do_not_depend_on_the_ranges_of_turns(spark):
     rows = [(1, 0, "user", "Line 0")] + [(1, n, "user", f"> Line {n - 1}\nLine {n}") for n in range(1, 12)]
     rows += [rows[4], rows[4], (1, 20, "user", "Alone"), (1, None, "user", None), (None, 1, "user", "> Line 0"), (1, 8, None, "")]
