@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closingbell.config import DEFAULT, MarketConfig
@@ -14,31 +14,42 @@ from closingbell.functions.text import clean_key, is_padded, strip_ws
 from closingbell.operators.prices import PRICE_COLUMNS, VALUE_COLUMNS, delivery_order, index_lines, stock_lines
 
 
+def line_digest(columns: Sequence[str]) -> Column:
+    """SHA-256 of a line's fields, each with its length before it, so that only identical lines agree."""
+    fields = [F.coalesce(F.concat(F.length(c), F.lit(":"), F.col(c)), F.lit("-")) for c in columns]
+    return F.unhex(F.sha2(F.concat(*fields), 256))
+
+
 def price_file_quality(raw: DataFrame, cfg: MarketConfig = DEFAULT) -> DataFrame:
     """Per delivered file: line counts, repeats and bad fields, and a validity flag.
 
-    Identical lines are first collapsed with their multiplicity (one shuffle
-    on the full line), then every count is a weighted sum per delivery.
+    Each line is reduced to a digest and its marks before identical lines are
+    collapsed with their multiplicity, so that no whole line is shuffled; then
+    every count is a weighted sum per delivery.
     """
-    distinct = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    k = F.col("_copies")
-
-    def weighted(cond):
-        return F.sum(F.when(cond, k).otherwise(F.lit(0))).cast("bigint")
-
     series = clean_key("series")
     close_bad = parse_double("close_price").isNull()
     any_bad = close_bad
     for c in PRICE_COLUMNS:
         any_bad = any_bad | parse_double(c).isNull()
-    per_file = distinct.groupBy("file_name", "landed_at").agg(
+    marks = {
+        "stock_lines": series == cfg.equity_series,
+        "index_lines": (strip_ws("ind_sec") == "Y") & series.isNull(),
+        "bad_close": close_bad,
+        "bad_any": any_bad,
+        "padded_keys": is_padded("symbol") | is_padded("security"),
+    }
+    delivery = ["file_name", "landed_at"]
+    distinct = raw.select(
+        *delivery,
+        line_digest([c for c in raw.columns if c not in delivery]).alias("_line"),
+        *[F.coalesce(cond, F.lit(False)).alias(name) for name, cond in marks.items()],
+    ).groupBy(*delivery, "_line", *marks).agg(F.count(F.lit(1)).alias("_copies"))
+    k = F.col("_copies")
+    per_file = distinct.groupBy(*delivery).agg(
         F.sum(k).cast("bigint").alias("lines"),
         (F.sum(k) - F.count(F.lit(1))).cast("bigint").alias("repeated"),
-        weighted(series == cfg.equity_series).alias("stock_lines"),
-        weighted((strip_ws("ind_sec") == "Y") & series.isNull()).alias("index_lines"),
-        weighted(close_bad).alias("bad_close"),
-        weighted(any_bad).alias("bad_any"),
-        weighted(is_padded("symbol") | is_padded("security")).alias("padded_keys"),
+        *[F.sum(F.when(F.col(name), k).otherwise(F.lit(0))).cast("bigint").alias(name) for name in marks],
     )
     sd = price_file_date("file_name")
     return per_file.select(
