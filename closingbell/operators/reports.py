@@ -8,7 +8,7 @@ its measured size is small and falls back to a shuffle join otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closingbell.functions.numbers import safe_ratio
@@ -92,18 +92,18 @@ def computed_breakouts(bars: DataFrame, breakouts: DataFrame) -> DataFrame:
         F.expr(f"max(high_price) OVER ({span})").alias("_prior_high"),
         F.expr(f"min(low_price) OVER ({span})").alias("_prior_low"),
     )
-    highs = prior.filter(F.col("high_price") > F.col("_prior_high")).select(
-        "date", "symbol", "security", F.lit("H").alias("new_status"), F.col("high_price").alias("new"),
-        F.col("_prior_high").alias("previous"),
-    )
-    lows = prior.filter(F.col("low_price") < F.col("_prior_low")).select(
-        "date", "symbol", "security", F.lit("L").alias("new_status"), F.col("low_price").alias("new"),
-        F.col("_prior_low").alias("previous"),
-    )
+
+    def broken(status: str, price: str, earlier: str, beyond: Column) -> Column:
+        return F.when(beyond, F.struct(F.lit(status).alias("new_status"), F.col(price).alias("new"),
+                                       F.col(earlier).alias("previous")))
+
+    high = broken("H", "high_price", "_prior_high", F.col("high_price") > F.col("_prior_high"))
+    low = broken("L", "low_price", "_prior_low", F.col("low_price") < F.col("_prior_low"))
+    found = prior.select("date", "symbol", "security", F.explode(F.array_compact(F.array(high, low))).alias("_broken"))
+    found = found.select("date", "symbol", "security", "_broken.*")
     listed = breakouts.select(
         F.col("report_date").alias("date"), "security", "new_status", F.lit(True).alias("reported")
     ).distinct()
-    found = highs.unionByName(lows)
     return found.join(listed, ["date", "security", "new_status"], "left").select(
         "date", "symbol", "security", "new_status", "new", "previous",
         F.coalesce("reported", F.lit(False)).alias("reported"),
