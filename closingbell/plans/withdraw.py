@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closingbell.operators.prices import file_dates
+from closingbell.config import DEFAULT, MarketConfig
+from closingbell.operators.prices import delivered_bars, file_dates, parse_lines
 
 KEYS = ("date", "symbol")
 
@@ -25,6 +26,19 @@ def last_resent_day(day_prices: DataFrame) -> dt.date | None:
     return sessions.filter("names > 1").agg(F.max("day")).first()[0]
 
 
+def bars_without(stored: DataFrame, withdrawn: DataFrame, rest: DataFrame, cfg: MarketConfig = DEFAULT) -> DataFrame:
+    """The stored bars as they would be without the ``withdrawn`` price lines, given all other lines.
+
+    Only sessions that a withdrawn file covers are resolved again, from the other
+    files of these sessions; the bars of all other sessions stay.
+    """
+    sessions = file_dates(withdrawn).select("session_date").distinct()
+    names = file_dates(rest).join(F.broadcast(sessions), "session_date", "left_semi").select("file_name")
+    again = delivered_bars(parse_lines(rest.join(F.broadcast(names), "file_name", "left_semi")), cfg)
+    kept = stored.join(F.broadcast(sessions), F.col("date") == F.col("session_date"), "left_anti")
+    return kept.unionByName(again)
+
+
 def with_changes(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """Rows with ``changed``: whether the stored row of the same date and symbol is missing or differs.
 
