@@ -113,14 +113,22 @@ def stream_index_returns(
     The warehouse must hold ``price_bars``, which may be empty.  For each
     (date, index) the newest delivery wins, whatever the batches, and the matrix
     is re-derived, so it always equals the matrix of all lines seen so far.
+    Index lines are few among the landed ones, so they are picked before parsing
+    and kept while the batch is applied: the landed files are read once.
     """
     wh = Warehouse(spark, warehouse_root)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
+        lines = prices.raw_index_lines(batch, cfg).persist()
+        try:
+            if not lines.isEmpty() or not batch.isEmpty():
+                publish(lines)
+        finally:
+            lines.unpersist()
+
+    def publish(lines: DataFrame) -> None:
         stored = wh.read("price_bars")
-        incoming = prices.delivered_bars(prices.parse_lines(batch), cfg).where("kind = 'index'")
+        incoming = prices.delivered_bars(prices.parse_lines(lines), cfg).where("kind = 'index'")
         tables = {
             "price_bars": prices.newest_bars(stored.unionByName(incoming)),
             "indices": lambda w: idx.index_table(prices.index_bars_of(w["price_bars"]), cfg),

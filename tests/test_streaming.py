@@ -8,6 +8,7 @@ import os
 import pandas as pd
 from pyspark.sql import functions as F
 
+from closingbell.operators import prices
 from closingbell.plans import build, update
 from closingbell.sources.feeds import RAW_PRICE_SCHEMA
 from closingbell.sources.warehouse import Warehouse
@@ -92,3 +93,29 @@ def test_stream_equals_batch_update(spark, tmp_path):
     corrected = streamed.filter((F.col("date") == days[1]) & (F.col("symbol") == "ALFA")).first()
     assert corrected["close_price"] == 100 + 3 + 0.5
     assert wh.read("indices").count() == len(days)
+
+
+def _land(spark, landing, deliveries):
+    """Write each delivery's lines as one Parquet file, as old as its landing time."""
+    landing.mkdir(exist_ok=True)
+    for rows in deliveries:
+        frame = spark.createDataFrame(rows, RAW_PRICE_SCHEMA).toPandas()
+        frame["landed_at"] = pd.to_datetime(frame["landed_at"]).dt.tz_localize("UTC")
+        stamp = rows[0][1].replace(tzinfo=dt.timezone.utc).timestamp()
+        path = landing / f"delivery-{stamp:.0f}.parquet"
+        frame.to_parquet(path, coerce_timestamps="us", allow_truncated_timestamps=True)
+        os.utime(path, (stamp, stamp))
+
+
+def test_index_stream_parses_only_index_lines(spark, tmp_path, monkeypatch):
+    days = [dt.date(2026, 3, d) for d in (2, 3)]
+    _land(spark, tmp_path / "landing", [_day_lines(d, dt.datetime.combine(d, dt.time(14))) for d in days])
+    wh = Warehouse(spark, str(tmp_path / "tables"))
+    nothing = spark.createDataFrame([], RAW_PRICE_SCHEMA)
+    build.publish(wh, {"price_bars": prices.delivered_bars(prices.parse_lines(nothing))})
+    parsed, parse = [], prices.parse_lines
+    monkeypatch.setattr(prices, "parse_lines", lambda raw: parsed.append(raw.count()) or parse(raw))
+    updates.stream_index_returns(spark, str(tmp_path / "landing"), wh.root, str(tmp_path / "ckpt"),
+                                 max_files_per_trigger=1).awaitTermination()
+    assert parsed == [1, 1]
+    assert [row["date"] for row in wh.read("index_pct").orderBy("date").collect()] == days
