@@ -11,7 +11,9 @@ published tables inside ``foreachBatch``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,6 +24,9 @@ from closingbell.plans import build, update
 from closingbell.sources.feeds import PRICE_CSV_SCHEMA, RAW_PRICE_SCHEMA
 from closingbell.sources.warehouse import Warehouse
 
+#: Tables that the update stream keeps in monthly parts.
+MONTHLY = ("price_bars",)
+
 
 def landed_lines(spark: SparkSession, landing: str, fmt: str = "parquet",
                  max_files_per_trigger: int | None = None) -> DataFrame:
@@ -51,6 +56,15 @@ def landed_lines(spark: SparkSession, landing: str, fmt: str = "parquet",
     return reader.schema(RAW_PRICE_SCHEMA).parquet(landing)
 
 
+def in_months_of(incoming: DataFrame) -> Column:
+    """Whether a date is in a month that ``incoming`` has a date in; scans skip the other months."""
+    found = F.lit(False)
+    for row in incoming.select(F.trunc("date", "month").alias("first")).distinct().collect():
+        first = F.lit(row["first"])
+        found = found | F.col("date").between(first, F.last_day(first))
+    return found
+
+
 def _start(lines: DataFrame, apply, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = lines.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -71,10 +85,13 @@ def stream_updates(
 ) -> StreamingQuery:
     """Keep all seven published tables (and optionally daily breadth) current.
 
-    The warehouse must already hold a published build.  With ``with_breadth``
-    the ``breadth`` table is maintained too: after each batch only the dates
-    from the earliest incoming date on are recomputed (later rows of a symbol
-    are the only ones whose averages can change), earlier dates are kept.
+    The warehouse must already hold a published build.  ``price_bars`` holds all
+    symbols and the whole history, so it is kept in monthly parts and a batch
+    reads and writes only the months it has lines of; a table in one piece is
+    split by the first batch.  With ``with_breadth`` the ``breadth`` table is
+    maintained too: after each batch only the dates from the earliest incoming
+    date on are recomputed (later rows of a symbol are the only ones whose
+    averages can change), earlier dates are kept.
     """
     wh = Warehouse(spark, warehouse_root)
 
@@ -82,18 +99,37 @@ def stream_updates(
         if batch.isEmpty():
             return
         stored = {name: wh.read(name) for name in ("stocks_data", "price_bars")}
+        parts = wh.part_paths("price_bars")
+        monthly = {} if "" in parts else parts
         tables = update.apply_days(stored, batch, snapshot_inputs, cfg)
+
+        def price_bars(written):
+            changed = stored["price_bars"].where(in_months_of(written["incoming_bars"]))
+            return prices.newest_bars(changed.unionByName(written["incoming_bars"]))
+
+        def stocks_data(written):
+            # Bars of the other months are as the stock table holds them, without those of other symbols.
+            bars, old = prices.stock_bars_of(written["price_bars"]), stored["stocks_data"]
+            changed = in_months_of(written["incoming_bars"])
+            fields = update.STOCK_BAR_FIELDS
+            bars = bars.where(changed).select(*fields).unionByName(old.where(~changed).select(*fields))
+            return stocks.with_stock_averages(update.frozen_stocks(bars, old, snapshot_inputs, cfg), cfg)
+
+        if monthly:
+            tables |= {"price_bars": price_bars, "stocks_data": stocks_data}
         if with_breadth:
-            first_day = prices.parse_lines(batch).agg(F.min("session_date").alias("_from"))
             old = wh.read("breadth")
 
             def breadth(written):
+                # Without any incoming bar no date is recomputed.
+                first_day = written["incoming_bars"].agg(
+                    F.coalesce(F.min("date"), F.lit(dt.date.max)).alias("_from"))
                 fresh = stocks.stocks_breadth_from(written["stocks_data"], first_day, cfg)
                 kept = old.join(F.broadcast(first_day), F.col("date") < F.col("_from"), "left_semi")
                 return kept.unionByName(fresh)
 
             tables["breadth"] = breadth
-        build.publish(wh, tables)
+        build.publish(wh, tables, month_parts=MONTHLY, reuse={"price_bars": monthly})
 
     return _start(landed_lines(spark, landing, fmt, max_files_per_trigger), apply, checkpoint, available_now)
 

@@ -8,7 +8,7 @@ import os
 import pandas as pd
 from pyspark.sql import functions as F
 
-from closingbell.operators import prices
+from closingbell.operators import prices, stocks
 from closingbell.plans import build, update
 from closingbell.sources.feeds import RAW_PRICE_SCHEMA
 from closingbell.sources.warehouse import Warehouse
@@ -119,3 +119,23 @@ def test_index_stream_parses_only_index_lines(spark, tmp_path, monkeypatch):
                                  max_files_per_trigger=1).awaitTermination()
     assert parsed == [1, 1]
     assert [row["date"] for row in wh.read("index_pct").orderBy("date").collect()] == days
+
+
+def test_update_stream_keeps_the_bars_of_other_months(spark, tmp_path):
+    days = [dt.date(2026, 2, 27), dt.date(2026, 3, 2), dt.date(2026, 3, 3)]
+    first, second, last = [_day_lines(d, dt.datetime.combine(d, dt.time(14))) for d in days]
+    bond = [(last[0][0], dt.datetime(2026, 3, 4, 14), "N", "N00A1", *last[0][4:])]
+    _land(spark, tmp_path / "landing", [last, bond])
+    stored_lines = spark.createDataFrame(first + second, RAW_PRICE_SCHEMA)
+    snap = build.Inputs.from_raw(stored_lines, *_snapshots(spark))
+    wh = Warehouse(spark, str(tmp_path / "tables"))
+    tables = build.full_build_tables(snap) | {"breadth": lambda w: stocks.breadth(w["stocks_data"], (20, 50, 200))}
+    build.publish(wh, tables, month_parts=["price_bars"])
+    before = wh.part_paths("price_bars")
+    updates.stream_updates(spark, str(tmp_path / "landing"), wh.root, str(tmp_path / "ckpt"), snap,
+                           max_files_per_trigger=1, with_breadth=True).awaitTermination()
+    after = wh.part_paths("price_bars")
+    assert after["2026-02"] == before["2026-02"] and after["2026-03"] != before["2026-03"]
+    for table, count in (("price_bars", 12), ("stocks_data", 9), ("breadth", 9)):
+        rows = wh.read(table)
+        assert rows.count() == count and rows.select("date").distinct().count() == 3
