@@ -11,9 +11,13 @@ from __future__ import annotations
 
 import csv
 import io
+import tempfile
 import zipfile
 from collections.abc import Iterator
 from functools import cached_property, partial
+from itertools import groupby, islice
+from operator import itemgetter
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +42,8 @@ REPORTS: dict[str, tuple[tuple[str, ...], tuple[str, ...]]] = {
 }
 FILE_KINDS = MEMBER_KINDS | {"pe": "pe"}
 BATCH_ROWS = 10_000
+#: A batch of rows from Spark holds up to 10,000 of these.
+PIECE_BYTES = 4096
 
 Row = tuple[str, str, str | None, list[str | None] | None]
 
@@ -57,17 +63,17 @@ def report_rows(kind: str, name: str, text: io.TextIOBase) -> Iterator[Row]:
             yield kind, name, None, [(row[at] or None) if at < len(row) else None for at in places]
 
 
-def file_rows(path: str, content: bytes) -> Iterator[Row]:
-    """Rows of all report files in one landed file."""
+def file_rows(path: str, file: BinaryIO) -> Iterator[Row]:
+    """Rows of all report files in one landed file, read as they are asked for."""
     name = path.rsplit("/", 1)[-1]
     kind = FILE_KINDS.get(name[:2].lower())
     read = partial(io.TextIOWrapper, encoding="utf-8-sig", errors="replace", newline="")
     try:
         if name.lower().endswith(".csv"):
             if kind:
-                yield from report_rows(kind, name, read(io.BytesIO(content)))
+                yield from report_rows(kind, name, read(file))
             return
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        with zipfile.ZipFile(file) as archive:
             for info in archive.infolist():
                 name = info.filename.rsplit("/", 1)[-1]
                 kind = MEMBER_KINDS.get(name[:2].lower())
@@ -77,11 +83,21 @@ def file_rows(path: str, content: bytes) -> Iterator[Row]:
         yield kind or "archive", name, f"unreadable: {error}", None
 
 
+def file_pieces(files: DataFrame) -> DataFrame:
+    """The content of each file as rows of at most PIECE_BYTES, in order, so that no Python batch holds whole files."""
+    last = f"cast(greatest(length(c) - 1, 0) div {PIECE_BYTES} as int)"
+    cut = f"transform(sequence(0, {last}), i -> substring(c, i * {PIECE_BYTES} + 1, {PIECE_BYTES}))"
+    # The outer transform fetches the content once a file; named inside, it would be copied for each piece.
+    cut = f"transform(array(content), c -> {cut})[0]"
+    return files.select("path", "modificationTime", F.explode(F.expr(cut)).alias("piece"))
+
+
 def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """All lines of the reports in ``folder``: kind, file_name, landed_at, problem and values.
 
-    Archives and CSV files are unpacked in tasks, one file at a time, and emitted
-    in batches.  A file with a problem gives one row without values.
+    Archives and CSV files are unpacked in tasks, one file at a time from a temporary
+    copy on disk, and emitted in batches: Python's memory does not grow with the
+    files.  A file with a problem gives one row without values.
     """
     files = (
         spark.read.format("binaryFile")
@@ -92,11 +108,13 @@ def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     )
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(batch.num_rows):
-                path, landed, content = (column[at] for column in batch.columns)
-                rows = file_rows(path.as_py(), content.as_py())
-                while some := [row for row, _ in zip(rows, range(BATCH_ROWS))]:
+        pieces = (row for batch in batches for row in zip(*batch.columns))
+        for (path, landed), own in groupby(pieces, itemgetter(0, 1)):
+            with tempfile.TemporaryFile() as file:
+                file.writelines(piece.as_buffer() for _, _, piece in own)
+                file.seek(0)
+                rows = file_rows(path.as_py(), file)
+                while some := list(islice(rows, BATCH_ROWS)):
                     kinds, names, problems, values = zip(*some)
                     yield pa.RecordBatch.from_arrays(
                         [
@@ -109,7 +127,7 @@ def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
                         names=["kind", "file_name", "landed_at", "problem", "values"],
                     )
 
-    return files.mapInArrow(
+    return file_pieces(files).mapInArrow(
         unpack, "kind string, file_name string, landed_at timestamp, problem string, values array<string>"
     )
 
