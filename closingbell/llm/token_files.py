@@ -19,12 +19,12 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from closingbell.llm.text import utf8
 from closingbell.session import work_dir
 
 #: Longest code word in bits; the decoding table has two to this power entries.
@@ -33,6 +33,8 @@ LONGEST = 18
 STEP = 512
 #: A block is closed once it holds this many ids; a longer text has its own block.
 BLOCK_IDS = 1 << 20
+#: Punctuation that often follows a word.
+MARKS = ".,;:!?"
 
 
 class WordEncoder:
@@ -40,34 +42,102 @@ class WordEncoder:
 
     It suits tokenizers that never join characters across white space. The
     result then equals encoding the whole text. Words are held in a newer and an
-    older half of at most `most` words each; those not seen again drop out.
+    older half of about `most` words each; those not seen again drop out.
+
+    Where the tokenizer parts letters from the punctuation after them, words are
+    put together from these two pieces, so that `word`, `word,` and `word.` are
+    encoded once.
     """
 
     def __init__(self, path: str, most: int = 400_000) -> None:
+        # Spark runs one task on each core, so threads of the tokenizer would only compete with them.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
         self.most = most
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self.tokenizer.get_vocab()
+        self.closing = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        if suffix:
+            self.closing[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+        splitter = self.tokenizer.pre_tokenizer
+        self.parts = bool(suffix and splitter) and all(
+            [piece for piece, _ in splitter.pre_tokenize_str(f"ab{mark}")] == ["ab", mark] for mark in MARKS
+        )
 
     def learn(self, words: list[bytes]) -> None:
-        """Encode the words in one call and cut the result where each word begins."""
+        """Encode words that are not known yet."""
+        if not self.parts:
+            return self.learn_any(words)
+        stems = {word: word.rstrip(MARKS.encode()) for word in words}
+        stems = {word: stem for word, stem in stems.items() if stem.decode().isalpha()}
+        fresh = set(stems.values()).difference(self.known)
+        back = fresh.intersection(self.older)
+        self.known.update((stem, self.older[stem]) for stem in back)
+        letters, others = list(fresh - back), [word for word in words if word not in stems]
+        for at in range(0, len(letters), 1000):
+            if not self.learn_letters(letters[at : at + 1000]):
+                self.learn_any(letters[at : at + 1000])
+        ended = [(word, stem, word[len(stem) :]) for word, stem in stems.items() if len(word) > len(stem)]
+        self.learn_any(list({mark for _, _, mark in ended}.difference(self.known)))
+        # A stem that is more than one piece may end in an accent, which the tokenizer joins to punctuation.
+        found = [self.known[stem] for _, stem, _ in ended]
+        pieces = np.append(0, np.cumsum(self.closing[np.frombuffer(b"".join(found), "<u4")]))
+        ends = np.cumsum([0, *map(len, found)]) // 4
+        single = (pieces[ends[1:]] - pieces[ends[:-1]] == 1).tolist()
+        self.known.update((word, ids + self.known[mark]) for (word, _, mark), ids, one in zip(ended, found, single) if one)
+        self.learn_any(others + [word for (word, _, _), one in zip(ended, single) if not one])
+
+    def learn_letters(self, words: list[bytes]) -> bool:
+        """Encode words of letters as one text and cut it after each id that closes a word.
+
+        Each word has such an id. If there are more of them than words, the cuts are unknown and nothing is learned.
+        """
+        found = self.tokenizer.encode_batch_fast([b" ".join(words).decode()], add_special_tokens=False)[0]
+        ids = np.array(found.ids, "<u4")
+        cuts = 4 * np.flatnonzero(self.closing[ids]) + 4
+        if len(cuts) != len(words) or cuts[-1] != 4 * len(ids):
+            return False
+        raw, cuts = ids.tobytes(), cuts.tolist()
+        self.known.update((word, raw[a:b]) for word, a, b in zip(words, [0, *cuts], cuts))
+        return True
+
+    def learn_any(self, words: list[bytes]) -> None:
+        """Encode any words in one call and cut the result where each word begins."""
         found = self.tokenizer.encode([w.decode() for w in words], is_pretokenized=True, add_special_tokens=False)
         cuts = 4 * np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(words) + 1))
         ids = np.array(found.ids, "<u4").tobytes()
         self.known.update((word, ids[a:b]) for word, a, b in zip(words, cuts[:-1].tolist(), cuts[1:].tolist()))
 
-    def encode(self, texts: list[str | None], end: int) -> list[bytes]:
-        """The ids of each text and then `end`, as little-endian 32-bit integers."""
-        split = [utf8(text).split() for text in texts]
+    def ids_of(self, words: list[bytes]) -> list[bytes]:
+        """The ids of different words, as little-endian 32-bit integers."""
         if len(self.known) > self.most:
             self.known, self.older = {}, self.known
-        missing = {word for words in split for word in words if word not in self.known}
-        back = missing & self.older.keys()
+        missing = set(words).difference(self.known)
+        back = missing.intersection(self.older)
         self.known.update((word, self.older[word]) for word in back)
         if new := list(missing - back):
             self.learn(new)
-        last = end.to_bytes(4, "little")
-        return [b"".join(map(self.known.__getitem__, words)) + last for words in split]
+        return list(map(self.known.__getitem__, words))
+
+    def encode(self, texts: pa.Array, end: int) -> pa.Array:
+        """The ids of each text and then `end`, as little-endian 32-bit integers."""
+        split = pc.ascii_split_whitespace(texts.fill_null(""))
+        listed = split.flatten().dictionary_encode()
+        words = listed.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
+        found = [*self.ids_of(words), end.to_bytes(4, "little")]
+        ids = np.frombuffer(b"".join(found), "<u4")
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        starts = np.cumsum(sizes) - sizes
+        # `end` is one more word, put after the last one of each text.
+        counts = split.value_lengths().to_numpy().astype(np.int64)
+        order = np.insert(listed.indices.to_numpy(), np.cumsum(counts), len(found) - 1)
+        spans = sizes[order]
+        ends = np.cumsum(spans)
+        written = ids[np.repeat(starts[order] - ends + spans, spans) + np.arange(spans.sum())]
+        offsets = np.append(0, 4 * ends[np.cumsum(counts + 1) - 1]).astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(offsets), pa.py_buffer(written)])
 
 
 @lru_cache(maxsize=2)
@@ -163,11 +233,12 @@ def write_token_files(documents: DataFrame, path: str, work: str, tokenizer: str
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, start = TaskContext.get().partitionId(), 0
-        for batch in (whole.slice(at, 512) for whole in batches for at in range(0, whole.num_rows, 512)):
-            ids = word_encoder(tokenizer).encode(batch.column(1).to_pylist(), end)
-            starts = list(accumulate((len(one) // 4 for one in ids), initial=start))
-            start = starts.pop()
-            columns = [batch.column(0), pa.array([part] * len(ids), pa.int32()), pa.array(starts), pa.array(ids)]
+        for batch in (whole.slice(at, 1024) for whole in batches for at in range(0, whole.num_rows, 1024)):
+            ids = word_encoder(tokenizer).encode(batch.column(1), end)
+            sizes = pc.binary_length(ids).to_numpy().astype(np.int64) // 4
+            starts = start + np.cumsum(sizes) - sizes
+            start += int(sizes.sum())
+            columns = [batch.column(0), pa.array([part] * len(ids), pa.int32()), pa.array(starts), ids]
             yield pa.RecordBatch.from_arrays(columns, names=[key, "part", "start", "ids"])
 
     encoded = ranges.mapInArrow(encode, f"{key} {key_type}, part int, start long, ids binary")

@@ -8,6 +8,7 @@ import random
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -76,6 +77,20 @@ def test_files_hold_every_text_in_order(spark, monkeypatch):
         start += row.n_tokens
 
 
+def test_a_word_is_encoded_once_with_any_punctuation_after_it(monkeypatch):
+    encoder, asked = token_files.WordEncoder(TOKENIZER), []
+    for name in ("learn_letters", "learn_any"):
+        learn = getattr(encoder, name)
+        monkeypatch.setattr(encoder, name, lambda words, learn=learn: asked.extend(words) or learn(words))
+    # İ and שׁ are letters that the tokenizer turns into a letter and a mark.
+    odd = [None, " ", "İ tree! ?? .a. über, שׁ!", "it's 5.5, <|endoftext|>. tree a$. b$", "שׁ שׁ. İ"]
+    for texts in (["tree tree, tree.", "tree?!"], odd):
+        found = encoder.encode(pa.array(texts), 2).to_pylist()
+        expected = [[*encoder.tokenizer.encode(text or "", add_special_tokens=False).ids, 2] for text in texts]
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == expected
+    assert asked.count(b"tree") == 1 and b"tree," not in asked
+
+
 def test_an_empty_table_gives_empty_files(spark):
     path = work_dir(spark, "test-no-tokens")
     documents = spark.createDataFrame([], "doc_id long, text string")
