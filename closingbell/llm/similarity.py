@@ -56,7 +56,8 @@ def hashed_shingles(found: list[bytes]) -> np.ndarray:
 
 def shingle_bytes(found: list[bytes]) -> np.ndarray:
     """The length of each shingle, without spaces."""
-    ends = np.cumsum([0, *map(len, found)])
+    ends = np.zeros(len(found) + 1, np.int64)
+    np.cumsum(np.fromiter(map(len, found), np.int64, len(found)), out=ends[1:])
     width = min(SHINGLE, len(found))
     return ends[width:] - ends[:-width]
 
@@ -72,20 +73,25 @@ def signature(values: np.ndarray) -> int:
     return int(np.uint64(xxh3_64_intdigest(values.tobytes())).view(np.int64))
 
 
-def prefix(values: np.ndarray, length: np.ndarray, common: np.ndarray) -> np.ndarray:
+def prefix(values: np.ndarray, length: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The first shingles in a common order, of which a similar set shares at least 12% of the smaller size.
 
-    With d shingles missing from the other set at most, the first d + k hold k
-    common ones.
+    They come in two arrays, those outside `common` and those in it. `values`
+    and `common` are sorted. With d shingles missing from the other set at most,
+    the first d + k hold k common ones.
 
     Any order common to all texts is exact. Shingles found in many texts come
     last and long ones first, since long words seldom meet by chance.
     """
     size = len(values)
-    last = np.isin(values, common, assume_unique=True) if len(common) else np.zeros(size, bool)
-    order = np.lexsort((values, -length, last))
     missing = size - -(-PERCENT * size // 100)
-    return values[order[: missing + -(-PREFIX_PERCENT * size // 100)]]
+    taken = missing + -(-PREFIX_PERCENT * size // 100)
+    last = np.zeros(size, bool)
+    if len(common):
+        last = common[np.minimum(np.searchsorted(common, values), len(common) - 1)] == values
+    # Lengths beyond 16 bits count as equal; sorting is stable, so equal lengths stay in order of value.
+    order = np.argsort(np.where(last, 1, -np.minimum(length, 32_767)).astype(np.int16), kind="stable")[:taken]
+    return values[order[~last[order]]], values[order[last[order]]]
 
 
 def common_shingles(documents: DataFrame, sample_rows: int = 10_000, least: int = 8, most: int = 100_000) -> np.ndarray:
@@ -96,13 +102,12 @@ def common_shingles(documents: DataFrame, sample_rows: int = 10_000, least: int
     share = sample_rows / max(documents.count(), 1)
     sample = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000) + 1)
 
-    def listed(text: str | None) -> list[tuple[int, int]]:
+    def listed(text: str | None) -> tuple[int, np.ndarray]:
         values = shingles(text)
-        node = signature(values)
-        return [(value, node) for value in values.view(np.int64).tolist()]
+        return signature(values), values.view(np.int64)
 
-    owners = expand_texts(sample, listed, "shingle long, node long").drop("doc_id").distinct()
-    frequent = owners.groupBy("shingle").count().where(F.col("count") >= least)
+    sets = map_texts(sample, listed, "node long, shingles array<long>").dropDuplicates(["node"])
+    frequent = sets.select(F.explode("shingles").alias("shingle")).groupBy("shingle").count().where(F.col("count") >= least)
     table = frequent.orderBy(F.desc("count"), "shingle").limit(most).toArrow()
     return np.sort(table.column("shingle").to_numpy().view(np.uint64))
 
@@ -204,13 +209,9 @@ def similar_groups(documents: DataFrame, work: str) -> DataFrame:
         frame.write.parquet(f"{work}/{name}")
         return spark.read.parquet(f"{work}/{name}")
 
-    def name_set(text: str | None) -> tuple[int, int | None]:
-        values = shingles(text)
-        return len(values), signature(values) if len(values) else None
-
-    named = keep(map_texts(documents, name_set, "n_shingles long, node long"), "named")
-    common = common_shingles(documents)
-    shared = keep(shared_prefixes(documents, common).withColumn("component", F.col("node")), "shared-0")
+    columns = "n_shingles long, node long, rare array<long>, common array<long>"
+    named = keep(map_texts(documents, described(common_shingles(documents)), columns), "named")
+    shared = keep(shared_prefixes(named).withColumn("component", F.col("node")), "shared-0")
     for step in (1, 2):
         shared = keep(with_partners(shared, least_in_prefix), f"shared-{step}")
 
@@ -229,8 +230,8 @@ def similar_groups(documents: DataFrame, work: str) -> DataFrame:
     # first by their prefixes, then by their whole sets. They meet by their rarest shingles.
     rest = shared.drop("component").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     rest = keep(with_partners(rest, least_in_prefix), "rest-1")
-    rest = sets.select("node", F.explode("shingles").alias("key")).join(
-        rest.select("node", "size", "component").distinct(), "node"
+    rest = sets.join(rest.select("node", "size", "component").distinct(), "node").select(
+        "node", F.explode("shingles").alias("key"), "size", "component"
     )
     for step in (2, 3):
         rest = keep(with_partners(rest, least_in_all), f"rest-{step}")
@@ -253,34 +254,47 @@ def similar_groups(documents: DataFrame, work: str) -> DataFrame:
     )
 
 
-def shared_prefixes(documents: DataFrame, common: np.ndarray) -> DataFrame:
-    """(key, node, size): prefix shingles that at least two different sets have.
+def described(common: np.ndarray) -> Callable[[str | None], tuple]:
+    """For a text: the size of its set, the set's name, and its prefix shingles outside and in `common`.
 
-    Shingles of `common` are known to be shared. Their rows are spread, so that
-    no task gets all texts with one phrase.
+    Copies of a text that the task has already seen have no prefix.
     """
     seen: set[int] = set()
 
-    def keys(text: str | None) -> list[tuple[int, int, int, bool]]:
+    def describe(text: str | None) -> tuple[int, int | None, np.ndarray | None, np.ndarray | None]:
         found = lower_words(text)
         if not found:
-            return []
-        values, first = np.unique(hashed_shingles(found), return_index=True)
+            return 0, None, None, None
+        hashed = hashed_shingles(found)
+        order = np.argsort(hashed)
+        values = hashed[order]
+        first = np.append(True, values[1:] != values[:-1])
+        values = values[first]
         node = signature(values)
         if node in seen:
-            return []
+            return len(values), node, None, None
         if len(seen) > 1_000_000:
             seen.clear()
         seen.add(node)
-        chosen = prefix(values, shingle_bytes(found)[first], common)
-        known = np.isin(chosen, common)
-        return [(key, node, len(values), one) for key, one in zip(chosen.view(np.int64).tolist(), known.tolist())]
-
-    listed = expand_texts(documents, keys, "key long, node long, size int, known boolean").drop("doc_id")
-    listed = listed.withColumn("place", F.when(F.col("known"), F.pmod("node", F.lit(1009))).otherwise(0))
-    same = Window.partitionBy("key", "place")
-    several = F.col("known") | (F.min("node").over(same) != F.max("node").over(same))
-    return listed.withColumn("several", several).where("several").select("key", "node", "size").distinct()
+        rare, shared = prefix(values, shingle_bytes(found)[order[first]], common)
+        return len(values), node, rare.view(np.int64), shared.view(np.int64)
+
+    return describe
+
+
+def shared_prefixes(named: DataFrame) -> DataFrame:
+    """(key, node, size): prefix shingles that at least two different sets have.
+
+    Those in the column `common` are known to be shared and are not compared, so
+    that no task gets all texts with one phrase.
+    """
+
+    def listed(column: str) -> DataFrame:
+        return named.select(F.explode(column).alias("key"), "node", F.col("n_shingles").cast("int").alias("size"))
+
+    same = Window.partitionBy("key")
+    several = listed("rare").withColumn("several", F.min("node").over(same) != F.max("node").over(same))
+    return several.where("several").drop("several").distinct().union(listed("common").distinct())
 
 
 def least_in_all(size: Column) -> Column:

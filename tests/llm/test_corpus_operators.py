@@ -69,6 +69,22 @@ def test_similar_groups_equal_all_pairs(spark, corpus, request, monkeypatch):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_one_look_at_a_text_gives_its_set_and_its_prefix():
+    source = random.Random(6)
+    base = [source.choice("a bb ccc dddd eeeee ffffff".split()) + str(source.randint(0, 99)) for _ in range(200)]
+    texts = [" ".join(base), " ".join(base[:90] + ["x"] + base[91:190])]
+    values = [similarity.shingles(text) for text in texts]
+    common = np.sort(values[0][::3])
+    describe = similarity.described(common)
+    found = [describe(text) for text in texts]
+    for (size, node, rare, known), own in zip(found, values):
+        assert (size, node) == (len(own), similarity.signature(own))
+        assert not np.isin(rare.view(np.uint64), common).any() and np.isin(known.view(np.uint64), common).all()
+    prefixes = [{*rare.tolist(), *known.tolist()} for _, _, rare, known in found]
+    assert len(prefixes[0] & prefixes[1]) >= 0.12 * min(map(len, values))
+    assert describe(texts[0]) == (*found[0][:2], None, None) and describe(None) == (0, None, None, None)
+
+
 def test_passages_are_found_with_few_edits_only(spark):
     source = random.Random(4)
     letters = "abcdefghij lmnop "
