@@ -292,8 +292,9 @@ def count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(id, count) of the ids in one task; at most one row per id of the vocabulary."""
     total = np.zeros(0, np.int64)
     for batch in batches:
-        for ids in batch.column(0):
-            found = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"), minlength=len(total))
+        for at in range(0, batch.num_rows, 256):
+            ids = b"".join(batch.column(0).slice(at, 256).to_numpy(zero_copy_only=False))
+            found = np.bincount(np.frombuffer(ids, "<u4"), minlength=len(total))
             found[: len(total)] += total
             total = found
     used = np.flatnonzero(total)
