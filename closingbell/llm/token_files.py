@@ -15,7 +15,8 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import accumulate, pairwise
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import CharDelimiterSplit
 
 from closingbell.session import work_dir
 
@@ -33,6 +35,8 @@ LONGEST = 18
 STEP = 512
 #: A block is closed once it holds this many ids; a longer text has its own block.
 BLOCK_IDS = 1 << 20
+#: Text that is encoded at once.
+PIECE_BYTES = 1 << 24
 #: Punctuation that often follows a word.
 MARKS = ".,;:!?"
 
@@ -41,20 +45,20 @@ class WordEncoder:
     """Encodes texts word by word and remembers the words that keep coming back.
 
     It suits tokenizers that never join characters across white space. The
-    result then equals encoding the whole text. Words are held in a newer and an
-    older half of about `most` words each; those not seen again drop out.
+    result then equals encoding the whole text. About `most` words are held; the
+    older half of them then drops out.
 
     Where the tokenizer parts letters from the punctuation after them, words are
     put together from these two pieces, so that `word`, `word,` and `word.` are
     encoded once.
     """
 
-    def __init__(self, path: str, most: int = 400_000) -> None:
+    def __init__(self, path: str, most: int = 1_000_000) -> None:
         # Spark runs one task on each core, so threads of the tokenizer would only compete with them.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[bytes, bytes] = {}
-        self.older: dict[bytes, bytes] = {}
+        self.words = pa.array([], pa.string())
+        self.ids = pa.array([], pa.binary())
         self.most = most
         suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
         vocabulary = self.tokenizer.get_vocab()
@@ -65,87 +69,109 @@ class WordEncoder:
         self.parts = bool(suffix and splitter) and all(
             [piece for piece, _ in splitter.pre_tokenize_str(f"ab{mark}")] == ["ab", mark] for mark in MARKS
         )
-
-    def learn(self, words: list[bytes]) -> None:
-        """Encode words that are not known yet."""
-        if not self.parts:
-            return self.learn_any(words)
-        stems = {word: word.rstrip(MARKS.encode()) for word in words}
-        stems = {word: stem for word, stem in stems.items() if stem.decode().isalpha()}
-        fresh = set(stems.values()).difference(self.known)
-        back = fresh.intersection(self.older)
-        self.known.update((stem, self.older[stem]) for stem in back)
-        letters, others = list(fresh - back), [word for word in words if word not in stems]
-        for at in range(0, len(letters), 1000):
-            if not self.learn_letters(letters[at : at + 1000]):
-                self.learn_any(letters[at : at + 1000])
-        ended = [(word, stem, word[len(stem) :]) for word, stem in stems.items() if len(word) > len(stem)]
-        self.learn_any(list({mark for _, _, mark in ended}.difference(self.known)))
-        # A stem that is more than one piece may end in an accent, which the tokenizer joins to punctuation.
-        found = [self.known[stem] for _, stem, _ in ended]
-        pieces = np.append(0, np.cumsum(self.closing[np.frombuffer(b"".join(found), "<u4")]))
-        ends = np.cumsum([0, *map(len, found)]) // 4
-        single = (pieces[ends[1:]] - pieces[ends[:-1]] == 1).tolist()
-        self.known.update((word, ids + self.known[mark]) for (word, _, mark), ids, one in zip(ended, found, single) if one)
-        self.learn_any(others + [word for (word, _, _), one in zip(ended, single) if not one])
-
-    def learn_letters(self, words: list[bytes]) -> bool:
+        # Words of a to z that the tokenizer neither changes nor splits need only its merges.
+        self.merges = None
+        normal, letters = self.tokenizer.normalizer, ascii_lowercase
+        if self.parts and normal and normal.normalize_str(letters + letters.upper()) == letters + letters:
+            if [piece for piece, _ in splitter.pre_tokenize_str(letters)] == [letters]:
+                self.merges = Tokenizer.from_file(path)
+                self.merges.normalizer, self.merges.pre_tokenizer = None, CharDelimiterSplit(" ")
+
+    def learn_letters(self, words: list[bytes]) -> pa.Array | None:
         """Encode words of letters as one text and cut it after each id that closes a word.
 
-        Each word has such an id. If there are more of them than words, the cuts are unknown and nothing is learned.
+        Each word has such an id. If there are more of them than words, the cuts are unknown and nothing is returned.
         """
-        found = self.tokenizer.encode_batch_fast([b" ".join(words).decode()], add_special_tokens=False)[0]
+        text = b" ".join(words).decode()
+        tokenizer = self.merges if self.merges and text.isascii() and text.islower() else self.tokenizer
+        found = tokenizer.encode_batch_fast([text], add_special_tokens=False)[0]
         ids = np.array(found.ids, "<u4")
-        cuts = 4 * np.flatnonzero(self.closing[ids]) + 4
-        if len(cuts) != len(words) or cuts[-1] != 4 * len(ids):
-            return False
-        raw, cuts = ids.tobytes(), cuts.tolist()
-        self.known.update((word, raw[a:b]) for word, a, b in zip(words, [0, *cuts], cuts))
-        return True
-
-    def learn_any(self, words: list[bytes]) -> None:
+        cuts = np.flatnonzero(self.closing[ids]) + 1
+        if len(cuts) != len(words) or cuts[-1] != len(ids):
+            return None
+        return cut_ids(ids, np.append(0, cuts))
+
+    def learn_any(self, words: list[bytes]) -> pa.Array:
         """Encode any words in one call and cut the result where each word begins."""
         found = self.tokenizer.encode([w.decode() for w in words], is_pretokenized=True, add_special_tokens=False)
-        cuts = 4 * np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(words) + 1))
-        ids = np.array(found.ids, "<u4").tobytes()
-        self.known.update((word, ids[a:b]) for word, a, b in zip(words, cuts[:-1].tolist(), cuts[1:].tolist()))
-
-    def ids_of(self, words: list[bytes]) -> list[bytes]:
+        cuts = np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(words) + 1))
+        return cut_ids(np.array(found.ids, "<u4"), cuts)
+
+    def look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of each word; those not known yet are encoded."""
+        at = pc.index_in(words, value_set=self.words)
+        places, missing = at.fill_null(0).to_numpy().copy(), np.flatnonzero(at.is_null())
+        new = words.take(missing)
+        letters = pc.and_(pc.utf8_is_alpha(new), self.parts).to_numpy(zero_copy_only=False)
+        plain = letters & pc.string_is_ascii(new).to_numpy(zero_copy_only=False)
+        for kind in (plain, letters & ~plain, ~letters):
+            some = new.filter(kind)
+            places[missing[kind]] = len(self.words) + np.arange(len(some))
+            listed, learned = some.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist(), []
+            for group in (listed[start : start + 1000] for start in range(0, len(listed), 1000)):
+                found = self.learn_letters(group) if letters[kind][0] else None
+                learned.append(self.learn_any(group) if found is None else found)
+            self.words, self.ids = pa.concat_arrays([self.words, some]), pa.concat_arrays([self.ids, *learned])
+        return self.ids.take(places)
+
+    def ids_of(self, words: pa.Array) -> pa.Array:
         """The ids of different words, as little-endian 32-bit integers."""
-        if len(self.known) > self.most:
-            self.known, self.older = {}, self.known
-        missing = set(words).difference(self.known)
-        back = missing.intersection(self.older)
-        self.known.update((word, self.older[word]) for word in back)
-        if new := list(missing - back):
-            self.learn(new)
-        return list(map(self.known.__getitem__, words))
+        if not self.parts:
+            return self.look_up(words)
+        stems = pc.utf8_rtrim(words, MARKS)
+        letters = pc.utf8_is_alpha(stems)
+        ended = np.flatnonzero(pc.and_(letters, pc.less(pc.binary_length(stems), pc.binary_length(words))))
+        marks = pc.replace_substring_regex(words.take(ended), f"^.*[^{MARKS}]", "").dictionary_encode()
+        listed = pc.if_else(letters, pc.ascii_lower(stems) if self.merges else stems, words).dictionary_encode()
+        found = self.look_up(pa.concat_arrays([listed.dictionary, marks.dictionary]))
+        place, mark = listed.indices.to_numpy().copy(), len(listed.dictionary) + marks.indices.to_numpy()
+        # A stem that is more than one piece may end in an accent, which the tokenizer joins to punctuation.
+        ids = np.frombuffer(b"".join(found.to_numpy(zero_copy_only=False)), "<u4")
+        closed = np.append(0, np.cumsum(self.closing[ids]))
+        ends = np.append(0, np.cumsum(pc.binary_length(found).to_numpy() // 4))
+        whole = ended[(np.diff(closed[ends]) != 1)[place[ended]]]
+        joined = pc.binary_join_element_wise(found.take(place[ended]), found.take(mark), b"")
+        place[ended] = len(found) + np.arange(len(ended))
+        place[whole] = len(found) + len(ended) + np.arange(len(whole))
+        rest = [self.look_up(words.take(whole))] if len(whole) else []
+        return pa.concat_arrays([found, joined, *rest]).take(place)
 
     def encode(self, texts: pa.Array, end: int) -> pa.Array:
         """The ids of each text and then `end`, as little-endian 32-bit integers."""
+        if len(self.words) > self.most:
+            half = len(self.words) // 2
+            self.words, self.ids = (pa.concat_arrays([held.slice(half)]) for held in (self.words, self.ids))
         split = pc.ascii_split_whitespace(texts.fill_null(""))
         listed = split.flatten().dictionary_encode()
-        words = listed.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
-        found = [*self.ids_of(words), end.to_bytes(4, "little")]
-        ids = np.frombuffer(b"".join(found), "<u4")
-        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        starts = np.cumsum(sizes) - sizes
+        found = pa.concat_arrays([self.ids_of(listed.dictionary), pa.array([end.to_bytes(4, "little")])])
         # `end` is one more word, put after the last one of each text.
-        counts = split.value_lengths().to_numpy().astype(np.int64)
-        order = np.insert(listed.indices.to_numpy(), np.cumsum(counts), len(found) - 1)
-        spans = sizes[order]
-        ends = np.cumsum(spans)
-        written = ids[np.repeat(starts[order] - ends + spans, spans) + np.arange(spans.sum())]
-        offsets = np.append(0, 4 * ends[np.cumsum(counts + 1) - 1]).astype(np.int32)
-        return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(offsets), pa.py_buffer(written)])
-
-
-@lru_cache(maxsize=2)
-def word_encoder(path: str) -> WordEncoder:
-    """One encoder for each tokenizer file and worker process."""
+        ends = np.cumsum(split.value_lengths().to_numpy())
+        written = found.take(np.insert(listed.indices.to_numpy(), ends, len(found) - 1))
+        offsets = np.frombuffer(written.buffers()[1], np.int32)[np.append(0, ends + np.arange(1, len(texts) + 1))]
+        return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(offsets), written.buffers()[2]])
+
+
+def cut_ids(ids: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """The 32-bit ids between each two cuts as one binary value."""
+    offsets = (4 * cuts).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
+
+
+@lru_cache(maxsize=1)
+def word_encoder(path: str, work: str) -> WordEncoder:
+    """One encoder for each worker process and folder `work`: words of one corpus don't stay for the next."""
     return WordEncoder(path)
 
 
+def text_pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Even slices of a batch (key, text) with about PIECE_BYTES of text at most; a longer text is not cut."""
+    ends = np.cumsum(pc.binary_length(batch.column(1)).fill_null(0).to_numpy(), dtype=np.int64)
+    total = int(ends[-1]) + 1 if len(ends) else 1
+    cuts = np.flatnonzero(np.diff(ends * -(-total // PIECE_BYTES) // total)) + 1
+    for start, end in pairwise([0, *cuts.tolist(), len(ends)]):
+        yield batch.slice(start, end - start)
+
+
 def code_lengths(counts: np.ndarray, longest: int = LONGEST) -> np.ndarray:
     """Length of the code word of each symbol, by package-merge: the least total size within `longest` bits.
 
@@ -233,8 +259,8 @@ def write_token_files(documents: DataFrame, path: str, work: str, tokenizer: str
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, start = TaskContext.get().partitionId(), 0
-        for batch in (whole.slice(at, 1024) for whole in batches for at in range(0, whole.num_rows, 1024)):
-            ids = word_encoder(tokenizer).encode(batch.column(1), end)
+        for batch in (piece for whole in batches for piece in text_pieces(whole)):
+            ids = word_encoder(tokenizer, work).encode(batch.column(1), end)
             sizes = pc.binary_length(ids).to_numpy().astype(np.int64) // 4
             starts = start + np.cumsum(sizes) - sizes
             start += int(sizes.sum())

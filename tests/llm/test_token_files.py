@@ -91,6 +91,28 @@ def test_a_word_is_encoded_once_with_any_punctuation_after_it(monkeypatch):
     assert asked.count(b"tree") == 1 and b"tree," not in asked
 
 
+def test_a_word_is_encoded_once_in_any_case_and_dropped_words_again(monkeypatch):
+    encoder, asked = token_files.WordEncoder(TOKENIZER, most=4), []
+    learn = encoder.learn_letters
+    monkeypatch.setattr(encoder, "learn_letters", lambda words: asked.extend(words) or learn(words))
+    for texts in (["Tree tree, TREE!"], ["tree über Über. one two three"], ["Three two", "", "one tree"], ["TREE über"]):
+        found = encoder.encode(pa.array(texts), 2).to_pylist()
+        expected = [[*encoder.tokenizer.encode(text, add_special_tokens=False).ids, 2] for text in texts]
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == expected
+        if len(texts[0]) == 16:
+            assert asked == [b"tree"]
+    assert asked.count(b"tree") == 2 and len(encoder.words) < 10
+
+
+def test_pieces_hold_every_text_in_order(monkeypatch):
+    monkeypatch.setattr(token_files, "PIECE_BYTES", 10)
+    for texts in ([], [None], ["a" * 50], ["", "abcd", None, "a" * 35, "b", "c" * 9, "d" * 9, ""]):
+        batch = pa.record_batch({"doc_id": pa.array(range(len(texts)), pa.int64()), "text": pa.array(texts, pa.string())})
+        pieces = [piece.column(1).to_pylist() for piece in token_files.text_pieces(batch)]
+        assert sum(pieces, []) == texts
+        assert all(sum(len(text or "") for text in piece[1:]) <= 10 for piece in pieces)
+
+
 def test_an_empty_table_gives_empty_files(spark):
     path = work_dir(spark, "test-no-tokens")
     documents = spark.createDataFrame([], "doc_id long, text string")
